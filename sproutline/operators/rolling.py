@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from sproutline.config import ANOMALY_TYPE, RECORD_ORDER, WINDOW_SIZE, ZSCORE_THRESHOLD
 from sproutline.functions.numbers import round_half_even
+from sproutline.session import scratch_root
 
 DEFAULT_BLOCK_ROWS = 50_000
 
@@ -59,6 +60,7 @@ def global_positions(df: DataFrame, sort_cols: Sequence[str], ranges: int | None
     row per range partition.
     """
     n = _range_count(df, ranges)
+    scratch_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)

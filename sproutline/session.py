@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings a cluster deployment should carry; builders and tests apply them.
@@ -38,10 +40,16 @@ def use_utc(spark: SparkSession) -> None:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (jobs write state there).
 
-    A cluster names a folder every executor can reach; the jobs never fall back
-    to a machine-local temporary folder.
+    A cluster must name a folder every executor can reach. Only a single-machine
+    ``local[...]`` session without one gets a fresh temporary folder; on a
+    cluster a missing setting is an error, never a machine-local fallback.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state and outputs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state and outputs")
+        path = tempfile.mkdtemp(prefix="sproutline-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
