@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Leading white space as a lenient float parser skips it: ASCII blanks and line
+# breaks, no-break space, byte-order mark, Unicode space separators, line and
+# paragraph separators.
+LEADING_SPACE = r"^[\s\u00A0\uFEFF\p{Zs}\u2028\u2029]*"
 # Longest numeric prefix after leading white space: sign, digits with an optional
 # point (or a point and digits), optional exponent.
-NUMBER_PREFIX = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+NUMBER_PREFIX = LEADING_SPACE + r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 # The word Infinity, optionally signed, after leading white space.
-INFINITY_PREFIX = r"^\s*([+-]?)Infinity"
+INFINITY_PREFIX = LEADING_SPACE + r"([+-]?)Infinity"
 
 _SPLITTER = 134217729.0  # 2**27 + 1, splits a double into two 26-bit halves
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # ISO-8601 instant with an optional fraction and a 'Z' or +-hh:mm offset.
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 EPOCH_SECONDS = r"^[0-9]+$"
+LAST_EPOCH_SECOND = 253_402_300_799  # 9999-12-31T23:59:59Z
 
 
 def iso_utc_millis(ts: Column) -> Column:
@@ -27,7 +28,7 @@ def parse_event_time(text: Column) -> Column:
                  F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")).otherwise(text)
     return (
         F.when(text.rlike(ISO_INSTANT), iso.try_cast("timestamp"))
-        .when(text.rlike(EPOCH_SECONDS) & (F.length(text) <= 11),
+        .when(text.rlike(EPOCH_SECONDS) & (text.try_cast("bigint") <= F.lit(LAST_EPOCH_SECOND)),
               F.timestamp_seconds(text.try_cast("bigint")))
     )
 

@@ -50,3 +50,255 @@ FROM scored
 BATCH_SCORES_SQL = _ROLLING_TEMPLATE.format(decoded=DECODED_READINGS_SQL, keys="parameter")
 FIELD_PARAMETER_SCORES_SQL = _ROLLING_TEMPLATE.format(decoded=DECODED_READINGS_SQL, keys="field_key, parameter")
 DEVICE_PARAMETER_SCORES_SQL = _ROLLING_TEMPLATE.format(decoded=DECODED_READINGS_SQL, keys="device_key, parameter")
+
+_SIX = "('soil_moisture', 'soil_temp', 'ambient_temp', 'humidity', 'pressure', 'solar_radiation')"
+_ISO_MS = "strftime({c}, '%Y-%m-%dT%H:%M:%S.%g') || 'Z'"
+_NUMBER = r"'^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)'"
+
+# Envelopes built from raw device messages of the four mapped topics.
+NORMALIZED_MESSAGES_SQL = f"""
+SELECT seq, received_at, 'esp32-c1-01' AS device_id, 'field1' AS field_id,
+       {_ISO_MS.format(c="received_at")} AS "timestamp", m.parameter,
+       CASE WHEN regexp_extract(payload, {_NUMBER}, 1) <> ''
+                 THEN TRY_CAST(regexp_extract(payload, {_NUMBER}, 1) AS DOUBLE)
+            WHEN regexp_matches(payload, '^\\s*-Infinity') THEN CAST('-Infinity' AS DOUBLE)
+            WHEN regexp_matches(payload, '^\\s*[+]?Infinity') THEN CAST('Infinity' AS DOUBLE)
+            ELSE CAST('NaN' AS DOUBLE) END AS value,
+       m.unit
+FROM device_messages
+JOIN (VALUES ('zone1/sensors/temperature', 'ambient_temp', 'C'), ('zone1/sensors/humidity', 'humidity', '%'),
+             ('zone1/sensors/pressure', 'pressure', 'hPa'), ('zone1/sensors/soil_moisture', 'soil_moisture', '%'))
+     AS m(topic, parameter, unit) USING (topic)
+"""
+
+_VALIDATED = f"""
+SELECT *, list_filter([
+         CASE WHEN device_id IS NULL OR device_id = '' THEN 'device_id' END,
+         CASE WHEN field_id IS NULL OR field_id = '' THEN 'field_id' END,
+         CASE WHEN "timestamp" IS NULL OR "timestamp" = '' THEN 'timestamp' END,
+         CASE WHEN parameter IS NULL OR parameter = '' THEN 'parameter' END,
+         CASE WHEN value IS NULL THEN 'value' END,
+         CASE WHEN unit IS NULL OR unit = '' THEN 'unit' END], lambda x: x IS NOT NULL) AS missing
+FROM (
+  SELECT 'device_messages' AS source, * FROM ({NORMALIZED_MESSAGES_SQL})
+  UNION ALL
+  SELECT 'envelopes' AS source, seq, received_at, device_id, field_id, "timestamp", parameter, value, unit
+  FROM envelopes
+)
+"""
+
+# Both feeds' envelopes with their missing required fields.
+VALIDATED_ENVELOPES_SQL = f"""
+SELECT source, seq, device_id, field_id, "timestamp", parameter, value, unit, missing, len(missing) = 0 AS is_valid
+FROM ({_VALIDATED})
+"""
+
+_ROUTED = f"""
+SELECT source, seq, received_at,
+       CASE WHEN len(missing) > 0 THEN 'sensor.dlq' WHEN parameter IN {_SIX} THEN 'sensor.' || parameter
+            ELSE 'sensor.dlq' END AS topic,
+       device_id, field_id, "timestamp", parameter, value, unit,
+       CASE WHEN len(missing) > 0 THEN 'Missing fields: ' || array_to_string(missing, ', ') END AS error,
+       CASE WHEN len(missing) > 0 THEN {_ISO_MS.format(c="received_at")} END AS dlq_at
+FROM ({_VALIDATED})
+"""
+
+# Every envelope with its destination topic, or its dead-letter error and time.
+ROUTED_ENVELOPES_SQL = f"""
+SELECT source, seq, topic, device_id, field_id, "timestamp", parameter, value, unit, error, dlq_at FROM ({_ROUTED})
+"""
+
+# Dead letters per UTC day, source and error with their share of the day's envelopes.
+DEAD_LETTER_SUMMARY_SQL = f"""
+WITH r AS (SELECT *, CAST(received_at AS DATE) AS day FROM ({_ROUTED})),
+t AS (SELECT day, source, count(*) AS envelopes_total FROM r GROUP BY ALL)
+SELECT day, source, error, count(*) AS dead_letters, any_value(envelopes_total) AS envelopes_total,
+       count(*) / any_value(envelopes_total) AS share
+FROM r JOIN t USING (day, source) WHERE topic = 'sensor.dlq' GROUP BY day, source, error
+"""
+
+# Every input message accounted for, per source.
+ROUTING_RECONCILIATION_SQL = f"""
+WITH r AS (SELECT source, count(*) AS envelopes,
+                  count(*) FILTER (WHERE topic <> 'sensor.dlq') AS routed,
+                  count(*) FILTER (WHERE topic = 'sensor.dlq' AND error IS NOT NULL) AS dead_missing,
+                  count(*) FILTER (WHERE topic = 'sensor.dlq' AND error IS NULL) AS dead_unknown
+           FROM ({_ROUTED}) GROUP BY source),
+i AS (SELECT 'device_messages' AS source, count(*) AS messages_in,
+             count(*) FILTER (WHERE topic NOT IN ('zone1/sensors/temperature', 'zone1/sensors/humidity',
+                                                  'zone1/sensors/pressure', 'zone1/sensors/soil_moisture')) AS dropped
+      FROM device_messages
+      UNION ALL SELECT 'envelopes', count(*), 0 FROM envelopes)
+SELECT source, messages_in, dropped, envelopes, routed, dead_missing, dead_unknown,
+       messages_in = dropped + envelopes AND envelopes = routed + dead_missing + dead_unknown AS balanced
+FROM i JOIN r USING (source)
+"""
+
+# Audit of raw device topics.
+DEVICE_TOPIC_AUDIT_SQL = f"""
+WITH m AS (
+  SELECT d.*, p.parameter AS mapped,
+         CASE WHEN regexp_extract(payload, {_NUMBER}, 1) <> ''
+                   THEN TRY_CAST(regexp_extract(payload, {_NUMBER}, 1) AS DOUBLE)
+              WHEN regexp_matches(payload, '^\\s*[+-]?Infinity') THEN CAST('Infinity' AS DOUBLE)
+              ELSE CAST('NaN' AS DOUBLE) END AS v
+  FROM device_messages d
+  LEFT JOIN (VALUES ('zone1/sensors/temperature', 'ambient_temp'), ('zone1/sensors/humidity', 'humidity'),
+                    ('zone1/sensors/pressure', 'pressure'), ('zone1/sensors/soil_moisture', 'soil_moisture'))
+       AS p(topic, parameter) USING (topic)
+)
+SELECT topic, count(*) AS messages, count(DISTINCT seq) AS distinct_seq,
+       topic = 'zone1/sensors' OR starts_with(topic, 'zone1/sensors/') AS selected,
+       any_value(mapped) AS parameter,
+       count(*) FILTER (WHERE mapped IS NOT NULL AND isnan(v)) AS payload_nan,
+       count(*) FILTER (WHERE mapped IS NOT NULL AND isinf(v)) AS payload_infinite,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM m GROUP BY topic
+"""
+
+# Hourly count, mean, min and max per field and parameter.
+DOWNSAMPLE_HOURLY_SQL = f"""
+SELECT coalesce(nullif(field_id, ''), 'field1') AS field_id, parameter, date_trunc('hour', kafka_time) AS hour,
+       count(*) AS readings, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+FROM ({DECODED_READINGS_SQL}) WHERE parameter IS NOT NULL AND value IS NOT NULL GROUP BY ALL
+"""
+
+# Field x parameter x day cells of March 1-30 without a reading.
+MISSING_CELLS_SQL = f"""
+SELECT f.field_id, p.parameter, CAST(d.day AS DATE) AS day
+FROM farm_fields f,
+     (VALUES ('soil_moisture'), ('soil_temp'), ('ambient_temp'), ('humidity'), ('pressure'), ('solar_radiation')) p(parameter),
+     (SELECT range AS day FROM range(DATE '2026-03-01', DATE '2026-03-31', INTERVAL 1 DAY)) d
+EXCEPT
+SELECT field_id, parameter, CAST(kafka_time AS DATE) FROM ({DECODED_READINGS_SQL})
+"""
+
+# Devices silent for the six hours before 2026-03-31T00:00Z.
+DEVICE_SILENCE_SQL = f"""
+SELECT device_id, max(kafka_time) AS last_seen,
+       arg_max(field_id, row(kafka_time, topic, "partition", "offset")) AS last_field_id,
+       count(*) AS records,
+       (epoch(TIMESTAMPTZ '2026-03-31 00:00:00+00') - epoch(max(kafka_time))) / 3600.0 AS silent_hours
+FROM ({DECODED_READINGS_SQL}) WHERE device_id IS NOT NULL AND device_id <> ''
+GROUP BY device_id HAVING max(kafka_time) < TIMESTAMPTZ '2026-03-30 18:00:00+00'
+"""
+
+# Every gap over one hour between consecutive records of a device (direct scan).
+DEVICE_OUTAGE_GAPS_SQL = f"""
+SELECT device_id, gap_start, gap_end, (epoch(gap_end) - epoch(gap_start)) / 3600.0 AS gap_hours
+FROM (SELECT device_id, kafka_time AS gap_end,
+             lag(kafka_time) OVER (PARTITION BY device_id ORDER BY kafka_time, topic, "partition", "offset") AS gap_start
+      FROM ({DECODED_READINGS_SQL}) WHERE device_id IS NOT NULL AND device_id <> '')
+WHERE epoch(gap_end) - epoch(gap_start) > 3600
+"""
+
+# Growth stage of every field on 2026-03-31.
+GROWTH_STAGE_SQL = """
+WITH f AS (SELECT field_id, lower(trim(crop_type)) AS crop_type,
+                  CAST(DATE '2026-03-31' - planted_on AS INTEGER) AS age_days FROM farm_fields),
+c AS (SELECT lower(trim(crop_type)) AS crop, stage_number, growth_stage, start_day, end_day, kc FROM crop_calendar),
+m AS (SELECT f.*, c.growth_stage, c.stage_number, c.start_day, c.kc,
+             row_number() OVER (PARTITION BY f.field_id ORDER BY c.start_day DESC NULLS LAST) AS rn
+      FROM f LEFT JOIN c ON c.crop = f.crop_type AND f.age_days >= c.start_day AND f.age_days < c.end_day)
+SELECT field_id, crop_type, age_days, growth_stage, stage_number,
+       CAST(age_days - start_day AS INTEGER) AS days_in_stage, kc
+FROM m WHERE rn = 1
+"""
+
+_ACCEPTED = """
+SELECT * FROM (SELECT DISTINCT ON (request_id) * FROM irrigation_requests)
+WHERE field_id IS NOT NULL AND crop_type IS NOT NULL AND soil_moisture IS NOT NULL
+  AND temperature IS NOT NULL AND humidity IS NOT NULL
+"""
+
+# Irrigation answers with the fixed stage and crop ET of 4.42 mm.
+IRRIGATION_OPTIMIZER_SQL = f"""
+SELECT request_id, field_id,
+       CASE WHEN isnan(soil_moisture) THEN 0.0 ELSE round(water, 2) END AS recommended_water_mm,
+       CASE WHEN isnan(soil_moisture) THEN 0 ELSE TRY_CAST(floor(water * 6) AS INTEGER) END AS irrigation_duration_mins,
+       'Vegetative' AS growth_stage, CAST(4.42 AS DOUBLE) AS evapotranspiration
+FROM (SELECT *, CASE WHEN raw BETWEEN 0.0 AND 1e300 THEN raw ELSE 0.0 END AS water
+      FROM (SELECT *, CAST(4.42 AS DOUBLE) - soil_moisture * 0.1 AS raw
+      FROM ({_ACCEPTED})))
+"""
+
+# Recommended water per field and UTC day.
+IRRIGATION_WATER_BUDGET_SQL = f"""
+SELECT field_id, CAST(requested_at AS DATE) AS day, count(*) AS requests,
+       sum(CASE WHEN isnan(soil_moisture) THEN 0.0 ELSE round(water, 2) END) AS total_water_mm,
+       sum(CASE WHEN isnan(soil_moisture) THEN 0 ELSE TRY_CAST(floor(water * 6) AS BIGINT) END) AS total_minutes,
+       max(CASE WHEN isnan(soil_moisture) THEN 0.0 ELSE round(water, 2) END) AS max_water_mm
+FROM (SELECT *, CASE WHEN raw BETWEEN 0.0 AND 1e300 THEN raw ELSE 0.0 END AS water
+      FROM (SELECT *, CAST(4.42 AS DOUBLE) - soil_moisture * 0.1 AS raw
+      FROM ({_ACCEPTED})))
+GROUP BY ALL
+"""
+
+# Rejected requests per UTC day and combination of missing fields.
+IRRIGATION_REJECTIONS_SQL = """
+SELECT CAST(requested_at AS DATE) AS day,
+       array_to_string(list_filter([CASE WHEN field_id IS NULL THEN 'field_id' END,
+                                    CASE WHEN crop_type IS NULL THEN 'crop_type' END,
+                                    CASE WHEN soil_moisture IS NULL THEN 'soil_moisture' END,
+                                    CASE WHEN temperature IS NULL THEN 'temperature' END,
+                                    CASE WHEN humidity IS NULL THEN 'humidity' END], lambda x: x IS NOT NULL), ', ')
+         AS missing_fields,
+       count(*) AS requests
+FROM (SELECT DISTINCT ON (request_id) * FROM irrigation_requests)
+WHERE field_id IS NULL OR crop_type IS NULL OR soil_moisture IS NULL OR temperature IS NULL OR humidity IS NULL
+GROUP BY ALL
+"""
+
+# Mean NDVI per field and scene.
+NDVI_SCENES_SQL = """
+SELECT field_id, scene_id, max(captured_at) AS captured_at, max(satellite) AS satellite, count(*) AS pixels,
+       count(*) FILTER (WHERE red IS NOT NULL AND nir IS NOT NULL AND red + nir <> 0) AS valid_pixels,
+       avg(CASE WHEN red IS NOT NULL AND nir IS NOT NULL AND red + nir <> 0 THEN (nir - red) / (nir + red) END) AS ndvi
+FROM ndvi_pixels GROUP BY field_id, scene_id
+"""
+
+# Latest scene per field up to 2026-03-31T00:00Z with its class.
+FIELD_NDVI_SQL = """
+WITH s AS (
+  SELECT field_id, scene_id, max(captured_at) AS captured_at, max(satellite) AS satellite,
+         avg(CASE WHEN red IS NOT NULL AND nir IS NOT NULL AND red + nir <> 0 THEN (nir - red) / (nir + red) END) AS ndvi
+  FROM ndvi_pixels WHERE captured_at <= TIMESTAMPTZ '2026-03-31 00:00:00+00' GROUP BY field_id, scene_id),
+l AS (SELECT *, row_number() OVER (PARTITION BY field_id ORDER BY captured_at DESC, scene_id DESC) AS rn FROM s)
+SELECT field_id, scene_id, ndvi,
+       CASE WHEN ndvi < 0.2 THEN 'Bare Soil' WHEN ndvi < 0.4 THEN 'Sparse Vegetation'
+            WHEN ndvi < 0.6 THEN 'Moderate Vegetation' WHEN ndvi IS NOT NULL THEN 'Healthy Vegetation' END AS classification,
+       captured_at, satellite, CASE WHEN ndvi IS NULL THEN 'no_valid_pixels' ELSE 'ok' END AS status
+FROM l WHERE rn = 1
+"""
+
+# Per-crop least-squares line of yield on season NDVI.
+YIELD_FIT_SQL = """
+WITH p AS (SELECT lower(trim(crop_type)) AS crop_type,
+                  CASE WHEN season_ndvi IS NOT NULL AND yield_kg_per_ha IS NOT NULL THEN season_ndvi END AS x,
+                  CASE WHEN season_ndvi IS NOT NULL AND yield_kg_per_ha IS NOT NULL THEN yield_kg_per_ha END AS y
+           FROM harvests),
+a AS (SELECT crop_type, count(x) AS n, var_pop(x) AS vx, var_pop(y) AS vy, covar_pop(y, x) AS cxy,
+             avg(x) AS mx, avg(y) AS my FROM p GROUP BY crop_type)
+SELECT crop_type, n,
+       CASE WHEN n >= 3 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,
+       CASE WHEN n >= 3 AND vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN n >= 3 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM a
+"""
+
+# Readings, anomalies and rate per UTC day, field and parameter.
+ANOMALY_COUNTS_DAILY_SQL = f"""
+SELECT CAST(kafka_time AS DATE) AS day, field_id, parameter, count(*) AS readings,
+       count(*) FILTER (WHERE is_anomaly) AS anomalies,
+       count(*) FILTER (WHERE is_anomaly) / count(*) AS anomaly_rate, max(zscore) AS max_zscore
+FROM ({BATCH_SCORES_SQL}) GROUP BY ALL
+"""
+
+# Flag counts per parameter at z-score thresholds 2 to 4.
+THRESHOLD_SWEEP_SQL = f"""
+SELECT parameter, k AS threshold, count(*) AS readings,
+       count(*) FILTER (WHERE zscore > k AND window_count - 1 > k * k) AS flagged,
+       count(*) FILTER (WHERE zscore > k AND window_count - 1 > k * k) / count(*) AS share
+FROM ({BATCH_SCORES_SQL}), (VALUES (2.0), (2.5), (3.0), (3.5), (4.0)) t(k)
+GROUP BY parameter, k
+"""

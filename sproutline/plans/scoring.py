@@ -3,6 +3,7 @@ latest 100 readings of its key."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from sproutline.config import ZSCORE_THRESHOLD
 from sproutline.operators.decode import decode_readings, fill_defaults
 from sproutline.operators.rolling import anomaly_candidates as candidate_rows
 from sproutline.operators.rolling import flag_anomalies, rolling_scores, timeseries_points
-from sproutline.session import use_utc
+from sproutline.session import scratch_root, use_utc
+from sproutline.sources.sinks import anomaly_alerts, write_alerts
 from sproutline.sources.tables import read_table, scan_sensor_topics
 
 SCORE_COLUMNS = ("topic", "partition", "offset", "kafka_time", "device_id", "field_id", "parameter",
@@ -69,6 +71,19 @@ def anomaly_candidates(spark: SparkSession, root: str) -> DataFrame:
     return candidate_rows(scored_readings(spark, root))
 
 
+def anomaly_alert_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """JSON alert messages for the anomaly-candidates topic, one per flagged reading.
+
+    The messages are appended to the JSON sink ``target`` (default:
+    ``sinks/anomaly_candidates/<run>`` in the shared checkpoint folder) and
+    returned as written.
+    """
+    alerts = anomaly_alerts(candidate_rows(scored_readings(spark, root)))
+    path = target or f"{scratch_root(spark)}/sinks/anomaly_candidates/{uuid.uuid4().hex[:12]}"
+    write_alerts(alerts, path)
+    return spark.read.schema(alerts.schema).json(path)
+
+
 def timeseries_table_rows(spark: SparkSession, root: str) -> DataFrame:
     """Time-series points of every reading, as the stream would store them."""
     return timeseries_points(scored_readings(spark, root))
