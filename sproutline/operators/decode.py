@@ -27,18 +27,18 @@ def decode_readings(records: DataFrame) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     env = F.from_json(raw, ENVELOPE_JSON)
-    num = env["value"].cast("double")
+    # inline(array(struct)) parses each record once: without the generator Spark's
+    # JSON optimisation would give every extracted field its own parser.
+    parsed = records.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("kafka_time"),
+        raw.alias("_raw"), F.inline(F.array(env)))
+    num = F.col("value").cast("double")
     # Spark reads the texts "NaN" and "Infinity" as numbers; a quoted value is text, so null.
-    value = F.when(is_finite(num) | ~raw.rlike(_QUOTED_VALUE), num)
-    return records.select(
-        "topic", "partition", "offset",
-        F.col("timestamp").alias("kafka_time"),
-        env["device_id"].alias("device_id"),
-        env["field_id"].alias("field_id"),
-        env["timestamp"].alias("timestamp"),
-        env["parameter"].alias("parameter"),
-        value.alias("value"),
-        env["unit"].alias("unit"),
+    value = F.when(is_finite(num) | ~F.col("_raw").rlike(_QUOTED_VALUE), num)
+    return parsed.select(
+        "topic", "partition", "offset", "kafka_time",
+        "device_id", "field_id", "timestamp", "parameter",
+        value.alias("value"), "unit",
     )
 
 
