@@ -218,3 +218,33 @@ def field_dashboard(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_
                     "predicted_yield_kg_per_ha", "confidence"))
 
 
+
+
+def yield_predictor_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Train the yield model on harvests whose id is not a multiple of 5, keep it
+    (saved under ``model_path``, default ``models/yield`` in the shared checkpoint
+    folder) and predict the held-out harvests."""
+    from sproutline.operators.yield_model import predict_yield, train_yield_model, yield_examples
+    from sproutline.session import scratch_root
+    (harvests,) = _tables(spark, root, "harvests")
+    examples = yield_examples(harvests)
+    held_out = F.pmod(F.col("harvest_id"), F.lit(5)) == 0
+    model = train_yield_model(examples.where(~held_out))
+    path = model_path or f"{scratch_root(spark)}/models/yield"
+    model.write.mode("overwrite").parquet(path)
+    saved = spark.read.parquet(path)
+    return predict_yield(examples.where(held_out), saved).select(
+        "harvest_id", F.col("y").alias("yield_kg_per_ha"), "predicted")
+
+
+def score_fields_with_yield_model(spark: SparkSession, root: str, model_path: str,
+                                  as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Apply a kept yield model to every field's current NDVI."""
+    from sproutline.functions.agronomy import normalise_crop
+    from sproutline.operators.yield_model import predict_yield
+    pixels, farm = _tables(spark, root, "ndvi_pixels", "farm_fields")
+    current = (farm.select("field_id", normalise_crop(F.col("crop_type")).alias("crop_type"))
+               .join(ops.latest_field_ndvi(pixels, as_of).select("field_id", F.col("ndvi").alias("x")), "field_id", "left"))
+    return predict_yield(current, spark.read.parquet(model_path)).select(
+        "field_id", "crop_type", F.col("x").alias("ndvi"),
+        F.when(F.col("x").isNotNull(), F.col("predicted")).alias("predicted_yield_kg_per_ha"))
