@@ -248,3 +248,21 @@ def score_fields_with_yield_model(spark: SparkSession, root: str, model_path: st
     return predict_yield(current, spark.read.parquet(model_path)).select(
         "field_id", "crop_type", F.col("x").alias("ndvi"),
         F.when(F.col("x").isNotNull(), F.col("predicted")).alias("predicted_yield_kg_per_ha"))
+
+
+def soil_moisture_forecaster_model(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,
+                                   evaluation_days: int = 7) -> DataFrame:
+    """Learned 24-hour moisture forecaster trained on all but the last week, compared
+    per field with the trend forecast over that week, and its forecast from ``as_of``."""
+    from sproutline.operators import forecaster as fc
+    (farm,) = _tables(spark, root, "farm_fields")
+    readings = decoded_sensor_readings(spark, root)
+    series = fc.hourly_field_series(readings, farm)
+    rows = fc.training_rows(series)
+    first_eval = (as_of - dt.timedelta(days=evaluation_days)).date()
+    train = rows.where(F.col("target") < F.lit(dt.datetime.combine(first_eval, dt.time())).cast("timestamp"))
+    model = fc.train_forecaster(train)
+    scores = fc.evaluate_against_trend(model, rows, readings, farm, first_eval, _last_full_day(as_of))
+    ahead = fc.forecast_next_day(model, rows, as_of)
+    return (farm.select("field_id").join(ahead, "field_id", "left").join(scores, "field_id", "left")
+            .select("field_id", "current", "forecast_24h", "learned_mae", "trend_mae", "compared_hours"))
