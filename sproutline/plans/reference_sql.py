@@ -302,3 +302,111 @@ SELECT parameter, k AS threshold, count(*) AS readings,
 FROM ({BATCH_SCORES_SQL}), (VALUES (2.0), (2.5), (3.0), (3.5), (4.0)) t(k)
 GROUP BY parameter, k
 """
+
+_RA = """(1440 / pi()) * 0.0820 * (1 + 0.033 * cos(2 * pi() * {j} / 365))
+        * (acos(greatest(-1.0, least(1.0, -tan(radians(latitude_deg)) * tan(0.409 * sin(2 * pi() * {j} / 365 - 1.39)))))
+           * sin(radians(latitude_deg)) * sin(0.409 * sin(2 * pi() * {j} / 365 - 1.39))
+           + cos(radians(latitude_deg)) * cos(0.409 * sin(2 * pi() * {j} / 365 - 1.39))
+             * sin(acos(greatest(-1.0, least(1.0, -tan(radians(latitude_deg)) * tan(0.409 * sin(2 * pi() * {j} / 365 - 1.39)))))))"""
+
+# Hargreaves ET0 per field and day of March 1-30 from air-temperature extremes.
+DAILY_ET0_SQL = f"""
+WITH t AS (SELECT field_id, CAST(kafka_time AS DATE) AS day, min(value) AS tmin, max(value) AS tmax
+           FROM ({DECODED_READINGS_SQL})
+           WHERE parameter = 'ambient_temp' AND value IS NOT NULL
+             AND kafka_time >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND kafka_time < TIMESTAMPTZ '2026-03-31 00:00:00+00'
+             AND field_id IN (SELECT field_id FROM farm_fields)
+           GROUP BY ALL)
+SELECT field_id, day, tmin, tmax,
+       0.0023 * ((tmax + tmin) / 2 + 17.8) * sqrt(tmax - tmin) * 0.408 * {_RA.format(j="dayofyear(day)")} AS et0_mm_per_day
+FROM t JOIN farm_fields USING (field_id) WHERE latitude_deg IS NOT NULL
+"""
+
+# Reference and crop ET of every field for 2026-03-30.
+EVAPOTRANSPIRATION_SQL = f"""
+WITH e AS (SELECT field_id, et0_mm_per_day FROM ({DAILY_ET0_SQL}) WHERE day = DATE '2026-03-30')
+SELECT f.field_id, e.et0_mm_per_day, g.kc, g.kc * e.et0_mm_per_day AS etc_mm_per_day
+FROM farm_fields f LEFT JOIN e USING (field_id) LEFT JOIN ({GROWTH_STAGE_SQL}) g USING (field_id)
+"""
+
+# Daily crop water volume from ETc and area.
+CROP_WATER_DEMAND_SQL = f"""
+SELECT field_id, area_ha, etc_mm_per_day, etc_mm_per_day * area_ha * 10 AS water_m3_per_day
+FROM ({EVAPOTRANSPIRATION_SQL}) JOIN farm_fields USING (field_id) WHERE etc_mm_per_day IS NOT NULL
+"""
+
+# Fields and area per crop and growth stage.
+GROWTH_STAGE_DISTRIBUTION_SQL = f"""
+SELECT crop_type, growth_stage, count(*) AS fields, sum(area_ha) AS total_area_ha,
+       avg(days_in_stage) AS mean_days_in_stage
+FROM ({GROWTH_STAGE_SQL}) JOIN (SELECT field_id, area_ha FROM farm_fields) USING (field_id)
+GROUP BY ALL
+"""
+
+# Trend forecast of soil moisture from the 72 hours before 2026-03-31T00:00Z.
+SOIL_MOISTURE_TREND_SQL = f"""
+WITH r AS (SELECT * FROM ({DECODED_READINGS_SQL})
+           WHERE parameter = 'soil_moisture' AND value IS NOT NULL
+             AND kafka_time >= TIMESTAMPTZ '2026-03-28 00:00:00+00' AND kafka_time < TIMESTAMPTZ '2026-03-31 00:00:00+00'
+             AND field_id IN (SELECT field_id FROM farm_fields)),
+t AS (SELECT field_id, arg_max(value, row(kafka_time, topic, "partition", "offset")) AS current,
+             coalesce(regr_slope(value, (epoch(kafka_time) - epoch(TIMESTAMPTZ '2026-03-31 00:00:00+00')) / 3600.0), 0.0)
+               AS slope_per_hour
+      FROM r GROUP BY field_id)
+SELECT f.field_id, current, slope_per_hour,
+       CASE WHEN current IS NOT NULL THEN
+            list_transform(range(1, 25), lambda h: least(greatest(current + slope_per_hour * h, 0.0), 100.0)) END
+         AS forecast_24h
+FROM farm_fields f LEFT JOIN t USING (field_id)
+"""
+
+# NDVI change between consecutive usable scenes of a field.
+NDVI_CHANGES_SQL = f"""
+SELECT field_id, scene_id, previous_scene_id, ndvi, previous_ndvi, ndvi - previous_ndvi AS change,
+       (epoch(captured_at) - epoch(previous_at)) / 86400.0 AS days_between
+FROM (SELECT *, lag(scene_id) OVER w AS previous_scene_id, lag(ndvi) OVER w AS previous_ndvi,
+             lag(captured_at) OVER w AS previous_at
+      FROM ({NDVI_SCENES_SQL}) WHERE ndvi IS NOT NULL
+      WINDOW w AS (PARTITION BY field_id ORDER BY captured_at, scene_id))
+WHERE previous_scene_id IS NOT NULL
+"""
+
+# Yield predicted from current NDVI by each crop's line.
+YIELD_PREDICTION_SQL = f"""
+SELECT f.field_id, lower(trim(f.crop_type)) AS crop_type, n.ndvi,
+       CASE WHEN n.ndvi IS NOT NULL AND y.slope IS NOT NULL THEN y.intercept + y.slope * n.ndvi END
+         AS predicted_yield_kg_per_ha,
+       CASE WHEN n.ndvi IS NOT NULL AND y.slope IS NOT NULL THEN y.r2 END AS confidence
+FROM farm_fields f LEFT JOIN ({FIELD_NDVI_SQL}) n USING (field_id)
+LEFT JOIN ({YIELD_FIT_SQL}) y ON y.crop_type = lower(trim(f.crop_type))
+"""
+
+# Quality profile of broker records per topic and UTC day, all topics.
+SENSOR_RECORD_QUALITY_SQL = """
+WITH d AS (
+  SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok,
+         lag(value) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev_value,
+         lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev_offset
+  FROM (SELECT *, decode(value) AS j FROM sensor_records)),
+e AS (
+  SELECT topic, CAST("timestamp" AS DATE) AS day,
+         prev_offset = "offset" - 1 AND prev_value = value AS retry,
+         CASE WHEN ok THEN json_extract_string(j, '$.device_id') END AS device_id,
+         CASE WHEN ok THEN json_extract_string(j, '$.field_id') END AS field_id,
+         CASE WHEN ok THEN json_extract_string(j, '$.timestamp') END AS ts,
+         CASE WHEN ok THEN json_extract_string(j, '$.parameter') END AS parameter,
+         CASE WHEN ok AND json_type(j, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 1 END AS value,
+         CASE WHEN ok THEN json_extract_string(j, '$.unit') END AS unit
+  FROM d),
+m AS (SELECT *, device_id IS NULL AND field_id IS NULL AND ts IS NULL AND parameter IS NULL AND value IS NULL
+                AND unit IS NULL AS malformed FROM e)
+SELECT topic, day, count(*) AS records, count(*) FILTER (WHERE malformed) AS malformed,
+       count(*) FILTER (WHERE NOT malformed AND parameter IS NULL) AS null_parameter,
+       count(*) FILTER (WHERE NOT malformed AND parameter IS NOT NULL AND 'sensor.' || parameter <> topic)
+         AS parameter_mismatch,
+       count(*) FILTER (WHERE NOT malformed AND value IS NULL) AS null_value,
+       count(*) FILTER (WHERE NOT malformed AND (device_id IS NULL OR device_id = '')) AS missing_device,
+       count(*) FILTER (WHERE NOT malformed AND (field_id IS NULL OR field_id = '')) AS missing_field,
+       count(*) FILTER (WHERE coalesce(retry, false)) AS retries
+FROM m GROUP BY topic, day
+"""

@@ -30,6 +30,19 @@ CASES = [
     ("rejections", fields.irrigation_request_rejections, R.IRRIGATION_REJECTIONS_SQL, ["day", "missing_fields"], {}),
     ("ndvi_scenes", fields.ndvi_scene_series, R.NDVI_SCENES_SQL, ["field_id", "scene_id"], {}),
     ("field_ndvi", fields.field_ndvi, R.FIELD_NDVI_SQL, ["field_id"], {}),
+    ("daily_et0", fields.daily_et0_history, R.DAILY_ET0_SQL, ["field_id", "day"], {"et0_mm_per_day": 1e-7}),
+    ("evapotranspiration", fields.evapotranspiration, R.EVAPOTRANSPIRATION_SQL, ["field_id"],
+     {"et0_mm_per_day": 1e-7, "etc_mm_per_day": 1e-7}),
+    ("crop_water", fields.crop_water_demand, R.CROP_WATER_DEMAND_SQL, ["field_id"],
+     {"etc_mm_per_day": 1e-7, "water_m3_per_day": 1e-7}),
+    ("stage_distribution", fields.growth_stage_distribution, R.GROWTH_STAGE_DISTRIBUTION_SQL,
+     ["crop_type", "growth_stage"], {}),
+    ("moisture_forecast", fields.soil_moisture_forecast, R.SOIL_MOISTURE_TREND_SQL, ["field_id"],
+     {"slope_per_hour": 1e-6, "forecast_24h": 1e-6}),
+    ("ndvi_changes", fields.ndvi_change_between_scenes, R.NDVI_CHANGES_SQL, ["field_id", "scene_id"], {}),
+    ("yield_prediction", fields.yield_prediction, R.YIELD_PREDICTION_SQL, ["field_id"],
+     {"predicted_yield_kg_per_ha": 1e-7, "confidence": 1e-7}),
+    ("record_quality", monitoring.sensor_record_quality, R.SENSOR_RECORD_QUALITY_SQL, ["topic", "day"], {}),
     ("yield_fit", fields.yield_model_fit, R.YIELD_FIT_SQL, ["crop_type"], {"r2": 1e-7, "slope": 1e-7,
                                                                          "intercept": 1e-7}),
 ]
