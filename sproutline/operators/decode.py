@@ -16,21 +16,21 @@ READING_COLUMNS = ("topic", "partition", "offset", "kafka_time",
                    "device_id", "field_id", "timestamp", "parameter", "value", "unit")
 
 
-def decode_readings(records: DataFrame) -> DataFrame:
+def decode_readings(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode the UTF-8 JSON envelope of each broker record into typed columns.
 
     Text fields keep their text (another JSON scalar keeps its JSON spelling);
     ``value`` is a JSON number read as a 32-bit float and widened to double,
     while text, booleans, null or an absent key give null. A record whose value
     is not a JSON object keeps its row with all six fields null. Works the same
-    on batch and streaming frames.
+    on batch and streaming frames. Columns named in ``keep`` are carried along.
     """
     raw = F.col("value").cast("string")
     env = F.from_json(raw, ENVELOPE_JSON)
     # inline(array(struct)) parses each record once: without the generator Spark's
     # JSON optimisation would give every extracted field its own parser.
     parsed = records.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("kafka_time"),
+        "topic", "partition", "offset", F.col("timestamp").alias("kafka_time"), *keep,
         raw.alias("_raw"), F.inline(F.array(env)))
     num = F.col("value").cast("double")
     # Spark reads the texts "NaN" and "Infinity" as numbers; a quoted value is text, so null.
@@ -38,7 +38,7 @@ def decode_readings(records: DataFrame) -> DataFrame:
     return parsed.select(
         "topic", "partition", "offset", "kafka_time",
         "device_id", "field_id", "timestamp", "parameter",
-        value.alias("value"), "unit",
+        value.alias("value"), "unit", *keep,
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -178,10 +178,12 @@ def _changelog_writer(output: str, table: str):
 
 
 def read_latest(spark: SparkSession, output: str, table: str, keys: Sequence[str]) -> DataFrame:
-    """Current contents of a changelog table: each key's row from its latest batch."""
+    """Current contents of a changelog table: each key's row from its latest batch
+    (a ``max_by`` aggregate, so a key updated in every batch is combined map-side)."""
     log = spark.read.parquet(f"{output}/{table}")
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn", "batch_id")
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def start_dead_letter_counts(messages: DataFrame, envelopes: DataFrame, output: str, checkpoint: str,
