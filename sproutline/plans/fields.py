@@ -262,7 +262,21 @@ def soil_moisture_forecaster_model(spark: SparkSession, root: str, as_of: dt.dat
     first_eval = (as_of - dt.timedelta(days=evaluation_days)).date()
     train = rows.where(F.col("target") < F.lit(dt.datetime.combine(first_eval, dt.time())).cast("timestamp"))
     model = fc.train_forecaster(train)
+    from sproutline.session import scratch_root
+    model.write().overwrite().save(f"{scratch_root(spark)}/models/moisture_forecaster")
     scores = fc.evaluate_against_trend(model, rows, readings, farm, first_eval, _last_full_day(as_of))
     ahead = fc.forecast_next_day(model, rows, as_of)
     return (farm.select("field_id").join(ahead, "field_id", "left").join(scores, "field_id", "left")
             .select("field_id", "current", "forecast_24h", "learned_mae", "trend_mae", "compared_hours"))
+
+
+def field_yield_from_model(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,
+                           model_path: str | None = None) -> DataFrame:
+    """Train the yield model on every usable harvest, keep it, and predict each
+    registered field's yield from its current NDVI."""
+    from sproutline.operators.yield_model import train_yield_model, yield_examples
+    from sproutline.session import scratch_root
+    (harvests,) = _tables(spark, root, "harvests")
+    path = model_path or f"{scratch_root(spark)}/models/yield_all"
+    train_yield_model(yield_examples(harvests)).write.mode("overwrite").parquet(path)
+    return score_fields_with_yield_model(spark, root, path, as_of)
