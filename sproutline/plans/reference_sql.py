@@ -205,32 +205,34 @@ SELECT field_id, crop_type, age_days, growth_stage, stage_number,
 FROM m WHERE rn = 1
 """
 
-_ACCEPTED = """
+_REQUESTS = """
 SELECT * FROM (SELECT DISTINCT ON (request_id) * FROM irrigation_requests)
 WHERE field_id IS NOT NULL AND crop_type IS NOT NULL AND soil_moisture IS NOT NULL
   AND temperature IS NOT NULL AND humidity IS NOT NULL
 """
 
+# Accepted requests with their water depth: NaN moisture needs no water.
+_WATER = f"""
+SELECT *, greatest(0.0, CAST(4.42 AS DOUBLE) - soil_moisture * 0.1) AS water
+FROM ({_REQUESTS}) WHERE isnan(soil_moisture) IS FALSE
+UNION ALL
+SELECT *, 0.0 AS water FROM ({_REQUESTS}) WHERE isnan(soil_moisture) IS NOT FALSE
+"""
+
 # Irrigation answers with the fixed stage and crop ET of 4.42 mm.
 IRRIGATION_OPTIMIZER_SQL = f"""
-SELECT request_id, field_id,
-       CASE WHEN isnan(soil_moisture) THEN 0.0 ELSE round(water, 2) END AS recommended_water_mm,
-       CASE WHEN isnan(soil_moisture) THEN 0 ELSE TRY_CAST(floor(water * 6) AS INTEGER) END AS irrigation_duration_mins,
+SELECT request_id, field_id, round(water, 2) AS recommended_water_mm,
+       CAST(floor(water * 6) AS INTEGER) AS irrigation_duration_mins,
        'Vegetative' AS growth_stage, CAST(4.42 AS DOUBLE) AS evapotranspiration
-FROM (SELECT *, CASE WHEN raw BETWEEN 0.0 AND 1e300 THEN raw ELSE 0.0 END AS water
-      FROM (SELECT *, CAST(4.42 AS DOUBLE) - soil_moisture * 0.1 AS raw
-      FROM ({_ACCEPTED})))
+FROM ({_WATER})
 """
 
 # Recommended water per field and UTC day.
 IRRIGATION_WATER_BUDGET_SQL = f"""
 SELECT field_id, CAST(requested_at AS DATE) AS day, count(*) AS requests,
-       sum(CASE WHEN isnan(soil_moisture) THEN 0.0 ELSE round(water, 2) END) AS total_water_mm,
-       sum(CASE WHEN isnan(soil_moisture) THEN 0 ELSE TRY_CAST(floor(water * 6) AS BIGINT) END) AS total_minutes,
-       max(CASE WHEN isnan(soil_moisture) THEN 0.0 ELSE round(water, 2) END) AS max_water_mm
-FROM (SELECT *, CASE WHEN raw BETWEEN 0.0 AND 1e300 THEN raw ELSE 0.0 END AS water
-      FROM (SELECT *, CAST(4.42 AS DOUBLE) - soil_moisture * 0.1 AS raw
-      FROM ({_ACCEPTED})))
+       sum(round(water, 2)) AS total_water_mm, sum(CAST(floor(water * 6) AS BIGINT)) AS total_minutes,
+       max(round(water, 2)) AS max_water_mm
+FROM ({_WATER})
 GROUP BY ALL
 """
 

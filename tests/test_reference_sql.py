@@ -59,14 +59,12 @@ def test_job_matches_reference_sql(spark, sf001, duck, name, job, sql, key, tol)
 
 
 def test_irrigation_matches_reference_sql(spark, sf001, duck):
-    """Rounded depths may differ by one unit in the last place at exact decimal ties;
-    NaN moisture is checked separately (the reference engine mis-evaluates it)."""
-    result = fields.irrigation_optimizer(spark, sf001)
-    got = [r.asDict() for r in result.collect()]
-    rel = duck.sql(R.IRRIGATION_OPTIMIZER_SQL)
-    want = [dict(zip(rel.columns, r)) for r in rel.fetchall()]
-    requests = spark.read.parquet(f"{sf001}/irrigation_requests.parquet")
-    nan_ids = {r[0] for r in requests.where("isnan(soil_moisture)").select("request_id").collect()}
-    got = [r for r in got if r["request_id"] not in nan_ids]
-    want = [r for r in want if r["request_id"] not in nan_ids]
-    assert_same_rows(got, want, result.columns, key=["request_id"], tolerances={"recommended_water_mm": 0.0101})
+    """Rounded depths may differ by one unit in the last place at exact decimal ties."""
+    for job, sql, key in ((fields.irrigation_optimizer, R.IRRIGATION_OPTIMIZER_SQL, ["request_id"]),
+                          (fields.irrigation_water_budget, R.IRRIGATION_WATER_BUDGET_SQL, ["field_id", "day"])):
+        result = job(spark, sf001)
+        got = [r.asDict() for r in result.collect()]
+        rel = duck.sql(sql)
+        want = [dict(zip(rel.columns, r)) for r in rel.fetchall()]
+        assert_same_rows(got, want, result.columns, key=key,
+                         tolerances={"recommended_water_mm": 0.0101, "total_water_mm": 0.0101, "max_water_mm": 0.0101})
