@@ -9,7 +9,8 @@ the telemetry has few keys (six parameters) with skewed volumes. Instead:
 
 1. Range-partition the rows on ``(key, order)``. Spark samples the range
    bounds, so a hot key is cut across many partitions; each partition is then
-   sorted locally, numbered, and checkpointed to ``spark.checkpoint.dir``.
+   sorted locally, numbered, and written once as a Parquet table under
+   ``spark.checkpoint.dir``.
 2. Give every row its global position in that order: the row's index inside
    its partition (from ``monotonically_increasing_id``) plus the number of rows
    in earlier partitions. The prefix sums come from a table with one row per
@@ -23,12 +24,13 @@ the telemetry has few keys (six parameters) with skewed volumes. Instead:
 4. Run the window functions per ``(key, block)`` and drop the context copies.
 
 Two shuffles in total (the range exchange and the window exchange) plus one
-checkpoint write, every window task bounded by ``block_rows + size - 1`` rows, and the statistics are Spark's own
+columnar write of the numbered rows, every window task bounded by ``block_rows + size - 1`` rows, and the statistics are Spark's own
 window aggregates, so a constant window has deviation exactly 0.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -52,23 +54,22 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
 def global_positions(df: DataFrame, sort_cols: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Add ``_pos``: the row's 0-based position in the total order ``sort_cols``.
 
-    ``sort_cols`` must identify a row. The range-partitioned, locally sorted and
-    numbered rows are checkpointed to the shared checkpoint folder: the row
-    count per range partition and the rows themselves then come from the same
-    materialised data (one range exchange, one set of sampled bounds), and a
-    lost executor cannot renumber rows. The prefix sums are a broadcast of one
-    row per range partition.
+    ``sort_cols`` must identify a row. The rows are range-partitioned, sorted
+    and numbered within their partition, then written once as a Parquet table
+    in the shared checkpoint folder. From then on the numbering is plain data:
+    the per-partition row counts read a single column, a lost executor cannot
+    renumber anything, and the lineage back to the source is cut. The prefix
+    sums are a broadcast of one row per range partition.
     """
+    spark = df.sparkSession
     n = _range_count(df, ranges)
-    scratch_root(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id()
-                    - F.shiftleft(F.col("_range").cast("long"), 33))
-        .checkpoint(eager=True)
-    )
+    path = f"{scratch_root(spark)}/rolling/{uuid.uuid4().hex}"
+    (df.repartitionByRange(n, *sort_cols)
+       .sortWithinPartitions(*sort_cols)
+       .withColumn("_range", F.spark_partition_id())
+       .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33))
+       .write.parquet(path))
+    ranged = spark.read.parquet(path)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
@@ -136,6 +137,12 @@ def flag_anomalies(scored: DataFrame, threshold: float = ZSCORE_THRESHOLD) -> Da
     return scored.withColumn("is_anomaly", is_outlier(threshold))
 
 
+def classify_readings(scored: DataFrame, as_of, threshold: float = ZSCORE_THRESHOLD) -> DataFrame:
+    """Add ``is_anomaly`` and ``processed_at`` (the given processing time, so replays
+    are repeatable rather than stamped from the wall clock)."""
+    return flag_anomalies(scored, threshold).withColumn("processed_at", F.lit(as_of).cast("timestamp"))
+
+
 def is_outlier(threshold: float = ZSCORE_THRESHOLD):
     return (F.col("zscore") > F.lit(threshold)) & ((F.col("window_count") - 1) > F.lit(threshold * threshold))
 
