@@ -412,3 +412,83 @@ SELECT topic, day, count(*) AS records, count(*) FILTER (WHERE malformed) AS mal
        count(*) FILTER (WHERE coalesce(retry, false)) AS retries
 FROM m GROUP BY topic, day
 """
+
+_MOISTURE = f"""
+SELECT * FROM ({DECODED_READINGS_SQL})
+WHERE parameter = 'soil_moisture' AND value IS NOT NULL AND field_id IN (SELECT field_id FROM farm_fields)
+"""
+
+# Trend forecast made at each midnight of March 4-30 against the hourly means that followed.
+FORECAST_BACKTEST_SQL = f"""
+WITH r AS ({_MOISTURE}),
+o AS (SELECT f.field_id, CAST(d.range AS DATE) AS day, CAST(CAST(d.range AS DATE) AS TIMESTAMPTZ) AS as_of
+      FROM farm_fields f, range(DATE '2026-03-04', DATE '2026-03-31', INTERVAL 1 DAY) d),
+t AS (SELECT o.field_id, o.day, o.as_of,
+             arg_max(r.value, row(r.kafka_time, r.topic, r."partition", r."offset")) AS current,
+             coalesce(regr_slope(r.value, (epoch(r.kafka_time) - epoch(o.as_of)) / 3600.0), 0.0) AS slope
+      FROM o JOIN r ON r.field_id = o.field_id AND r.kafka_time >= o.as_of - INTERVAL 72 HOUR AND r.kafka_time < o.as_of
+      GROUP BY o.field_id, o.day, o.as_of),
+h AS (SELECT field_id, date_trunc('hour', kafka_time) AS hour, avg(value) AS actual FROM r GROUP BY ALL),
+s AS (SELECT t.field_id, t.day, least(greatest(current + slope * g.range, 0.0), 100.0) AS fc,
+             t.as_of + (g.range - 1) * INTERVAL 1 HOUR AS hour
+      FROM t, range(1, 25) g)
+SELECT s.field_id, s.day, CAST(count(*) AS INTEGER) AS compared_hours, avg(abs(fc - actual)) AS mae,
+       avg(fc - actual) AS bias
+FROM s JOIN h USING (field_id, hour) GROUP BY s.field_id, s.day
+"""
+
+# Lag of envelope event times behind broker times per device.
+LATE_READINGS_SQL = f"""
+WITH e AS (
+  SELECT coalesce(nullif(device_id, ''), 'unknown') AS device_id, kafka_time,
+         CASE WHEN regexp_full_match("timestamp",
+                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+                   THEN TRY_CAST("timestamp" AS TIMESTAMPTZ)
+              WHEN regexp_full_match("timestamp", '[0-9]+') AND TRY_CAST("timestamp" AS BIGINT) <= 253402300799
+                   THEN to_timestamp(CAST("timestamp" AS BIGINT)) END AS ev
+  FROM ({DECODED_READINGS_SQL})),
+l AS (SELECT *, (epoch_us(kafka_time) - epoch_us(ev)) / 1e6 AS lag FROM e)
+SELECT device_id, count(*) AS records, count(*) FILTER (WHERE ev IS NULL) AS unparseable,
+       count(*) FILTER (WHERE lag > 600) AS late, count(*) FILTER (WHERE lag < -60) AS ahead,
+       max(lag) AS max_lag_seconds
+FROM l GROUP BY device_id
+"""
+
+_FIELD_REQUESTS = f"""
+SELECT r.*, g.growth_stage, e.etc_mm_per_day
+FROM ({_REQUESTS}) r
+LEFT JOIN ({GROWTH_STAGE_SQL}) g USING (field_id)
+LEFT JOIN ({EVAPOTRANSPIRATION_SQL}) e USING (field_id)
+"""
+
+_FIELD_WATER = f"""
+SELECT *, CASE WHEN etc_mm_per_day IS NOT NULL THEN greatest(0.0, etc_mm_per_day - soil_moisture * 0.1) END AS water
+FROM ({_FIELD_REQUESTS}) WHERE isnan(soil_moisture) IS FALSE
+UNION ALL
+SELECT *, CASE WHEN etc_mm_per_day IS NOT NULL THEN 0.0 END AS water
+FROM ({_FIELD_REQUESTS}) WHERE isnan(soil_moisture) IS NOT FALSE
+"""
+
+# Irrigation answers with each field's own stage and crop ET.
+IRRIGATION_FROM_FIELDS_SQL = f"""
+SELECT request_id, field_id, round(water, 2) AS recommended_water_mm,
+       TRY_CAST(floor(water * 6) AS INTEGER) AS irrigation_duration_mins,
+       growth_stage, etc_mm_per_day AS evapotranspiration
+FROM ({_FIELD_WATER})
+"""
+
+# Irrigation plan per field from its latest soil-moisture reading before 2026-03-31T00:00Z.
+IRRIGATION_FROM_LATEST_SQL = f"""
+WITH m AS (SELECT field_id, arg_max(value, row(kafka_time, topic, "partition", "offset")) AS soil_moisture,
+                  max(kafka_time) AS measured_at
+           FROM ({_MOISTURE}) WHERE kafka_time <= TIMESTAMPTZ '2026-03-31 00:00:00+00' GROUP BY field_id),
+w AS (SELECT f.field_id, m.soil_moisture, m.measured_at, g.growth_stage, e.etc_mm_per_day AS evapotranspiration,
+             CASE WHEN m.soil_moisture IS NULL OR e.etc_mm_per_day IS NULL THEN NULL
+                  WHEN isnan(m.soil_moisture) IS NOT FALSE THEN 0.0
+                  ELSE greatest(0.0, e.etc_mm_per_day - m.soil_moisture * 0.1) END AS water
+      FROM farm_fields f LEFT JOIN m USING (field_id) LEFT JOIN ({GROWTH_STAGE_SQL}) g USING (field_id)
+      LEFT JOIN ({EVAPOTRANSPIRATION_SQL}) e USING (field_id))
+SELECT field_id, soil_moisture, measured_at, growth_stage, evapotranspiration,
+       round(water, 2) AS recommended_water_mm, TRY_CAST(floor(water * 6) AS INTEGER) AS irrigation_duration_mins
+FROM w
+"""

@@ -43,6 +43,13 @@ CASES = [
     ("yield_prediction", fields.yield_prediction, R.YIELD_PREDICTION_SQL, ["field_id"],
      {"predicted_yield_kg_per_ha": 1e-7, "confidence": 1e-7}),
     ("record_quality", monitoring.sensor_record_quality, R.SENSOR_RECORD_QUALITY_SQL, ["topic", "day"], {}),
+    ("backtest", fields.forecast_backtest, R.FORECAST_BACKTEST_SQL, ["field_id", "day"],
+     {"mae": 1e-6, "bias": 1e-6}),
+    ("late_readings", monitoring.late_reading_report, R.LATE_READINGS_SQL, ["device_id"], {}),
+    ("irrigation_from_fields", fields.irrigation_from_field_analytics, R.IRRIGATION_FROM_FIELDS_SQL, ["request_id"],
+     {"recommended_water_mm": 0.0101, "evapotranspiration": 1e-7}),
+    ("irrigation_from_latest", fields.irrigation_from_latest_readings, R.IRRIGATION_FROM_LATEST_SQL, ["field_id"],
+     {"recommended_water_mm": 0.0101, "evapotranspiration": 1e-7}),
     ("yield_fit", fields.yield_model_fit, R.YIELD_FIT_SQL, ["crop_type"], {"r2": 1e-7, "slope": 1e-7,
                                                                          "intercept": 1e-7}),
 ]
