@@ -231,10 +231,18 @@ def start_device_registry(records: DataFrame, output: str, checkpoint: str,
 
 
 def start_hourly_downsample(records: DataFrame, output: str, checkpoint: str,
-                            trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
-    """Hourly count, mean, min and max per field and parameter. No watermark: a late
-    record updates its hour however late it arrives (state keeps every hour)."""
+                            trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
+                            late_tolerance: str | None = None) -> StreamingQuery:
+    """Hourly count, mean, min and max per field and parameter.
+
+    By default there is no watermark: a late record updates its hour however late
+    it arrives, and the state keeps every hour. ``late_tolerance`` (for example
+    ``"3 days"``) bounds the state instead: hours older than the watermark are
+    finalised and records arriving later than that are dropped.
+    """
     readings = _decoded_stream(records).where(F.col("parameter").isNotNull() & F.col("value").isNotNull())
+    if late_tolerance:
+        readings = readings.withWatermark("kafka_time", late_tolerance)
     hourly = (readings.groupBy(default_field(F.col("field_id")).alias("field_id"), "parameter",
                                utc_hour(F.col("kafka_time")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"),

@@ -127,3 +127,18 @@ def test_irrigation_answers(spark, moisture, mm, minutes):
     mm_col, min_col = recommendation(water_depth(F.lit(4.42), F.col("m")))
     r = df.select(mm_col, min_col).first()
     assert (r.recommended_water_mm, r.irrigation_duration_mins) == (mm, minutes)
+
+
+def test_dashboard_repeats_each_answer(spark, sf001):
+    dash = {r.field_id: r for r in fields.field_dashboard(spark, sf001).collect()}
+    stages = {r.field_id: r for r in fields.growth_stage_classifier(spark, sf001).collect()}
+    outlook = {r.field_id: r for r in fields.soil_moisture_forecast(spark, sf001).collect()}
+    anomalies = {r.field_id: r.total_count for r in fields.sensor_anomaly_report(spark, sf001).collect()}
+    yields = {r.field_id: r for r in fields.yield_prediction(spark, sf001).collect()}
+    assert set(dash) == set(stages)
+    for fid, d in dash.items():
+        assert (d.growth_stage, d.stage_number, d.kc) == (stages[fid].growth_stage, stages[fid].stage_number, stages[fid].kc)
+        assert d.current_moisture == outlook[fid].current
+        assert d.moisture_in_24h == (outlook[fid].forecast_24h[23] if outlook[fid].forecast_24h else None)
+        assert d.anomaly_count == anomalies[fid]
+        assert d.predicted_yield_kg_per_ha == yields[fid].predicted_yield_kg_per_ha
