@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,7 +193,6 @@ def latest_field_ndvi(pixels: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def ndvi_changes(scenes: DataFrame) -> DataFrame:
     """Change of NDVI from each usable scene to the field's next one."""
-    from pyspark.sql import Window
     usable = scenes.where(F.col("ndvi").isNotNull())
     w = Window.partitionBy("field_id").orderBy("captured_at", "scene_id")
     prev = usable.select("field_id", "scene_id", "ndvi", "captured_at",
