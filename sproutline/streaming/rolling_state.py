@@ -11,14 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sproutline.config import RECORD_ORDER, WINDOW_SIZE
 
+# The state function ships to Python workers with its code (not by module name),
+# so executors need NumPy and pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_SCHEMA = T.StructType([T.StructField("values", T.ArrayType(T.DoubleType()))])
 STAT_FIELDS = [
     T.StructField("window_count", T.IntegerType()),
