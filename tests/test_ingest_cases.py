@@ -71,6 +71,7 @@ def test_non_finite_values_encode_as_json_null(spark):
 
 
 def test_decode_cases(spark):
+    # Envelopes made up for the test, including deliberately broken JSON.
     values = [b'{"device_id":"a","value":24.3}', b'{"device_id":"a","value":"42.5"}', b'{"device_id":"a","value":true}',
               b'{oops', b'', b'[{"device_id":"a"}]', b'{"device_id":"a","timestamp":1772323200,"field_id":""}']
     df = spark.createDataFrame([("sensor.humidity", 0, i, T0, v) for i, v in enumerate(values)],
