@@ -12,10 +12,6 @@ from sproutline.schemas import ENVELOPE_JSON
 # A JSON string (not a number) given as the envelope value.
 _QUOTED_VALUE = r'"value"\s*:\s*"'
 
-READING_COLUMNS = ("topic", "partition", "offset", "kafka_time",
-                   "device_id", "field_id", "timestamp", "parameter", "value", "unit")
-
-
 def decode_readings(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode the UTF-8 JSON envelope of each broker record into typed columns.
 

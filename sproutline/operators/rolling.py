@@ -24,8 +24,10 @@ the telemetry has few keys (six parameters) with skewed volumes. Instead:
 4. Run the window functions per ``(key, block)`` and drop the context copies.
 
 Two shuffles in total (the range exchange and the window exchange) plus one
-columnar write of the numbered rows, every window task bounded by ``block_rows + size - 1`` rows, and the statistics are Spark's own
-window aggregates, so a constant window has deviation exactly 0.
+columnar write of the numbered rows; every window task is bounded by
+``block_rows + size - 1`` rows; and the statistics are Spark's own window
+aggregates, so a constant window has deviation exactly 0. Building the frame
+runs one job (the numbered write); everything after it stays lazy.
 """
 
 from __future__ import annotations
@@ -40,10 +42,9 @@ from sproutline.config import ANOMALY_TYPE, RECORD_ORDER, WINDOW_SIZE, ZSCORE_TH
 from sproutline.functions.numbers import round_half_even
 from sproutline.session import scratch_root
 
+# Rows per window block: bounds the rows one window task sorts and scans.
 DEFAULT_BLOCK_ROWS = 50_000
 
-STAT_COLUMNS = ("window_count", "rolling_mean", "rolling_std", "zscore", "delta_value")
-
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
     if ranges:
@@ -144,6 +145,7 @@ def classify_readings(scored: DataFrame, as_of, threshold: float = ZSCORE_THRESH
 
 
 def is_outlier(threshold: float = ZSCORE_THRESHOLD):
+    """The anomaly condition as a column over ``zscore`` and ``window_count``."""
     return (F.col("zscore") > F.lit(threshold)) & ((F.col("window_count") - 1) > F.lit(threshold * threshold))
 
 

@@ -97,3 +97,32 @@ def test_window_statistics_independent_of_cut():
         b = window_statistics(x[:cut][-100:], x[cut:], 100)
         for k in whole:
             np.testing.assert_allclose(np.concatenate([a[k], b[k]]), whole[k], rtol=1e-12, atol=1e-12)
+
+
+def test_stream_scorer_runs_where_workers_cannot_import_the_package(tmp_path):
+    """Python workers start outside the repository: the state function must travel by value."""
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "run.py"
+    script.write_text(f"""
+import sys, tempfile
+sys.path.insert(0, {repo!r})
+from pyspark.sql import functions as F
+from sproutline.session import build_session
+from sproutline.streaming.rolling_state import stream_rolling_scores
+spark = build_session("local[2]")
+src = tempfile.mkdtemp(dir={str(tmp_path)!r})
+spark.range(50).select(F.lit("p").alias("parameter"), F.col("id").cast("double").alias("v"),
+                       F.timestamp_seconds("id").alias("kafka_time"), F.lit("t").alias("topic"),
+                       F.lit(0).alias("partition"), F.col("id").alias("offset")).write.mode("overwrite").parquet(src)
+stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(src)
+q = (stream_rolling_scores(stream).writeStream.format("memory").queryName("scores")
+     .outputMode("append").trigger(availableNow=True).start())
+q.awaitTermination()
+print("ROWS", spark.table("scores").count())
+""")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), env=env,
+                         capture_output=True, text=True, timeout=600)
+    assert "ROWS 50" in out.stdout, out.stderr[-3000:]
