@@ -45,12 +45,16 @@ def scratch_root(spark: SparkSession) -> str:
     ``local[...]`` session without one gets a fresh temporary folder; on a
     cluster a missing setting is an error, never a machine-local fallback.
     """
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote (Spark Connect) session has no local context
+    path = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state and outputs")
         path = tempfile.mkdtemp(prefix="sproutline-")
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
