@@ -492,3 +492,49 @@ SELECT field_id, soil_moisture, measured_at, growth_stage, evapotranspiration,
        round(water, 2) AS recommended_water_mm, TRY_CAST(floor(water * 6) AS INTEGER) AS irrigation_duration_mins
 FROM w
 """
+
+# Flagged readings with their decoded fields as they arrived (no defaults).
+ANOMALY_CANDIDATES_SQL = f"""
+SELECT d.topic, d."partition", d."offset", d.kafka_time, d.device_id, d.field_id, d."timestamp",
+       d.parameter, d.value, d.unit, round(s.zscore, 4) AS zscore,
+       'statistical_outlier' AS anomaly_type, true AS is_anomaly
+FROM ({DECODED_READINGS_SQL}) d JOIN ({BATCH_SCORES_SQL}) s USING (topic, "partition", "offset")
+WHERE s.is_anomaly
+"""
+
+# Every scored reading as a time-series point.
+TIMESERIES_POINTS_SQL = f"""
+SELECT topic, "partition", "offset", kafka_time AS time, device_id, field_id, parameter, value,
+       round(zscore, 4) AS zscore, round(rolling_mean, 4) AS rolling_mean,
+       round(delta_value, 4) AS delta_value, is_anomaly
+FROM ({BATCH_SCORES_SQL})
+"""
+
+# Each registered field's flagged readings in arrival order, with their count.
+SENSOR_ANOMALY_REPORT_SQL = f"""
+WITH a AS ({ANOMALY_CANDIDATES_SQL})
+SELECT f.field_id,
+       coalesce(list({{'device_id': a.device_id, 'field_id': a.field_id, 'parameter': a.parameter,
+                      'value': a.value, 'zscore': a.zscore, 'anomaly_type': a.anomaly_type,
+                      'detected_at': a.kafka_time}}
+                     ORDER BY a.kafka_time, a.topic, a."partition", a."offset")
+                  FILTER (WHERE a.topic IS NOT NULL), []) AS anomalies,
+       count(a.topic) AS total_count
+FROM farm_fields f LEFT JOIN a ON a.field_id = f.field_id
+GROUP BY f.field_id
+"""
+
+# One row per field gathering the stage, ET, moisture outlook, anomalies, NDVI and yield answers.
+FIELD_DASHBOARD_SQL = f"""
+SELECT f.field_id, g.growth_stage, g.stage_number, g.kc, e.et0_mm_per_day, e.etc_mm_per_day,
+       m.current AS current_moisture, m.forecast_24h[24] AS moisture_in_24h,
+       r.total_count AS anomaly_count, n.ndvi, n.classification,
+       y.predicted_yield_kg_per_ha, y.confidence
+FROM farm_fields f
+LEFT JOIN ({GROWTH_STAGE_SQL}) g USING (field_id)
+LEFT JOIN ({EVAPOTRANSPIRATION_SQL}) e USING (field_id)
+LEFT JOIN ({SOIL_MOISTURE_TREND_SQL}) m USING (field_id)
+LEFT JOIN ({SENSOR_ANOMALY_REPORT_SQL}) r USING (field_id)
+LEFT JOIN ({FIELD_NDVI_SQL}) n USING (field_id)
+LEFT JOIN ({YIELD_PREDICTION_SQL}) y USING (field_id)
+"""

@@ -53,6 +53,8 @@ def same_value(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(same_value(x, y, rel, abs_tol) for x, y in zip(a, b))
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(same_value(a[k], b[k], rel, abs_tol) for k in a)
     return a == b
 
 

@@ -50,6 +50,14 @@ CASES = [
      {"recommended_water_mm": 0.0101, "evapotranspiration": 1e-7}),
     ("irrigation_from_latest", fields.irrigation_from_latest_readings, R.IRRIGATION_FROM_LATEST_SQL, ["field_id"],
      {"recommended_water_mm": 0.0101, "evapotranspiration": 1e-7}),
+    ("candidates", scoring.anomaly_candidates, R.ANOMALY_CANDIDATES_SQL, ["topic", "partition", "offset"],
+     {"zscore": 1.01e-4}),
+    ("points", monitoring.backfill_timeseries_table, R.TIMESERIES_POINTS_SQL, ["topic", "partition", "offset"],
+     {"zscore": 1.01e-4, "rolling_mean": 1.01e-4, "delta_value": 1.01e-4}),
+    ("anomaly_report", fields.sensor_anomaly_report, R.SENSOR_ANOMALY_REPORT_SQL, ["field_id"], {"anomalies": 1.01e-4}),
+    ("dashboard", fields.field_dashboard, R.FIELD_DASHBOARD_SQL, ["field_id"],
+     {"et0_mm_per_day": 1e-7, "etc_mm_per_day": 1e-7, "moisture_in_24h": 1e-6, "predicted_yield_kg_per_ha": 1e-7,
+      "confidence": 1e-7}),
     ("yield_fit", fields.yield_model_fit, R.YIELD_FIT_SQL, ["crop_type"], {"r2": 1e-7, "slope": 1e-7,
                                                                          "intercept": 1e-7}),
 ]
@@ -59,7 +67,7 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf001, duck, name, job, sql, key, tol):
     result = job(spark, sf001)
     columns = result.columns
-    got = [r.asDict() for r in result.collect()]
+    got = [r.asDict(recursive=True) for r in result.collect()]
     rel = duck.sql(sql)
     want = [dict(zip(rel.columns, r)) for r in rel.fetchall()]
     assert_same_rows(got, want, columns, key=key, tolerances=tol)
