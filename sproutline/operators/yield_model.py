@@ -89,8 +89,8 @@ def train_yield_model(examples: DataFrame, folds: int = 5) -> DataFrame:
 def predict_yield(points: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted``: the crop's line at ``x``, else the training mean."""
     lines = model.where(F.col("crop_type").isNotNull()).select("crop_type", "intercept", "slope")
-    fallback = model.where(F.col("crop_type").isNull()).select(F.lit(1).alias("_one"), F.col("intercept").alias("_mean"))
-    return (points.join(lines, "crop_type", "left").withColumn("_one", F.lit(1))
-            .join(F.broadcast(fallback), "_one", "left").drop("_one")
-            .withColumn("predicted", F.coalesce(F.col("intercept") + F.col("slope") * F.col("x"), F.col("_mean")))
-            .drop("intercept", "slope", "_mean"))
+    # The model holds exactly one fallback row, read once as a scalar subquery.
+    mean = model.where(F.col("crop_type").isNull()).select("intercept").scalar()
+    return (points.join(lines, "crop_type", "left")
+            .withColumn("predicted", F.coalesce(F.col("intercept") + F.col("slope") * F.col("x"), mean))
+            .drop("intercept", "slope"))
