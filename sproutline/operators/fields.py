@@ -105,23 +105,65 @@ def trend_forecast(current: Column, slope: Column, horizon: int) -> Column:
                        lambda h: F.least(F.greatest(current + slope * h, F.lit(0.0)), F.lit(100.0)))
 
 
+def hourly_moments(moisture: DataFrame) -> DataFrame:
+    """Per field and UTC hour: what a trend fit over whole hours needs.
+
+    ``_n`` readings, their mean offset into the hour ``_mu`` (in hours) and mean
+    value ``_my``, the centred sum of squares of the offsets ``_m2`` and of
+    cross products ``_c``, the smallest and largest offset, and the latest
+    reading. Every aggregate combines map-side, so a field holding most of the
+    readings still ships one small row per hour from each task.
+    """
+    hour = utc_hour(F.col("kafka_time"))
+    u = hours_between(F.col("kafka_time"), hour)
+    n = F.count(F.lit(1))
+    return moisture.groupBy("field_id", hour.alias("_hour")).agg(
+        n.alias("_n"),
+        F.avg(u).alias("_mu"),
+        F.avg("value").alias("_my"),
+        (F.var_pop(u) * n).alias("_m2"),
+        (F.covar_pop(u, F.col("value")) * n).alias("_c"),
+        F.min(u).alias("_umin"),
+        F.max(u).alias("_umax"),
+        F.max(F.struct("kafka_time", "topic", "partition", "offset", "value")).alias("_latest"),
+    )
+
+
 def moisture_trends(moisture: DataFrame, origins: DataFrame, lookback_hours: int) -> DataFrame:
     """Per (field_id, as_of) in ``origins``: latest value and least-squares slope
-    per hour over ``[as_of - lookback, as_of)``. Each reading is joined only to
-    the origins whose window contains it (an equi-join on the day plus a range
-    filter), so no reading is compared with every origin."""
+    per hour over ``[as_of - lookback, as_of)``; ``as_of`` must fall on a whole
+    UTC hour.
+
+    Readings are first reduced to hourly moments (:func:`hourly_moments`); each
+    hour then joins only the origins whose window holds it (an equi-join on the
+    day plus a range filter), and the hours of a window are merged exactly with
+    the pairwise update for means and centred sums (Chan, Golub and LeVeque,
+    1979). The slope is the population covariance over the population
+    variance of the hour offsets, and 0.0 when the offsets do not vary, as for
+    ``regr_slope`` on the raw readings.
+    """
     days = (lookback_hours + 23) // 24 + 1
-    keyed = moisture.withColumn("_day", utc_date(F.col("kafka_time"))) \
-                    .withColumn("_lag", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    keyed = hourly_moments(moisture).withColumn("_day", utc_date(F.col("_hour"))) \
+        .withColumn("_lag", F.explode(F.sequence(F.lit(0), F.lit(days))))
     keyed = keyed.withColumn("_origin_day", F.date_add(F.col("_day"), F.col("_lag")))
     o = origins.withColumn("_origin_day", utc_date(F.col("as_of")))
     joined = keyed.join(o, ["field_id", "_origin_day"]).where(
-        (F.col("kafka_time") >= F.col("as_of") - F.expr(f"INTERVAL {lookback_hours} HOURS"))
-        & (F.col("kafka_time") < F.col("as_of")))
-    x = hours_between(F.col("kafka_time"), F.col("as_of"))
-    return joined.groupBy("field_id", "as_of").agg(
-        _latest_value().alias("current"),
-        F.coalesce(F.regr_slope(F.col("value"), x), F.lit(0.0)).alias("slope_per_hour"),
+        (F.col("_hour") >= F.col("as_of") - F.expr(f"INTERVAL {lookback_hours} HOURS"))
+        & (F.col("_hour") < F.col("as_of")))
+    window = Window.partitionBy("field_id", "as_of")
+    x = hours_between(F.col("_hour"), F.col("as_of")) + F.col("_mu")
+    n = F.col("_n")
+    total = F.sum(n).over(window)
+    centred = (joined.withColumn("_x", x)
+               .withColumn("_dx", F.col("_x") - F.sum(n * F.col("_x")).over(window) / total)
+               .withColumn("_dy", F.col("_my") - F.sum(n * F.col("_my")).over(window) / total))
+    m2 = F.sum(F.col("_m2") + n * F.col("_dx") * F.col("_dx"))
+    c = F.sum(F.col("_c") + n * F.col("_dx") * F.col("_dy"))
+    offset = hours_between(F.col("_hour"), F.col("as_of"))
+    varies = F.max(offset + F.col("_umax")) > F.min(offset + F.col("_umin"))
+    return centred.groupBy("field_id", "as_of").agg(
+        F.max("_latest").getField("value").alias("current"),
+        F.when(varies, c / m2).otherwise(F.lit(0.0)).alias("slope_per_hour"),
     )
 
 

@@ -6,6 +6,7 @@ unless another time is passed."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -255,7 +256,11 @@ def soil_moisture_forecaster_model(spark: SparkSession, root: str, as_of: dt.dat
     per field with the trend forecast over that week, and its forecast from ``as_of``."""
     (farm,) = _tables(spark, root, "farm_fields")
     readings = decoded_sensor_readings(spark, root)
-    series = fc.hourly_field_series(readings, farm)
+    # The hourly series is small (fields x hours); written once, it feeds training,
+    # evaluation and the forecast without decoding the broker records again.
+    series_path = f"{scratch_root(spark)}/models/moisture_series/{uuid.uuid4().hex}"
+    fc.hourly_field_series(readings, farm).write.parquet(series_path)
+    series = spark.read.parquet(series_path)
     rows = fc.training_rows(series)
     first_eval = (as_of - dt.timedelta(days=evaluation_days)).date()
     train = rows.where(F.col("target") < F.lit(dt.datetime.combine(first_eval, dt.time())).cast("timestamp"))
