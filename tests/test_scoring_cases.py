@@ -80,12 +80,12 @@ def test_scores_do_not_depend_on_blocks_or_ranges(spark):
                      "x", p, None if rng.random() < 0.01 else v, "%"))
     df = spark.createDataFrame(rows, SCHEMA)
     cols = ["topic", "partition", "offset", "window_count", "rolling_mean", "rolling_std", "zscore", "delta_value"]
-    reference = {(r.partition, r.offset): r for r in score(df, block_rows=100_000, ranges=1).select(*cols).collect()}
+    baseline = {(r.partition, r.offset): r for r in score(df, block_rows=100_000, ranges=1).select(*cols).collect()}
     for block_rows, ranges in ((100, 7), (137, 3), (1000, 16)):
         got = score(df, block_rows=block_rows, ranges=ranges).select(*cols).collect()
-        assert len(got) == len(reference)
+        assert len(got) == len(baseline)
         for r in got:
-            ref = reference[(r.partition, r.offset)]
+            ref = baseline[(r.partition, r.offset)]
             assert r.window_count == ref.window_count
             for c in ("rolling_mean", "rolling_std", "zscore", "delta_value"):
                 assert r[c] == pytest.approx(ref[c], rel=1e-12, abs=1e-12)
