@@ -1,6 +1,8 @@
 """Field analytics on small hand-built inputs (values invented for the tests)."""
 
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +80,72 @@ def test_yield_model_predicts_every_example(spark):
     got = {r.harvest_id: r.predicted for r in predict_yield(new, model).collect()}
     assert got[100] == pytest.approx(3000 + 100 * 4, rel=1e-6)
     assert got[101] == pytest.approx(ex.agg(F.avg("y")).first()[0])
+
+
+def _brute_force_trend(readings, as_of, lookback_hours):
+    """Latest value and population least-squares slope over raw readings in the window."""
+    lo = as_of - dt.timedelta(hours=lookback_hours)
+    inside = [r for r in readings if lo <= r[3] < as_of]
+    if not inside:
+        return None
+    latest = max(inside, key=lambda r: (r[3], r[0], r[1], r[2]))[6]
+    xs = [(r[3] - as_of).total_seconds() / 3600 for r in inside]
+    ys = [r[6] for r in inside]
+    mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+    var = sum((x - mx) ** 2 for x in xs)
+    cov = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+    return latest, (cov / var if len(set(xs)) > 1 else 0.0)
+
+
+def test_moisture_trends_equal_a_fit_over_raw_readings(spark):
+    """Hourly moments merged per window give the same latest value and slope as a
+    direct fit, including repeated instants, a lone reading, NaN, window edges and
+    a field holding most of the readings."""
+    rng = random.Random(3)
+    base = dt.datetime(2026, 3, 20)
+    rows, offset = [], 0
+
+    def add(field, t, v):
+        nonlocal offset
+        rows.append(("sensor.soil_moisture", offset % 3, offset, t, field, "soil_moisture", v))
+        offset += 1
+
+    for _ in range(3000):                       # hot field: most readings
+        add("hot", base + dt.timedelta(seconds=rng.randrange(0, 10 * 86400)), rng.uniform(10, 60))
+    for _ in range(40):
+        add("cool", base + dt.timedelta(seconds=rng.randrange(0, 10 * 86400)), rng.uniform(10, 60))
+    same = base + dt.timedelta(days=5, hours=3, minutes=7)
+    add("flat", same, 30.0)                     # three readings at one instant: no slope
+    add("flat", same, 34.0)
+    add("flat", same, 32.0)
+    add("lone", base + dt.timedelta(days=6, hours=1), 25.0)
+    add("edge", base + dt.timedelta(days=4), 20.0)                             # exactly 72 h before: inside
+    add("edge", base + dt.timedelta(days=7) - dt.timedelta(minutes=30), 21.0)  # inside
+    add("edge", base + dt.timedelta(days=7), 99.0)                             # at as_of: outside
+    add("nan", base + dt.timedelta(days=6, hours=2), float("nan"))
+    add("nan", base + dt.timedelta(days=6, hours=5), 40.0)
+    schema = ("topic string, partition int, offset long, kafka_time timestamp, "
+              "field_id string, parameter string, value double")
+    readings = spark.createDataFrame(rows, schema)
+    days = [base + dt.timedelta(days=d) for d in range(3, 10)]
+    fields = sorted({r[4] for r in rows})
+    origins = spark.createDataFrame([(f, d) for f in fields for d in days], "field_id string, as_of timestamp")
+    got = {(r.field_id, r.as_of): r for r in ops.moisture_trends(readings, origins, 72).collect()}
+    expected = {}
+    for f in fields:
+        mine = [r for r in rows if r[4] == f]
+        for d in days:
+            want = _brute_force_trend(mine, d, 72)
+            if want is not None:
+                expected[(f, d)] = want
+    assert got.keys() == expected.keys()
+    for k, (latest, slope) in expected.items():
+        r = got[k]
+        if math.isnan(latest) or math.isnan(slope):
+            assert math.isnan(r.current) == math.isnan(latest)
+            assert math.isnan(r.slope_per_hour) == math.isnan(slope)
+            continue
+        assert r.current == latest, k
+        assert r.slope_per_hour == pytest.approx(slope, rel=1e-9, abs=1e-12), k
+    assert got[("flat", base + dt.timedelta(days=6))].slope_per_hour == 0.0
+    assert got[("edge", base + dt.timedelta(days=7))].current == 21.0
