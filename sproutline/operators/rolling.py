@@ -52,24 +52,27 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def global_positions(df: DataFrame, sort_cols: Sequence[str], ranges: int | None = None) -> DataFrame:
+def global_positions(df: DataFrame, sort_cols: Sequence[str], ranges: int | None = None,
+                     path: str | None = None) -> DataFrame:
     """Add ``_pos``: the row's 0-based position in the total order ``sort_cols``.
 
     ``sort_cols`` must identify a row. The rows are range-partitioned, sorted
     and numbered within their partition, then written once as a Parquet table
-    in the shared checkpoint folder. From then on the numbering is plain data:
-    the per-partition row counts read a single column, a lost executor cannot
+    in the shared checkpoint folder (or at ``path``, which is overwritten: a
+    caller that numbers rows repeatedly, such as a stream per micro-batch,
+    reuses one folder). From then on the numbering is plain data: the
+    per-partition row counts read a single column, a lost executor cannot
     renumber anything, and the lineage back to the source is cut. The prefix
     sums are a broadcast of one row per range partition.
     """
     spark = df.sparkSession
     n = _range_count(df, ranges)
-    path = f"{scratch_root(spark)}/rolling/{uuid.uuid4().hex}"
+    path = path or f"{scratch_root(spark)}/rolling/{uuid.uuid4().hex}"
     (df.repartitionByRange(n, *sort_cols)
        .sortWithinPartitions(*sort_cols)
        .withColumn("_range", F.spark_partition_id())
        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33))
-       .write.parquet(path))
+       .write.mode("overwrite").parquet(path))
     ranged = spark.read.parquet(path)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -91,6 +94,7 @@ def rolling_scores(
     size: int = WINDOW_SIZE,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     ranges: int | None = None,
+    positions_path: str | None = None,
 ) -> DataFrame:
     """Add ``window_count, rolling_mean, rolling_std, zscore, delta_value``.
 
@@ -99,12 +103,14 @@ def rolling_scores(
     ``zscore`` is ``|value - mean| / std`` when the deviation is a positive
     number, else 0.0; ``delta_value`` is the change from the key's previous
     value, 0.0 for its first. Null keys form their own window.
+    ``positions_path`` is where the numbered rows are written (see
+    ``global_positions``); by default a fresh folder in the scratch root.
     """
     if block_rows < size:
         raise ValueError("block_rows must be at least the window size")
     keys, order = list(keys), list(order)
     cols = readings.columns
-    positioned = global_positions(readings, keys + order, ranges)
+    positioned = global_positions(readings, keys + order, ranges, positions_path)
 
     home = F.expr(f"_pos div {block_rows}")
     last = F.expr(f"(_pos + {size - 1}) div {block_rows}")

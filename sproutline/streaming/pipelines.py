@@ -24,6 +24,7 @@ from sproutline.operators.decode import decode_readings, default_device, default
 from sproutline.operators.rolling import anomaly_candidates, flag_anomalies, timeseries_points
 from sproutline.sources.sinks import anomaly_alerts
 from sproutline.sources.tables import scan_sensor_topics
+from sproutline.streaming.rolling_batches import score_micro_batch
 from sproutline.streaming.rolling_state import stream_rolling_scores
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -50,15 +51,20 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
 
 # ---------------------------------------------------------------- scoring
 
+def decoded_readings(records: DataFrame) -> DataFrame:
+    """The six sensor topics of a broker-record stream, decoded, with the scoring inputs."""
+    return fill_defaults(decode_readings(scan_sensor_topics(records)))
+
+
 def scored_stream(records: DataFrame, keys: Sequence[str] = ("parameter",)) -> DataFrame:
-    """Decode the six sensor topics of a broker-record stream and score each reading
-    against the latest 100 readings of its key (state carried across batches)."""
-    readings = fill_defaults(decode_readings(scan_sensor_topics(records)))
-    return flag_anomalies(stream_rolling_scores(readings, keys=keys, order=RECORD_ORDER))
+    """Decode a broker-record stream and score each reading against the latest 100
+    readings of its key, carried as per-key state across batches."""
+    return flag_anomalies(stream_rolling_scores(decoded_readings(records), keys=keys, order=RECORD_ORDER))
 
 
 def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequence[str] = ("parameter",),
-                  trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
+                  trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
+                  method: str = "blocks") -> StreamingQuery:
     """Score a broker-record stream and fan each micro-batch out to:
 
     * ``points``: time-series points, partitioned by UTC date and parameter;
@@ -66,12 +72,23 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
     * ``scores``: the full rolling statistics of every reading;
     * ``anomaly_counts``: per (field, parameter) reading and anomaly counts of the batch.
 
-    Empty batches write nothing. The scored batch is persisted so that the state
-    function runs once per batch although four sinks read it.
+    ``method`` picks how a key's latest readings travel between batches:
+    ``"blocks"`` (few, hot keys such as the parameter alone) keeps them in a
+    tail table under the checkpoint folder and scores each batch with the
+    block-cut batch scorer, so a hot key's rows spread over many tasks;
+    ``"state"`` (many keys, such as field and parameter) keeps them in Spark's
+    state store and scores each key's rows of a batch in one group. Both give
+    the same scores. Empty batches write no output. The scored batch is
+    persisted so that scoring runs once per batch although four sinks read it.
     """
-    scored = scored_stream(records, keys)
+    if method not in ("blocks", "state"):
+        raise ValueError("method must be 'blocks' or 'state'")
+    source = decoded_readings(records) if method == "blocks" else scored_stream(records, keys)
+    state_root = f"{checkpoint.rstrip('/')}/rolling_tail"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if method == "blocks":
+            batch = flag_anomalies(score_micro_batch(batch, batch_id, state_root, keys=keys))
         batch.persist()
         try:
             if batch.count() == 0:
@@ -94,7 +111,7 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
         finally:
             batch.unpersist()
 
-    return _start(scored, write, checkpoint, trigger, available_now)
+    return _start(source, write, checkpoint, trigger, available_now)
 
 
 POINT_SCHEMA = T.StructType([

@@ -58,22 +58,23 @@ def batch_scores(spark, rows, keys):
     return {(r.topic, r.offset): r for r in scored.collect()}
 
 
+@pytest.mark.parametrize("method", ["blocks", "state"])
 @pytest.mark.parametrize("keys,cuts", [(("parameter",), [1, 400, 401, 1200]),
                                        (("field_key", "parameter"), [700])])
-def test_stream_equals_batch_across_restart(spark, keys, cuts):
+def test_stream_equals_batch_across_restart(spark, keys, cuts, method):
     rows = made_up_records()
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src, out, chk = f"{run}/src", f"{run}/out", f"{run}/chk"
     half = len(cuts) // 2 + 1
     write_slices(spark, rows[:cuts[half - 1]], src, cuts[:half - 1])
     P.start_scoring(read_table_stream(spark, src, "sensor_records", 1), out, chk, keys=keys,
-                    available_now=True).awaitTermination()
+                    available_now=True, method=method).awaitTermination()
     rest = rows[cuts[half - 1]:]
     write_slices(spark, rest, f"{run}/src2", [c - cuts[half - 1] for c in cuts[half:]])
     for name in sorted(os.listdir(f"{run}/src2")):
         os.replace(f"{run}/src2/{name}", f"{src}/later-{name}")
     P.start_scoring(read_table_stream(spark, src, "sensor_records", 1), out, chk, keys=keys,
-                    available_now=True).awaitTermination()
+                    available_now=True, method=method).awaitTermination()
     streamed = P.read_scores(spark, out).collect()
     expected = batch_scores(spark, rows, keys)
     assert len(streamed) == len(expected)
