@@ -87,8 +87,12 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
     state_root = f"{checkpoint.rstrip('/')}/rolling_tail"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = None
         if method == "blocks":
-            batch = flag_anomalies(score_micro_batch(batch, batch_id, state_root, keys=keys))
+            # The block scorer reads the batch three times (tail, range bounds,
+            # numbered rows); keep the decoded rows so the JSON is parsed once.
+            decoded = batch.persist()
+            batch = flag_anomalies(score_micro_batch(decoded, batch_id, state_root, keys=keys))
         batch.persist()
         try:
             if batch.count() == 0:
@@ -110,6 +114,8 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
              .write.mode("overwrite").parquet(_batch_path(output, "anomaly_counts", batch_id)))
         finally:
             batch.unpersist()
+            if decoded is not None:
+                decoded.unpersist()
 
     return _start(source, write, checkpoint, trigger, available_now)
 
