@@ -24,7 +24,7 @@ from sproutline.operators.decode import decode_readings, default_device, default
 from sproutline.operators.rolling import anomaly_candidates, flag_anomalies, timeseries_points
 from sproutline.sources.sinks import anomaly_alerts
 from sproutline.sources.tables import scan_sensor_topics
-from sproutline.streaming.rolling_batches import score_micro_batch
+from sproutline.streaming.rolling_batches import TAILS_KEPT, remove_tail, score_micro_batch
 from sproutline.streaming.rolling_state import stream_rolling_scores
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -85,6 +85,7 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
         raise ValueError("method must be 'blocks' or 'state'")
     source = decoded_readings(records) if method == "blocks" else scored_stream(records, keys)
     state_root = f"{checkpoint.rstrip('/')}/rolling_tail"
+    tails_written: list[int] = []  # by this run; older runs' tails are left alone
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = None
@@ -93,6 +94,10 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
             # numbered rows); keep the decoded rows so the JSON is parsed once.
             decoded = batch.persist()
             batch = flag_anomalies(score_micro_batch(decoded, batch_id, state_root, keys=keys))
+            tails_written.append(batch_id)
+            for old in [b for b in tails_written if b < batch_id - TAILS_KEPT]:
+                remove_tail(batch.sparkSession, state_root, old)
+                tails_written.remove(old)
         batch.persist()
         try:
             if batch.count() == 0:

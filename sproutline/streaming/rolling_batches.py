@@ -17,7 +17,9 @@ rows into bounded blocks:
   partition).
 
 A replayed batch reads the same tail ``n - 1`` and overwrites tail ``n``, so
-its scores and the next state do not change. The tail grows with the number
+its scores and the next state do not change. Batch ``n`` needs only tail
+``n - 1`` and a restart replays at most the last uncommitted batch, so the
+stream keeps the latest ``TAILS_KEPT`` tails and removes older ones it wrote. The tail grows with the number
 of keys (``keys x (size - 1)`` rows), not with the data; streams keyed by
 something with many values (field and parameter) should use the stateful
 scorer, whose state store checkpoints only the keys a batch changed.
@@ -27,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sproutline.config import RECORD_ORDER, WINDOW_SIZE
@@ -35,11 +37,20 @@ from sproutline.operators.rolling import DEFAULT_BLOCK_ROWS, rolling_scores
 
 _SEQ = "_seq"
 
+TAILS_KEPT = 10  # tails kept behind the latest batch (a replay needs one)
+
 
 def tail_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def remove_tail(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Delete the tail folder of ``batch_id`` (on whatever file system ``root`` is on)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tail_path(root, batch_id))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def score_micro_batch(batch: DataFrame, batch_id: int, state_root: str,
                       keys: Sequence[str] = ("parameter",), order: Sequence[str] = RECORD_ORDER,
                       value: str = "v", size: int = WINDOW_SIZE,

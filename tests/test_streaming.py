@@ -89,6 +89,31 @@ def test_stream_equals_batch_across_restart(spark, keys, cuts, method):
     assert P.read_alerts(spark, out).count() == sum(1 for e in expected.values() if e.is_anomaly)
 
 
+def test_old_tails_removed_without_changing_scores(spark, monkeypatch):
+    monkeypatch.setattr(P, "TAILS_KEPT", 1)
+    rows = made_up_records(600)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out, chk = f"{run}/src", f"{run}/out", f"{run}/chk"
+    write_slices(spark, rows[:300], src, [50, 150, 200])
+    P.start_scoring(read_table_stream(spark, src, "sensor_records", 1), out, chk,
+                    available_now=True).awaitTermination()
+    write_slices(spark, rows[300:], f"{run}/src2", [100, 200])
+    for name in sorted(os.listdir(f"{run}/src2")):
+        os.replace(f"{run}/src2/{name}", f"{src}/later-{name}")
+    P.start_scoring(read_table_stream(spark, src, "sensor_records", 1), out, chk,
+                    available_now=True).awaitTermination()
+    tails = sorted(int(n.split("=")[1]) for n in os.listdir(f"{chk}/rolling_tail") if n.startswith("batch_id="))
+    # each run removes only the tails it wrote, keeping the latest two
+    assert tails == [2, 3, 5, 6]
+    expected = batch_scores(spark, rows, ("parameter",))
+    streamed = P.read_scores(spark, out).collect()
+    assert len(streamed) == len(expected)
+    for r in streamed:
+        e = expected[(r.topic, r.offset)]
+        assert r.window_count == e.window_count
+        assert r.zscore == pytest.approx(e.zscore, rel=1e-9, abs=1e-9)
+
+
 def test_window_statistics_independent_of_cut():
     rng = np.random.default_rng(0)
     x = np.where(rng.random(400) < 0.05, 95.0, rng.normal(40, 2, 400))
