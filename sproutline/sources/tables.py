@@ -19,9 +19,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text that every job parses row by row.
+PARSED_TABLES = frozenset({"sensor_records"})
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over the session's default parallelism when its
+    scan has fewer partitions than that (a small file with one row group is read
+    by one task however it is split). A large input already has more splits than
+    cores and comes back unchanged, with no shuffle."""
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a remote (Spark Connect) session plans on the server
+    return df.repartition(cores) if parts < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read table ``name`` under ``root``; tables parsed per row are spread over
+    every core when they arrive in fewer splits than that."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread_small_input(df) if name in PARSED_TABLES else df
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
