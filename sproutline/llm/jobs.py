@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.llm import encoding, exact_dedup, languages, personal_data, secrets, token_files
+from sproutline.llm import (decontamination, encoding, exact_dedup, languages, personal_data, secrets, similarity,
+                            token_files, word_windows)
 from sproutline.llm.scratch import read_documents, scratch_folder
+from sproutline.sources.tables import table_path
 
 END_OF_DOCUMENT = 2
 
@@ -41,6 +44,22 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_token_digests(index, folder)
 
 
+def without_repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without passages of 35 words or more that also stand elsewhere."""
+    found = word_windows.remove_repeated_words(read_documents(spark, root), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of documents that share at least 85 % of their four-word shingles."""
+    return similarity.link_similar(read_documents(spark, root), size=4, least=Fraction(85, 100))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, also with other numbers, names or units."""
+    return decontamination.find_contamination(read_documents(spark, root), spark.read.parquet(table_path(root, "benchmark")))
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of ids and decoded text of every document."""
     return encoding.encoding_digests(read_documents(spark, root), tokenizer_file("word_bpe_49k.json"))

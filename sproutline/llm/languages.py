@@ -138,3 +138,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     return docs.select("doc_id", "text").mapInArrow(
         identify, "doc_id bigint, lang_pred string, score double, accepted boolean")
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """``docs`` without those whose text is in none of the languages learned from them."""
+    rejected = identify_languages(docs, learn_languages(docs)).where(~F.col("accepted")).select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti")
