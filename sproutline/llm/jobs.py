@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.llm import (decontamination, encoding, exact_dedup, languages, personal_data, secrets, similarity,
+from sproutline.llm import (byte_passages, decontamination, encoding, exact_dedup, languages, personal_data, secrets, similarity,
                             token_files, word_windows)
 from sproutline.llm.scratch import read_documents, scratch_folder
 from sproutline.sources.tables import table_path
@@ -44,6 +44,12 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_token_digests(index, folder)
 
 
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without strings of 200 bytes or more that also stand elsewhere."""
+    found = byte_passages.remove_repeated_bytes(read_documents(spark, root))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def without_repeated_words(spark: SparkSession, root: str) -> DataFrame:
     """Every document without passages of 35 words or more that also stand elsewhere."""
     found = word_windows.remove_repeated_words(read_documents(spark, root), window=35)

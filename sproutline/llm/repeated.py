@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sproutline.llm.scratch import materialise
+
 
 def document_key():
     """One number for a document, also where ids are null or repeated."""
@@ -12,7 +14,10 @@ def document_key():
 
 
 def keep_repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` another row has too. Counting combines before the
-    shuffle and Spark can split the join, so a very common key is no hot spot."""
+    """The rows whose ``key`` another row has too.
+
+    Counting combines rows before the shuffle. The counted keys are written, so
+    that Spark can split the rows of a very common key among tasks when joining.
+    """
     often = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select(key)
-    return rows.join(often, key, "left_semi")
+    return rows.join(materialise(often, "repeated-keys"), key, "left_semi")
