@@ -20,8 +20,9 @@ from tokenizers import Tokenizer, models
 PIECES = re.compile(r"[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,])|[ \n]*[^ \n]+|[ \n]+")
 # Space runs in which cutting before each space would change the tokens.
 ODD_SPACE = re.compile(r"\s (?:\s|\Z)")
-REMEMBERED = 600_000  # pieces per worker and memo; then the memo starts anew
+REMEMBERED = 800_000  # pieces per worker and memo; then the memo starts anew
 LONGEST_REMEMBERED = 20  # characters; longer pieces hardly ever come again
+PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")  # always a single word to the tokenizers
 UNCUT = 2_000  # characters of one word above which its halves are encoded apart
 
@@ -145,7 +146,15 @@ class ByteCodec:
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.id_bytes = [i.to_bytes(self.dtype.itemsize, "little") for i in range(size)]
         self.parts = Remembered(self._encode)
-        self.words = Remembered(lambda word: b"".join(map(self.parts.__getitem__, PIECES.findall(f" {word}"))))
+        self.words = Remembered(self._after_space)
+
+    def _after_space(self, word: str) -> bytes:
+        plain = word.rstrip(".,")
+        if not PLAIN.fullmatch(plain):
+            return b"".join(map(self.parts.__getitem__, PIECES.findall(f" {word}")))
+        if len(plain) < len(word):
+            return self.words[plain] + self.parts[word[len(plain):]]
+        return self._encode(f" {word}")
 
     def _encode(self, text: str) -> bytes:
         if LETTERS.fullmatch(text):
