@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from sproutline.llm.hashing import local_minima, window_hashes
 from sproutline.llm.merged_bwt import repeated_starts
-from sproutline.llm.repeated import document_key, keep_repeated
+from sproutline.llm.repeated import document_key, keep_repeated, whole_groups
 from sproutline.llm.scratch import materialise
 from sproutline.llm.word_windows import merged
 
 WINDOW = 200
 SYMBOL = 25  # bytes; divides WINDOW
 LANDMARK = 64  # bytes hashed at each position
-BLOCK_BYTES = 1 << 21  # text whose transforms are merged together, unless one landmark has more
+BLOCK_PIECES = 8_000  # pieces whose transforms are merged together, unless one landmark has more
 
 
 def as_bytes(text: pa.Scalar) -> bytes:
@@ -93,7 +93,7 @@ def pieces(docs: DataFrame, repeated: DataFrame, window: int) -> DataFrame:
 def repeated_in_pieces(texts: DataFrame, window: int) -> DataFrame:
     """``landmark, piece, first, count``: runs of windows of a piece that occur more than once."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches):
+        for table in whole_groups(batches, "landmark", BLOCK_PIECES):
             found = repeated_starts(table["text"].to_pylist(), table["weight"].to_numpy(), window, SYMBOL)
             rows, first, count = [], [], []
             for row, starts in enumerate(found):
@@ -110,27 +110,6 @@ def repeated_in_pieces(texts: DataFrame, window: int) -> DataFrame:
             .mapInArrow(search, "landmark bigint, piece bigint, first int, count int"))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by landmark in tables of about ``BLOCK_BYTES`` of text that split no landmark."""
-    waiting: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        lengths = np.diff(np.frombuffer(batch.column("text").cast(pa.large_binary()).buffers()[1], np.int64)[:batch.num_rows + 1])
-        marks = batch.column("landmark").to_numpy()
-        previous, begin = waiting[-1].column("landmark")[-1].as_py() if waiting else None, 0
-        for row in np.flatnonzero(np.diff(marks, prepend=marks[0] if previous == marks[0] else marks[0] ^ 1)).tolist():
-            size_here = size + int(lengths[begin:row].sum())
-            if size_here >= BLOCK_BYTES:
-                table = pa.Table.from_batches([*waiting, batch.slice(begin, row - begin)])
-                if table.num_rows:
-                    yield table
-                waiting, size, begin = [], 0, row
-        waiting.append(batch.slice(begin))
-        size += int(lengths[begin:].sum())
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     """``document, runs``: where runs of repeated windows begin and how many windows they have."""
     marks = materialise(landmarks(docs, window), "landmarks")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +25,19 @@ def keep_repeated(rows: DataFrame, key: str) -> DataFrame:
     """
     often = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select(key)
     return rows.join(materialise(often, "repeated-keys"), key, "left_semi")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Batches sorted by ``key`` as tables of about ``rows`` rows that split no key's rows."""
+    waiting: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        waiting = table if waiting is None else pa.concat_tables([waiting, table])
+        if waiting.num_rows >= rows:
+            keys = waiting[key].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
+            if cut:
+                yield waiting.slice(0, cut)
+                waiting = waiting.slice(cut)
+    if waiting is not None and waiting.num_rows:
+        yield waiting

@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 
 from sproutline.llm.components import connected_components
 from sproutline.llm.hashing import FIRST, window_hashes, word_hashes
+from sproutline.llm.repeated import whole_groups
 from sproutline.llm.scratch import materialise
 from sproutline.llm.word_windows import merged
 
 GROUPS = 64  # coordinates of a point
 SEEDS = 4  # least hashes in step 2
 LEAF = 32  # points in a leaf of the R-tree
+GROUP_ROWS = 20_000  # rows searched together, unless one shingle has more
 FREQUENT = 50  # sets; shingles of more sets come last in the order
 FREQUENT_KEPT = 1_000_000  # of the most frequent shingles, so that they can be broadcast; others keep their place
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -150,20 +152,47 @@ def prefix_rows(docs: DataFrame, frequent: np.ndarray, size: int, least: Fractio
     return docs.select("doc_id", "component", "text").mapInArrow(merged(choose), "doc_id bigint, component bigint, shingle bigint")
 
 
+def close_neighbours(keys: np.ndarray, ids: np.ndarray, components: np.ndarray, points: np.ndarray, least: Fraction):
+    """Pairs of rows with equal ``keys`` (sorted) that pass the bound: the leaf step for many small groups at once."""
+    sizes = points.sum(axis=1)
+    for distance in range(1, LEAF):
+        left = np.flatnonzero(keys[distance:] == keys[:-distance])
+        if not len(left):
+            return
+        left = left[components[left] != components[left + distance]]
+        right = left + distance
+        near = np.minimum(points[left], points[right]).sum(axis=1) >= least_overlap(sizes[left] + sizes[right], 0, least)
+        yield ids[left[near]], ids[right[near]]
+
+
+def tree_neighbours(ids: np.ndarray, components: np.ndarray, points: np.ndarray, least: Fraction):
+    """The same for one large group, by searching its R-tree for each row."""
+    tree = CountTree(points, np.arange(len(ids)))
+    for row in range(len(ids)):
+        near = np.concatenate([np.empty(0, np.int64), *tree.search(points, row, least)])
+        near = near[(components[near] != components[row]) & (ids[near] > ids[row])]
+        yield np.full(len(near), ids[row]), ids[near]
+
+
 def bounded_pairs(rows: DataFrame, least: Fraction) -> DataFrame:
-    """``a, b``: documents of different components that share a shingle and pass the R-tree's bound."""
-    def search(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        ids, components = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
-        tree = CountTree(points, np.arange(len(ids)))
-        for row in range(len(ids)):
-            near = np.concatenate([np.empty(0, np.int64), *tree.search(points, row, least)])
-            near = near[(components[near] != components[row]) & (ids[near] > ids[row])]
-            if len(near):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), ids[row])), pa.array(ids[near])], ["a", "b"])
-
-    return rows.groupBy("shingle").applyInArrow(search, "a bigint, b bigint")
+    """``a, b``: documents of different components that share a shingle and pass the bound."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "shingle", GROUP_ROWS):
+            keys, ids, components = (table[c].to_numpy() for c in ("shingle", "doc_id", "component"))
+            points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+            _, group, size = np.unique(keys, return_inverse=True, return_counts=True)
+            small = np.flatnonzero(size[group] <= LEAF)
+            found = [*close_neighbours(keys[small], ids[small], components[small], points[small], least)]
+            for large in np.flatnonzero(size > LEAF):
+                own = np.flatnonzero(group == large)
+                found += tree_neighbours(ids[own], components[own], points[own], least)
+            if found:
+                pairs = np.sort(np.stack([np.concatenate(side) for side in zip(*found)], axis=1), axis=1)
+                pairs = np.unique(pairs, axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return (rows.select("shingle", "doc_id", "component", "counts").repartition("shingle").sortWithinPartitions("shingle")
+            .mapInArrow(search, "a bigint, b bigint"))
 
 
 def link_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
