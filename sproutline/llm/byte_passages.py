@@ -24,7 +24,7 @@ from sproutline.llm.scratch import materialise
 from sproutline.llm.word_windows import merged
 
 WINDOW = 200
-SYMBOL = 25  # bytes; divides WINDOW
+SYMBOL = 50  # bytes; divides WINDOW
 LANDMARK = 64  # bytes hashed at each position
 BLOCK_PIECES = 8_000  # pieces whose transforms are merged together, unless one landmark has more
 
