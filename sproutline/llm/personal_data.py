@@ -99,6 +99,12 @@ def words(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), WORD_BREAK)), lambda w: F.length(w) >= LEAST_LETTERS)
 
 
+def discloses(total: Column, n_term: Column, disclosure: float) -> Column:
+    """Whether term and entity share enough of the entity's information content."""
+    shared = F.log(F.col("n_both") * total / (F.col("n_entity") * n_term))
+    return shared >= disclosure * F.log(total / F.col("n_entity"))
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """``text_key, terms``: for every text that has any, the terms that disclose a protected entity.
 
@@ -112,6 +118,10 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISC
     pairs = (near.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("n_both"), F.count_distinct("context").alias("contexts"))
              .where(F.col("contexts") >= LEAST_CONTEXTS)
              .join(entities.where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts"), "entity"))
+    # A term is in at least as many texts as it stands near entities in; pairs that fail by that count fail by the full one.
+    total = F.lit(float(max(2, found.count())))
+    seen = near.groupBy("term").agg(F.count_distinct("text_key").alias("n_term"))
+    pairs = pairs.join(seen, "term").where(discloses(total, F.col("n_term"), disclosure)).drop("n_term")
     pairs = materialise(pairs, "entity-terms")
 
     candidates = materialise(pairs.select("term").distinct(), "terms")
@@ -119,10 +129,8 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISC
             .join(broadcast_if_small(candidates, BROADCAST_ROWS), "term", "left_semi").distinct())
     held = materialise(held, "texts-with-terms")
 
-    total = F.lit(float(max(2, found.count())))
-    shared = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     telling = (pairs.join(held.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "term")
-               .where(shared >= disclosure * F.log(total / F.col("n_entity"))).select("term").distinct())
+               .where(discloses(total, F.col("n_term"), disclosure)).select("term").distinct())
     return held.join(telling, "term", "left_semi").groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
