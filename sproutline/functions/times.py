@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # ISO-8601 instant with an optional fraction and a 'Z' or +-hh:mm offset.
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 EPOCH_SECONDS = r"^[0-9]+$"
-LAST_EPOCH_SECOND = 253_402_300_799  # 9999-12-31T23:59:59Z
+LAST_EPOCH_SECOND = (2**63 - 1) // 10**6  # the last that a timestamp can hold
 
 
 def iso_utc_millis(ts: Column) -> Column:

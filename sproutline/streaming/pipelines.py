@@ -24,7 +24,7 @@ from sproutline.operators.decode import decode_readings, default_device, default
 from sproutline.operators.rolling import anomaly_candidates, flag_anomalies, timeseries_points
 from sproutline.sources.sinks import anomaly_alerts
 from sproutline.sources.tables import scan_sensor_topics
-from sproutline.streaming.rolling_batches import TAILS_KEPT, remove_tail, score_micro_batch
+from sproutline.streaming.rolling_batches import remove_tail, score_micro_batch
 from sproutline.streaming.rolling_state import stream_rolling_scores
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -95,7 +95,8 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
             decoded = batch.persist()
             batch = flag_anomalies(score_micro_batch(decoded, batch_id, state_root, keys=keys))
             tails_written.append(batch_id)
-            for old in [b for b in tails_written if b < batch_id - TAILS_KEPT]:
+            kept = int(batch.sparkSession.conf.get("spark.sql.streaming.minBatchesToRetain"))
+            for old in [b for b in tails_written if b < batch_id - kept]:
                 remove_tail(batch.sparkSession, state_root, old)
                 tails_written.remove(old)
         batch.persist()
@@ -103,7 +104,8 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
             if batch.count() == 0:
                 return
             points = timeseries_points(batch).withColumn("date", utc_date(F.col("time")))
-            points.write.mode("overwrite").partitionBy("date", "parameter") \
+            points = points.withColumn("series", F.col("parameter")).hint("rebalance", "date", "series")
+            points.write.mode("overwrite").partitionBy("date", "series") \
                   .parquet(_batch_path(output, "points", batch_id))
             anomaly_alerts(anomaly_candidates(batch)).write.mode("overwrite") \
                 .json(_batch_path(output, "alerts", batch_id))
@@ -259,18 +261,13 @@ def start_device_registry(records: DataFrame, output: str, checkpoint: str,
 
 
 def start_hourly_downsample(records: DataFrame, output: str, checkpoint: str,
-                            trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                            late_tolerance: str | None = None) -> StreamingQuery:
+                            trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Hourly count, mean, min and max per field and parameter.
 
-    By default there is no watermark: a late record updates its hour however late
-    it arrives, and the state keeps every hour. ``late_tolerance`` (for example
-    ``"3 days"``) bounds the state instead: hours older than the watermark are
-    finalised and records arriving later than that are dropped.
+    There is no watermark: a late record updates its hour however late it
+    arrives, and the state keeps every hour.
     """
     readings = _decoded_stream(records).where(F.col("parameter").isNotNull() & F.col("value").isNotNull())
-    if late_tolerance:
-        readings = readings.withWatermark("kafka_time", late_tolerance)
     hourly = (readings.groupBy(default_field(F.col("field_id")).alias("field_id"), "parameter",
                                utc_hour(F.col("kafka_time")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"),

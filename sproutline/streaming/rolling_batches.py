@@ -8,8 +8,8 @@ rows into bounded blocks:
 * the *tail* table holds each key's latest ``size - 1`` readings after batch
   ``n`` (one Parquet folder per batch id);
 * batch ``n`` reads tail ``n - 1``, puts those rows in front of its own rows
-  (context rows sort first, then the batch's rows in record order, which is how
-  the stateful scorer orders them), scores the union exactly with
+  (rows sort by the batch they came in, then in record order, which is how the
+  stateful scorer orders them, so late records keep their place), scores the union exactly with
   ``rolling_scores`` and drops the context rows;
 * it then writes tail ``n`` from the same union, keeping the last ``size - 1``
   rows per key (``row_number`` with a limit, which Spark trims per partition
@@ -18,8 +18,9 @@ rows into bounded blocks:
 
 A replayed batch reads the same tail ``n - 1`` and overwrites tail ``n``, so
 its scores and the next state do not change. Batch ``n`` needs only tail
-``n - 1`` and a restart replays at most the last uncommitted batch, so the
-stream keeps the latest ``TAILS_KEPT`` tails and removes older ones it wrote. The tail grows with the number
+``n - 1``; the stream keeps as many tails as Spark keeps batches of checkpoint
+history (``spark.sql.streaming.minBatchesToRetain``), so that it can be rolled
+back as far, and removes older ones it wrote. The tail grows with the number
 of keys (``keys x (size - 1)`` rows), not with the data; streams keyed by
 something with many values (field and parameter) should use the stateful
 scorer, whose state store checkpoints only the keys a batch changed.
@@ -37,8 +38,6 @@ from sproutline.operators.rolling import DEFAULT_BLOCK_ROWS, rolling_scores
 
 _SEQ = "_seq"
 
-TAILS_KEPT = 10  # tails kept behind the latest batch (a replay needs one)
-
 
 def tail_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
@@ -68,19 +67,19 @@ def score_micro_batch(batch: DataFrame, batch_id: int, state_root: str,
     keys, order = list(keys), list(order)
     carried = keys + order + [value]
     cols = batch.columns
-    current = batch.withColumn(_SEQ, F.lit(1))
+    current = batch.withColumn(_SEQ, F.lit(batch_id))
     if batch_id > 0:
-        prior = spark.read.parquet(tail_path(state_root, batch_id - 1)).select(*carried)
-        union = prior.withColumn(_SEQ, F.lit(0)).unionByName(current, allowMissingColumns=True)
+        prior = spark.read.parquet(tail_path(state_root, batch_id - 1)).select(_SEQ, *carried)
+        union = prior.unionByName(current, allowMissingColumns=True)
     else:
         union = current
 
     latest = Window.partitionBy(*keys).orderBy(F.col(_SEQ).desc(), *[F.col(c).desc() for c in order])
-    (union.select(*carried, F.row_number().over(latest).alias("_rank"))
+    (union.select(_SEQ, *carried, F.row_number().over(latest).alias("_rank"))
           .where(F.col("_rank") < size).drop("_rank")
           .write.mode("overwrite").parquet(tail_path(state_root, batch_id)))
 
     scored = rolling_scores(union, keys=keys, order=[_SEQ, *order], value=value, size=size,
                             block_rows=block_rows, positions_path=f"{state_root.rstrip('/')}/_positions")
-    return scored.where(F.col(_SEQ) == 1).select(
+    return scored.where(F.col(_SEQ) == batch_id).select(
         *cols, "window_count", "rolling_mean", "rolling_std", "zscore", "delta_value")

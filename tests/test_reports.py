@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sproutline.operators.irrigation import recommendation, water_depth
 from sproutline.operators.monitoring import event_time_lag
 from sproutline.plans import fields, ingestion, monitoring, scoring
+from tests.conftest import data_dir
 
 
 def test_quantiles_within_rank_error(spark, sf001):
@@ -88,6 +89,7 @@ def test_alert_messages_hold_the_candidate(spark, sf001):
 def test_backfill_table_equals_points_and_reruns_replace(spark, sf001, tmp_path):
     target = str(tmp_path / "points")
     first = monitoring.backfill_timeseries_table(spark, sf001, target=target).count()
+    monitoring.backfill_timeseries_table(spark, data_dir("sf0.001"), target=target)
     again = monitoring.backfill_timeseries_table(spark, sf001, target=target)
     points = scoring.timeseries_table_rows(spark, sf001)
     assert first == again.count() == points.count()

@@ -89,8 +89,22 @@ def test_stream_equals_batch_across_restart(spark, keys, cuts, method):
     assert P.read_alerts(spark, out).count() == sum(1 for e in expected.values() if e.is_anomaly)
 
 
-def test_old_tails_removed_without_changing_scores(spark, monkeypatch):
-    monkeypatch.setattr(P, "TAILS_KEPT", 1)
+def test_late_batch_scores_alike_with_both_methods(spark):
+    rows = made_up_records(300)
+    found = {}
+    for method in ("blocks", "state"):
+        run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        write_slices(spark, rows[:100] + rows[200:] + rows[100:200], f"{run}/src", [100, 200])
+        P.start_scoring(read_table_stream(spark, f"{run}/src", "sensor_records", 1), f"{run}/out", f"{run}/chk",
+                        available_now=True, method=method).awaitTermination()
+        found[method] = {(r.topic, r.offset): (r.window_count, r.delta_value) for r in P.read_scores(spark, f"{run}/out").collect()}
+    assert found["blocks"].keys() == found["state"].keys()
+    for key, (count, change) in found["blocks"].items():
+        assert (count, change) == (found["state"][key][0], pytest.approx(found["state"][key][1])), key
+
+
+def test_old_tails_removed_without_changing_scores(spark):
+    spark.conf.set("spark.sql.streaming.minBatchesToRetain", "1")
     rows = made_up_records(600)
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src, out, chk = f"{run}/src", f"{run}/out", f"{run}/chk"
@@ -105,6 +119,7 @@ def test_old_tails_removed_without_changing_scores(spark, monkeypatch):
     tails = sorted(int(n.split("=")[1]) for n in os.listdir(f"{chk}/rolling_tail") if n.startswith("batch_id="))
     # each run removes only the tails it wrote, keeping the latest two
     assert tails == [2, 3, 5, 6]
+    spark.conf.unset("spark.sql.streaming.minBatchesToRetain")
     expected = batch_scores(spark, rows, ("parameter",))
     streamed = P.read_scores(spark, out).collect()
     assert len(streamed) == len(expected)
