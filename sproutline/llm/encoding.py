@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from sproutline.llm.tokenizing import word_codec
 
+ROWS = 200  # texts whose tokens are held at once
+
 
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's text; it travels to the executors with the job."""
@@ -28,11 +30,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = word_codec(shared.value)
         for batch in batches:
-            found = [codec.round_trip(text.as_py() or "") for text in batch.column("text")]
-            ids = [np.fromiter(map(int, x[1].split()), np.int32, x[0]) for x in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array([x[2] for x in found], pa.string())],
-                ["doc_id", "ids", "decoded"])
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                found = [codec.round_trip(text.as_py() or "") for text in part.column("text")]
+                ids = [np.fromiter(map(int, x[1].split()), np.int32, x[0]) for x in found]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array([x[2] for x in found], pa.string())],
+                    ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>, decoded string")
 
