@@ -118,20 +118,14 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISC
     pairs = (near.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("n_both"), F.count_distinct("context").alias("contexts"))
              .where(F.col("contexts") >= LEAST_CONTEXTS)
              .join(entities.where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts"), "entity"))
-    # A term is in at least as many texts as it stands near entities in; pairs that fail by that count fail by the full one.
     total = F.lit(float(max(2, found.count())))
-    seen = near.groupBy("term").agg(F.count_distinct("text_key").alias("n_term"))
-    pairs = pairs.join(seen, "term").where(discloses(total, F.col("n_term"), disclosure)).drop("n_term")
-    pairs = materialise(pairs, "entity-terms")
-
-    candidates = materialise(pairs.select("term").distinct(), "terms")
-    held = (docs.select(text_key().alias("text_key"), F.explode(words(F.coalesce("text", F.lit("")))).alias("term"))
-            .join(broadcast_if_small(candidates, BROADCAST_ROWS), "term", "left_semi").distinct())
-    held = materialise(held, "texts-with-terms")
-
-    telling = (pairs.join(held.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "term")
-               .where(discloses(total, F.col("n_term"), disclosure)).select("term").distinct())
-    return held.join(telling, "term", "left_semi").groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    texts = docs.groupBy(text_key().alias("text_key")).agg(F.any_value("text").alias("text"))
+    counts = texts.select(F.explode(words(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    telling = pairs.join(counts, "term").where(discloses(total, F.col("n_term"), disclosure)).select("term").distinct()
+    telling = materialise(telling, "disclosing")
+    return (docs.select(text_key().alias("text_key"), F.explode(words(F.col("text"))).alias("term"))
+            .join(broadcast_if_small(telling, BROADCAST_ROWS), "term", "left_semi")
+            .groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms")))
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
