@@ -20,6 +20,7 @@ from sproutline.functions.agronomy import (
     valid_pixel,
 )
 from sproutline.functions.times import day_start, hours_between, utc_date, utc_hour
+from sproutline.session import write_once
 
 
 def _ts(value: dt.datetime | str) -> Column:
@@ -142,8 +143,13 @@ def moisture_trends(moisture: DataFrame, origins: DataFrame, lookback_hours: int
     variance of the hour offsets, and 0.0 when the offsets do not vary, as for
     ``regr_slope`` on the raw readings.
     """
+    return hourly_trends(hourly_moments(moisture), origins, lookback_hours)
+
+
+def hourly_trends(hours: DataFrame, origins: DataFrame, lookback_hours: int) -> DataFrame:
+    """:func:`moisture_trends` from the hourly moments of the readings."""
     days = (lookback_hours + 23) // 24 + 1
-    keyed = hourly_moments(moisture).withColumn("_day", utc_date(F.col("_hour"))) \
+    keyed = hours.withColumn("_day", utc_date(F.col("_hour"))) \
         .withColumn("_lag", F.explode(F.sequence(F.lit(0), F.lit(days))))
     keyed = keyed.withColumn("_origin_day", F.date_add(F.col("_day"), F.col("_lag")))
     o = origins.withColumn("_origin_day", utc_date(F.col("as_of")))
@@ -186,12 +192,11 @@ def soil_moisture_forecast(readings: DataFrame, fields: DataFrame, as_of: dt.dat
 def forecast_backtest(readings: DataFrame, fields: DataFrame, first_day: dt.date, last_day: dt.date,
                       lookback_hours: int = 72, horizon: int = 24) -> DataFrame:
     """Score the trend forecast made at each midnight against the hourly means that followed."""
-    moisture = moisture_readings(readings, fields)
+    hours = write_once(hourly_moments(moisture_readings(readings, fields)), "hourly-moisture")
     origins = (fields.select("field_id", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
                .withColumn("as_of", day_start(F.col("day"))))
-    trends = moisture_trends(moisture, origins, lookback_hours)
-    hourly = (moisture.groupBy("field_id", utc_hour(F.col("kafka_time")).alias("hour"))
-              .agg(F.avg("value").alias("actual")))
+    trends = hourly_trends(hours, origins, lookback_hours)
+    hourly = hours.select("field_id", F.col("_hour").alias("hour"), F.col("_my").alias("actual"))
     steps = trends.select("field_id", "as_of", "current", "slope_per_hour",
                           F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     steps = steps.withColumn("hour", F.col("as_of") + F.make_dt_interval(hours=F.col("h") - 1)) \

@@ -32,7 +32,6 @@ runs one job (the numbered write); everything after it stays lazy.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -40,7 +39,7 @@ from pyspark.sql import functions as F
 
 from sproutline.config import ANOMALY_TYPE, RECORD_ORDER, WINDOW_SIZE, ZSCORE_THRESHOLD
 from sproutline.functions.numbers import round_half_even
-from sproutline.session import scratch_root
+from sproutline.session import write_once
 
 # Rows per window block: bounds the rows one window task sorts and scans.
 DEFAULT_BLOCK_ROWS = 50_000
@@ -67,13 +66,15 @@ def global_positions(df: DataFrame, sort_cols: Sequence[str], ranges: int | None
     """
     spark = df.sparkSession
     n = _range_count(df, ranges)
-    path = path or f"{scratch_root(spark)}/rolling/{uuid.uuid4().hex}"
-    (df.repartitionByRange(n, *sort_cols)
-       .sortWithinPartitions(*sort_cols)
-       .withColumn("_range", F.spark_partition_id())
-       .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33))
-       .write.mode("overwrite").parquet(path))
-    ranged = spark.read.parquet(path)
+    numbered = (df.repartitionByRange(n, *sort_cols)
+                .sortWithinPartitions(*sort_cols)
+                .withColumn("_range", F.spark_partition_id())
+                .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33)))
+    if path:
+        numbered.write.mode("overwrite").parquet(path)
+        ranged = spark.read.parquet(path)
+    else:
+        ranged = write_once(numbered, "rolling")
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))

@@ -49,7 +49,7 @@ def fit_lines(points: DataFrame, method: str, keys: list[str]) -> DataFrame:
     resid = (points.join(base, keys)
              .withColumn("_r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))))
     if method == "shifted":
-        med = resid.groupBy(*keys).agg(F.percentile(F.col("_r"), 0.5).alias("_m"))
+        med = resid.groupBy(*keys).agg(F.percentile_approx("_r", 0.5, 10_000).alias("_m"))
         return base.join(med, keys).select(*keys, (F.col("intercept") + F.col("_m")).alias("intercept"), "slope")
     raise ValueError(f"unknown method {method}")
 

@@ -6,7 +6,6 @@ unless another time is passed."""
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,8 @@ from sproutline.operators import fields as ops
 from sproutline.operators import forecaster as fc
 from sproutline.operators import irrigation as irr
 from sproutline.operators.yield_model import predict_yield, train_yield_model, yield_examples
-from sproutline.plans.scoring import anomaly_candidates, decoded_sensor_readings
-from sproutline.session import scratch_root, use_utc
+from sproutline.plans.scoring import decoded_sensor_readings, flagged_readings
+from sproutline.session import new_folder, use_utc, write_once
 from sproutline.sources.tables import read_table
 
 REPORT_AS_OF = dt.datetime(2026, 3, 31)
@@ -160,7 +159,7 @@ def forecast_backtest(spark: SparkSession, root: str, first_day: dt.date = BACKT
 def sensor_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
     """Statistical-outlier readings of every registered field, in detection order."""
     (fields,) = _tables(spark, root, "farm_fields")
-    return ops.field_anomaly_report(anomaly_candidates(spark, root), fields)
+    return ops.field_anomaly_report(flagged_readings(spark, root), fields)
 
 
 # ---------------------------------------------------------------- vegetation and yield
@@ -206,7 +205,7 @@ def field_dashboard(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_
     stages = ops.growth_stages(fields, calendar, as_of.date())
     et = ops.evapotranspiration(readings, fields, stages, _last_full_day(as_of))
     outlook = ops.soil_moisture_forecast(readings, fields, as_of)
-    anomalies = ops.field_anomaly_report(anomaly_candidates(spark, root), fields)
+    anomalies = flagged_readings(spark, root).groupBy("field_id").agg(F.count(F.lit(1)).alias("anomaly_count"))
     ndvi = ops.latest_field_ndvi(pixels, as_of)
     yields = ops.yield_predictions(fields, ndvi, ops.yield_lines(harvests))
     return (fields.select("field_id")
@@ -214,11 +213,11 @@ def field_dashboard(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_
             .join(et.select("field_id", "et0_mm_per_day", "etc_mm_per_day"), "field_id", "left")
             .join(outlook.select("field_id", F.col("current").alias("current_moisture"),
                                  F.element_at("forecast_24h", 24).alias("moisture_in_24h")), "field_id", "left")
-            .join(anomalies.select("field_id", F.col("total_count").alias("anomaly_count")), "field_id", "left")
+            .join(anomalies, "field_id", "left")
             .join(ndvi.select("field_id", "ndvi", "classification"), "field_id", "left")
             .join(yields.select("field_id", "predicted_yield_kg_per_ha", "confidence"), "field_id", "left")
             .select("field_id", "growth_stage", "stage_number", "kc", "et0_mm_per_day", "etc_mm_per_day",
-                    "current_moisture", "moisture_in_24h", "anomaly_count", "ndvi", "classification",
+                    "current_moisture", "moisture_in_24h", F.coalesce("anomaly_count", F.lit(0)).alias("anomaly_count"), "ndvi", "classification",
                     "predicted_yield_kg_per_ha", "confidence"))
 
 
@@ -226,13 +225,12 @@ def field_dashboard(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_
 
 def yield_predictor_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Train the yield model on harvests whose id is not a multiple of 5, keep it
-    (saved under ``model_path``, default ``models/yield`` in the shared checkpoint
-    folder) and predict the held-out harvests."""
+    (saved under ``model_path``, by default a new folder in the shared one) and predict the held-out harvests."""
     (harvests,) = _tables(spark, root, "harvests")
     examples = yield_examples(harvests)
     held_out = F.pmod(F.col("harvest_id"), F.lit(5)) == 0
     model = train_yield_model(examples.where(~held_out))
-    path = model_path or f"{scratch_root(spark)}/models/yield"
+    path = model_path or new_folder(spark, "models/yield")
     model.write.mode("overwrite").parquet(path)
     saved = spark.read.parquet(path)
     return predict_yield(examples.where(held_out), saved).select(
@@ -258,14 +256,12 @@ def soil_moisture_forecaster_model(spark: SparkSession, root: str, as_of: dt.dat
     readings = decoded_sensor_readings(spark, root)
     # The hourly series is small (fields x hours); written once, it feeds training,
     # evaluation and the forecast without decoding the broker records again.
-    series_path = f"{scratch_root(spark)}/models/moisture_series/{uuid.uuid4().hex}"
-    fc.hourly_field_series(readings, farm).write.parquet(series_path)
-    series = spark.read.parquet(series_path)
+    series = write_once(fc.hourly_field_series(readings, farm), "moisture-series")
     rows = fc.training_rows(series)
     first_eval = (as_of - dt.timedelta(days=evaluation_days)).date()
     train = rows.where(F.col("target") < F.lit(dt.datetime.combine(first_eval, dt.time())).cast("timestamp"))
     model = fc.train_forecaster(train)
-    model.write().overwrite().save(f"{scratch_root(spark)}/models/moisture_forecaster")
+    model.write().overwrite().save(new_folder(spark, "models/moisture_forecaster"))
     scores = fc.evaluate_against_trend(model, rows, readings, farm, first_eval, _last_full_day(as_of))
     ahead = fc.forecast_next_day(model, rows, as_of)
     return (farm.select("field_id").join(ahead, "field_id", "left").join(scores, "field_id", "left")
@@ -277,6 +273,6 @@ def field_yield_from_model(spark: SparkSession, root: str, as_of: dt.datetime =
     """Train the yield model on every usable harvest, keep it, and predict each
     registered field's yield from its current NDVI."""
     (harvests,) = _tables(spark, root, "harvests")
-    path = model_path or f"{scratch_root(spark)}/models/yield_all"
+    path = model_path or new_folder(spark, "models/yield")
     train_yield_model(yield_examples(harvests)).write.mode("overwrite").parquet(path)
     return score_fields_with_yield_model(spark, root, path, as_of)

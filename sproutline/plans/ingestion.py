@@ -9,7 +9,8 @@ from sproutline.config import DEAD_LETTER_TOPIC, DEVICE_TOPIC_MAP, ENVELOPE_FIEL
 from sproutline.functions.numbers import leading_number
 from sproutline.functions.times import utc_date
 from sproutline.operators import ingest
-from sproutline.session import use_utc
+from sproutline.session import new_folder, use_utc
+from sproutline.sources.sinks import read_topic_records, write_topic_records
 from sproutline.sources.tables import read_table, topic_filter
 
 
@@ -36,19 +37,42 @@ def validate_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return ingest.validate_required(merged).select("source", "seq", *ENVELOPE_FIELDS, "missing", "is_valid")
 
 
-def ingest_device_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Every envelope of both feeds with its destination topic (or dead-letter error)."""
-    return _routed(spark, root).select(*ingest.ROUTED_COLUMNS)
+def _publish(records: DataFrame, target: str | None) -> str:
+    """Append ``records`` to the topic folders below ``target`` (default: new ones in the shared folder)."""
+    path = target or new_folder(records.sparkSession, "sinks/topics")
+    write_topic_records(records, path)
+    return path
 
 
-def encode_routed_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Broker records (topic, JSON value) of every complete envelope."""
-    return ingest.encode_readings(_routed(spark, root).where(F.col("error").isNull()))
+def ingest_device_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every envelope of both feeds with its destination topic (or dead-letter error).
 
+    Each is appended as JSON to its topic's folder below ``target``.
+    """
+    routed = _routed(spark, root)
+    _publish(ingest.broker_records(routed), target)
+    return routed.select(*ingest.ROUTED_COLUMNS)
 
-def dead_letter_messages(spark: SparkSession, root: str) -> DataFrame:
-    """JSON messages written to the dead-letter topic."""
-    return ingest.dead_letter_messages(_routed(spark, root))
+
+def encode_routed_readings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Broker records (topic, JSON value) of every complete envelope, appended below ``target``."""
+    records = ingest.encode_readings(_routed(spark, root).where(F.col("error").isNull()))
+    _publish(records, target)
+    return records
+
+
+def encode_routed_readings_sink(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append every complete envelope to its topic and return what the topics' files hold."""
+    path = _publish(ingest.encode_readings(_routed(spark, root).where(F.col("error").isNull())), target)
+    body = F.from_json("value", "device_id string, field_id string, timestamp string, parameter string, value double, unit string")
+    return read_topic_records(spark, path).select("topic", F.inline(F.array(body)))
+
+
+def dead_letter_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """JSON messages of the dead-letter topic, appended to its folder below ``target``."""
+    messages = ingest.dead_letter_messages(_routed(spark, root))
+    _publish(messages.withColumn("topic", F.lit(DEAD_LETTER_TOPIC)), target)
+    return messages
 
 
 def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -395,13 +395,10 @@ e AS (
          prev_offset = "offset" - 1 AND prev_value = value AS retry,
          CASE WHEN ok THEN json_extract_string(j, '$.device_id') END AS device_id,
          CASE WHEN ok THEN json_extract_string(j, '$.field_id') END AS field_id,
-         CASE WHEN ok THEN json_extract_string(j, '$.timestamp') END AS ts,
          CASE WHEN ok THEN json_extract_string(j, '$.parameter') END AS parameter,
          CASE WHEN ok AND json_type(j, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 1 END AS value,
-         CASE WHEN ok THEN json_extract_string(j, '$.unit') END AS unit
-  FROM d),
-m AS (SELECT *, device_id IS NULL AND field_id IS NULL AND ts IS NULL AND parameter IS NULL AND value IS NULL
-                AND unit IS NULL AS malformed FROM e)
+         NOT ok AS malformed
+  FROM d)
 SELECT topic, day, count(*) AS records, count(*) FILTER (WHERE malformed) AS malformed,
        count(*) FILTER (WHERE NOT malformed AND parameter IS NULL) AS null_parameter,
        count(*) FILTER (WHERE NOT malformed AND parameter IS NOT NULL AND 'sensor.' || parameter <> topic)
@@ -410,7 +407,7 @@ SELECT topic, day, count(*) AS records, count(*) FILTER (WHERE malformed) AS mal
        count(*) FILTER (WHERE NOT malformed AND (device_id IS NULL OR device_id = '')) AS missing_device,
        count(*) FILTER (WHERE NOT malformed AND (field_id IS NULL OR field_id = '')) AS missing_field,
        count(*) FILTER (WHERE coalesce(retry, false)) AS retries
-FROM m GROUP BY topic, day
+FROM e GROUP BY topic, day
 """
 
 _MOISTURE = f"""

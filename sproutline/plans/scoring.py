@@ -3,22 +3,25 @@ latest 100 readings of its key."""
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.config import ZSCORE_THRESHOLD
+from sproutline.config import RECORD_ORDER, ZSCORE_THRESHOLD
 from sproutline.operators.decode import decode_readings, fill_defaults
 from sproutline.operators.rolling import anomaly_candidates as candidate_rows
-from sproutline.operators.rolling import flag_anomalies, rolling_scores, timeseries_points
-from sproutline.session import scratch_root, use_utc
+from sproutline.operators.rolling import classify_readings, flag_anomalies, rolling_scores, timeseries_points
+from sproutline.session import new_folder, use_utc, write_once
 from sproutline.sources.sinks import anomaly_alerts, write_alerts
 from sproutline.sources.tables import read_table, scan_sensor_topics
 
 SCORE_COLUMNS = ("topic", "partition", "offset", "kafka_time", "device_id", "field_id", "parameter",
                  "value", "window_count", "rolling_mean", "rolling_std", "zscore", "delta_value", "is_anomaly")
+KEY_COLUMNS = ("device_key", "field_key", "parameter")
+DECODED_COLUMNS = ("device_id", "field_id", "timestamp", "parameter", "value", "unit")
+REPORT_AS_OF = dt.datetime(2026, 3, 31)
 
 
 def decoded_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -27,22 +30,30 @@ def decoded_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_readings(spark: SparkSession, root: str, keys: Sequence[str] = ("parameter",),
-                    threshold: float = ZSCORE_THRESHOLD) -> DataFrame:
+                    threshold: float = ZSCORE_THRESHOLD, columns: Sequence[str] = KEY_COLUMNS,
+                    measured_only: bool = False) -> DataFrame:
     """Decoded readings with defaults, rolling statistics and the anomaly flag.
 
     ``keys`` name the window key among ``parameter``, ``device_key`` (device id
     after its default) and ``field_key`` (field id after its default).
+    ``columns`` are those the caller reads besides the keys, the record's order
+    and its scored value. ``measured_only`` leaves out readings without a value,
+    which otherwise count as 0.0. The typed readings are written once, so that
+    sampling them for ranges does not parse their JSON again.
     """
-    readings = fill_defaults(decoded_sensor_readings(spark, root))
-    return flag_anomalies(rolling_scores(readings, keys=keys), threshold)
+    readings = decoded_sensor_readings(spark, root)
+    if measured_only:
+        readings = readings.where(F.col("value").isNotNull())
+    needed = fill_defaults(readings).select(*dict.fromkeys([*keys, *RECORD_ORDER, "v", *columns]))
+    return flag_anomalies(rolling_scores(write_once(needed, "readings"), keys=keys), threshold)
 
 
-def _score_output(scored: DataFrame) -> DataFrame:
+def _score_output(scored: DataFrame, *more: str) -> DataFrame:
     return scored.select(
         "topic", "partition", "offset", "kafka_time",
         F.col("device_key").alias("device_id"), F.col("field_key").alias("field_id"),
         "parameter", F.col("v").alias("value"),
-        "window_count", "rolling_mean", "rolling_std", "zscore", "delta_value", "is_anomaly",
+        "window_count", "rolling_mean", "rolling_std", "zscore", "delta_value", "is_anomaly", *more,
     )
 
 
@@ -66,20 +77,41 @@ def rolling_scores_by_device_parameter(spark: SparkSession, root: str) -> DataFr
     return _score_output(scored_readings(spark, root, keys=("device_key", "parameter")))
 
 
-def anomaly_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Readings flagged as statistical outliers, as alert records."""
-    return candidate_rows(scored_readings(spark, root))
+def score_measured_readings(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,
+                            target: str | None = None) -> DataFrame:
+    """Scores of the readings that hold a value, stamped with the processing time.
+
+    Readings without one would score as 0.0 and raise false alerts. Alerts are
+    appended to the JSON sink ``target``.
+    """
+    scored = scored_readings(spark, root, columns=(*KEY_COLUMNS, *DECODED_COLUMNS), measured_only=True)
+    scored = write_once(classify_readings(scored, as_of), "scored")
+    write_alerts(anomaly_alerts(candidate_rows(scored)), target or new_folder(spark, "sinks/anomaly_candidates"))
+    return _score_output(scored, "processed_at")
+
+
+def flagged_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings flagged as statistical outliers, with their decoded fields."""
+    return candidate_rows(scored_readings(spark, root, columns=DECODED_COLUMNS))
+
+
+def anomaly_candidates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Readings flagged as statistical outliers; each is also appended as a JSON
+    alert to the sink ``target`` (default: a new folder in the shared one)."""
+    flagged = write_once(flagged_readings(spark, root), "flagged")
+    write_alerts(anomaly_alerts(flagged), target or new_folder(spark, "sinks/anomaly_candidates"))
+    return flagged
 
 
 def anomaly_alert_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """JSON alert messages for the anomaly-candidates topic, one per flagged reading.
 
     The messages are appended to the JSON sink ``target`` (default:
-    ``sinks/anomaly_candidates/<run>`` in the shared checkpoint folder) and
+    a new folder in the shared one) and
     returned as written.
     """
-    alerts = anomaly_alerts(candidate_rows(scored_readings(spark, root)))
-    path = target or f"{scratch_root(spark)}/sinks/anomaly_candidates/{uuid.uuid4().hex[:12]}"
+    alerts = anomaly_alerts(flagged_readings(spark, root))
+    path = target or new_folder(spark, "sinks/anomaly_candidates")
     write_alerts(alerts, path)
     return spark.read.schema(alerts.schema).json(path)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster deployment should carry; builders and tests apply them.
 RECOMMENDED_CONF = {
@@ -58,3 +59,24 @@ def scratch_root(spark: SparkSession) -> str:
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path of its own for one run's output, below the shared folder."""
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written when the application ends."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return the written table, which lasts
+    as long as the application: what made it is neither repeated nor recomputed
+    when an executor is lost."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    delete_at_exit(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
