@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import xxhash
 
@@ -13,6 +15,50 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+@lru_cache(maxsize=2)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of ``FIRST`` and of its inverse, modulo 2**64."""
+    tables = []
+    for base in (int(FIRST), pow(int(FIRST), -1, 1 << 64)):
+        table = np.full(size, base, np.uint64)
+        table[0] = 1
+        tables.append(np.cumprod(table, dtype=np.uint64))
+    return tables[0], tables[1]
+
+
+def text_word_hashes(text: bytes) -> np.ndarray:
+    """Hash of each word of ``text`` (cut at ASCII white space), for all words at once.
+
+    A word's hash is a polynomial of its bytes: the difference of two running
+    sums, shifted back to the word's start.
+    """
+    data = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = (data != 32) & (data - np.uint8(9) > 4)  # bytes 9 to 13 wrap to 0 to 4
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    up, down = powers(max(1 << 16, 1 << len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * up[:len(data)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * down[starts] * SECOND
+    return hashes ^ hashes >> HALF
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different ones of ``hashes``, sorted."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
+
+
+def found_in(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` are among ``known`` (sorted, perhaps far more of them)."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
 def paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """One hash for each ordered pair of hashes."""
     mixed = left * FIRST + right

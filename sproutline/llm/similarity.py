@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.llm.components import connected_components
-from sproutline.llm.hashing import FIRST, window_hashes, word_hashes
+from sproutline.llm.hashing import FIRST, distinct, found_in, text_word_hashes, window_hashes
 from sproutline.llm.repeated import whole_groups
 from sproutline.llm.scratch import materialise
 from sproutline.llm.word_windows import merged
@@ -47,8 +47,8 @@ def shingles(text: str | None, size: int) -> np.ndarray:
 
     A text with fewer words is one shingle; one without words has none.
     """
-    words = word_hashes((text or "").encode("utf-8").translate(LOWER).split())
-    return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
+    words = text_word_hashes((text or "").encode("utf-8").translate(LOWER))
+    return distinct(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
 def least_overlap(size_a, size_b, least: Fraction):
@@ -127,7 +127,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction)
                 if a != known:
                     known, left = a, shingles(batch.column("text_a")[row].as_py(), size)
                 right = shingles(batch.column("text_b")[row].as_py(), size)
-                common = len(np.intersect1d(left, right, assume_unique=True))
+                common = np.count_nonzero(found_in(left, right))
                 similar.append(common * least.denominator >= (len(left) + len(right) - common) * least.numerator)
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
@@ -144,7 +144,7 @@ def prefix_rows(docs: DataFrame, frequent: np.ndarray, size: int, least: Fractio
             for row, text in enumerate(batch.column("text")):
                 hashes = shingles(text.as_py(), size)
                 if len(hashes):
-                    often = np.isin(hashes, common, assume_unique=True) if len(common) else np.zeros(len(hashes), bool)
+                    often = found_in(hashes, common)
                     first = np.concatenate([hashes[~often], hashes[often]])[:prefix_length(len(hashes), least)]
                     names = [pa.array(np.full(len(first), batch.column(c)[row].as_py(), np.int64)) for c in ("doc_id", "component")]
                     yield pa.RecordBatch.from_arrays([*names, pa.array(first.view(np.int64))], ["doc_id", "component", "shingle"])
