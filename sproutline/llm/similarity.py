@@ -35,7 +35,8 @@ from sproutline.llm.word_windows import merged
 
 GROUPS = 64  # coordinates of a point
 SEEDS = 4  # least hashes in step 2
-LEAF = 32  # points in a leaf of the R-tree
+SMALL = 32  # points; the pairs of such a group are bounded without a tree
+LEAF = 512  # points in a leaf of the R-tree
 GROUP_ROWS = 20_000  # rows searched together, unless one shingle has more
 FREQUENT = 50  # sets; shingles of more sets come last in the order
 FREQUENT_KEPT = 1_000_000  # of the most frequent shingles, so that they can be broadcast; others keep their place
@@ -155,7 +156,7 @@ def prefix_rows(docs: DataFrame, frequent: np.ndarray, size: int, least: Fractio
 def close_neighbours(keys: np.ndarray, ids: np.ndarray, components: np.ndarray, points: np.ndarray, least: Fraction):
     """Pairs of rows with equal ``keys`` (sorted) that pass the bound: the leaf step for many small groups at once."""
     sizes = points.sum(axis=1)
-    for distance in range(1, LEAF):
+    for distance in range(1, SMALL):
         left = np.flatnonzero(keys[distance:] == keys[:-distance])
         if not len(left):
             return
@@ -166,11 +167,17 @@ def close_neighbours(keys: np.ndarray, ids: np.ndarray, components: np.ndarray,
 
 
 def tree_neighbours(ids: np.ndarray, components: np.ndarray, points: np.ndarray, least: Fraction):
-    """The same for one large group, by searching its R-tree for each row."""
+    """The same for one large group, by searching its R-tree.
+
+    Rows of the group's largest component need no search of their own: the
+    others find them. So a large class of copies costs as much as it has strangers.
+    """
+    _, which, sizes = np.unique(components, return_inverse=True, return_counts=True)
+    largest = which == sizes.argmax()
     tree = CountTree(points, np.arange(len(ids)))
-    for row in range(len(ids)):
+    for row in np.flatnonzero(~largest).tolist():
         near = np.concatenate([np.empty(0, np.int64), *tree.search(points, row, least)])
-        near = near[(components[near] != components[row]) & (ids[near] > ids[row])]
+        near = near[(components[near] != components[row]) & (largest[near] | (ids[near] > ids[row]))]
         yield np.full(len(near), ids[row]), ids[near]
 
 
@@ -181,9 +188,9 @@ def bounded_pairs(rows: DataFrame, least: Fraction) -> DataFrame:
             keys, ids, components = (table[c].to_numpy() for c in ("shingle", "doc_id", "component"))
             points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
             _, group, size = np.unique(keys, return_inverse=True, return_counts=True)
-            small = np.flatnonzero(size[group] <= LEAF)
+            small = np.flatnonzero(size[group] <= SMALL)
             found = [*close_neighbours(keys[small], ids[small], components[small], points[small], least)]
-            for large in np.flatnonzero(size > LEAF):
+            for large in np.flatnonzero(size > SMALL):
                 own = np.flatnonzero(group == large)
                 found += tree_neighbours(ids[own], components[own], points[own], least)
             if found:
