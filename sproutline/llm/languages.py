@@ -3,7 +3,8 @@
 Texts become TF-IDF vectors of hashed letter trigrams. Each language is learned
 as several centroids (spherical k-means), since one language holds several kinds
 of text. A text takes the language of the centroid with the largest cosine; it
-is rejected when it is further from it than nearly all learned texts were.
+is rejected when it is further from it than nearly all learned texts of its
+length were.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 BUCKETS = 4096  # hashed trigrams
 PER_LANGUAGE = 300  # labelled texts that a language is learned from, at most
 CENTROIDS = 4  # per language
-SLACK = 0.5  # a text may have this share of the lowest cosine among the learned texts
-SHORT = 1000  # trigrams; below, the least cosine falls in proportion, as short texts are far from all centroids
+LENGTHS = tuple(4 << i for i in range(11))  # characters of the excerpts that show how close texts of a length are
+LOW = 0.01  # quantile of the excerpts' cosines
+SLACK = 0.45  # a text may have this share of that quantile, as texts that taught nothing are further away
 SLICE = 1 << 20  # bytes counted at once
 UNKNOWN = "und"
 
@@ -30,7 +32,8 @@ class LanguageModel:
     languages: list[str]  # of each centroid
     weights: np.ndarray  # inverse document frequency of each bucket
     centroids: np.ndarray  # unit vectors, one row each
-    least_cosine: float
+    lengths: np.ndarray  # trigrams
+    least_cosines: np.ndarray  # of texts of these lengths
 
 
 def trigram_counts(texts: list[str | None]) -> np.ndarray:
@@ -70,6 +73,26 @@ def clustered(points: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return chosen
 
 
+def least_cosines(excerpts: list[str], weights: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths in trigrams, and the least cosine of a text of each length.
+
+    The bounds come from the beginnings of the excerpts. A text without trigrams
+    cannot be judged, so the bounds start from 0.
+    """
+    lengths, least = [0.0], [0.0]
+    for length in LENGTHS:
+        parts, sizes, cosines = [e[:length] for e in excerpts if len(e) >= length], [], []
+        for start in range(0, len(parts), 256):
+            counts = trigram_counts(parts[start:start + 256])
+            counts = counts[counts.sum(axis=1) > 0]
+            sizes.append(counts.sum(axis=1))
+            cosines.append((vectors(counts, weights) @ centroids.T).max(axis=1))
+        if sum(map(len, sizes)) and (size := float(np.median(np.concatenate(sizes)))) > lengths[-1]:
+            lengths.append(size)
+            least.append(SLACK * float(np.quantile(np.concatenate(cosines), LOW)))
+    return np.array(lengths), np.array(least)
+
+
 def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a bounded sample: the ``per_language``
     labelled texts of each language whose ids come first by hash. Rows without a
@@ -82,12 +105,14 @@ def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, centroids
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                counts = trigram_counts(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([r.tobytes() for r in counts], pa.binary())],
-                                                 ["lang", "counts"])
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                excerpts = [t[max(0, len(t) - LENGTHS[-1]) // 2:][:LENGTHS[-1]] for t in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("lang"), pa.array([r.tobytes() for r in trigram_counts(texts)], pa.binary()), pa.array(excerpts, pa.string())],
+                    ["lang", "counts", "excerpt"])
 
     rows = (docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text").join(F.broadcast(sample), "doc_id", "left_semi")
-            .select("lang", "text").mapInArrow(count, "lang string, counts binary").toPandas())
+            .select("lang", "text").mapInArrow(count, "lang string, counts binary, excerpt string").toPandas())
     counts = np.array([np.frombuffer(c, np.float32) for c in rows["counts"]]).reshape(-1, BUCKETS)
     langs, useful = rows["lang"].to_numpy(), counts.sum(axis=1) > 0
     counts, langs = counts[useful], langs[useful]
@@ -101,8 +126,7 @@ def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, centroids
         names += [lang] * len(own)
         found.append(own)
     matrix = np.vstack(found).astype(np.float32)
-    cosines = (points @ matrix.T).max(axis=1) if len(names) else np.zeros(1)
-    return LanguageModel(names, weights, matrix, float(cosines.min() * SLACK))
+    return LanguageModel(names, weights, matrix, *least_cosines(rows["excerpt"].tolist() if names else [], weights, matrix))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,7 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     best, score = np.full(len(texts), -1), np.zeros(len(texts))
                 lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
                 best, score = np.where(lettered, best, -1), np.where(lettered, score, 0.0)
-                least = model.least_cosine * np.minimum(1, counts.sum(axis=1) / SHORT)
+                least = np.interp(counts.sum(axis=1), model.lengths, model.least_cosines)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score, pa.float64()),
                      pa.array((best >= 0) & (score >= least), pa.bool_())],

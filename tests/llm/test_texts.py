@@ -86,3 +86,15 @@ def test_held_out_languages(spark):
     found = identify_languages(docs, learn_languages(docs.where(~held_out))).join(docs.where(held_out).select("doc_id", "lang"), "doc_id")
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
     assert found.where("not accepted").count() == 0
+
+
+def test_other_languages_are_rejected(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet")).select("doc_id", "text", "lang")
+    few_words = spark.createDataFrame([(-1, "Qwx zzkj.", "en"), (-2, "Jjq", "de")], docs.schema)
+    r = random.Random(3)
+    letters = " ".join("".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(r.randint(2, 9))) for _ in range(400))
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan."
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах."
+    others = [(1, letters), (2, finnish), (3, finnish[:22]), (4, russian), (5, russian[:19]), (6, " ".join([finnish] * 40))]
+    found = identify_languages(spark.createDataFrame(others, SCHEMA), learn_languages(docs.unionByName(few_words)))
+    assert [r.doc_id for r in found.where("accepted").collect()] == []
