@@ -5,6 +5,9 @@ answer away. Words of these kinds become typed placeholders; windows of the
 resulting templates are looked up in those of the benchmark; and where they
 match, each value of the benchmark must stand for one value of the document
 throughout, as it does in a question with new parameters.
+
+A word added, dropped or replaced breaks the windows around it and shifts those
+behind it, so an item's windows are added up over neighbouring shifts.
 """
 
 from __future__ import annotations
@@ -20,11 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.llm.hashing import window_hashes
+from sproutline.llm.hashing import found_in, window_hashes
 from sproutline.llm.tokenizing import Remembered
 
-WINDOW = 8  # template words
-COVERAGE = 0.5  # share of an item's windows that must match in one place
+WINDOW = 5  # template words; one changed word breaks as many windows
+LEAST_WORDS = 8  # in matching windows, unless the whole item is shorter
+COVERAGE = 0.5  # share of an item's windows that must match in one stretch of text
 BLOCK_ITEMS = 20_000  # benchmark items compared in one pass over the documents
 
 NUMBER = re.compile(r"[+-]?\d[\d.,:/]*%?")
@@ -37,9 +41,13 @@ NAME, PLACEHOLDERS = np.uint64(4), np.uint64(16)  # codes of placeholders are be
 NUMBER_CODE, UNIT_CODE = 8, 12
 
 
+def bare(word: str) -> str:
+    return word.strip(".,;:!?\"'()[]").lower()
+
+
 def word_code(word: str) -> int:
     """Template code of one word, with its two flags."""
-    plain = word.strip(".,;:!?\"'()[]").lower()
+    plain = bare(word)
     flags = int(word[:1].isupper()) | 2 * word.endswith((".", "!", "?", ":"))
     if NUMBER.fullmatch(plain):
         return NUMBER_CODE | flags & 2
@@ -62,7 +70,7 @@ def template(words: list[str]) -> np.ndarray:
 
 @dataclass
 class BenchmarkBlock:
-    """Items of the benchmark and the sorted hashes of their template windows."""
+    """Items of the benchmark, their bare words, and the sorted hashes of their template windows."""
     ids: list
     words: list[list[str]]
     templates: list[np.ndarray]
@@ -83,16 +91,41 @@ def indexed(ids: list, texts: list[str | None]) -> BenchmarkBlock:
         hashes, items, offsets = map(np.concatenate, zip(*parts))
         order = np.argsort(hashes, kind="stable")
         windows[size] = hashes[order], items[order], offsets[order]
-    return BenchmarkBlock(ids, words, templates, windows)
+    return BenchmarkBlock(ids, [list(map(bare, w)) for w in words], templates, windows)
 
 
-def consistent(item: list[str], codes: np.ndarray, found: list[str]) -> bool:
-    """Whether each value in the item's placeholders stands for one value of the document."""
-    values: dict[str, str] = {}
-    slots = np.flatnonzero(codes < PLACEHOLDERS).tolist()
-    strip = ".,;:!?\"'()[]"
-    return all(values.setdefault(item[i].strip(strip), found[i].strip(strip)) == found[i].strip(strip)
-               for i in slots if i < len(found))
+def most_matched(item: list[str], codes: np.ndarray, size: int, places: dict[int, set[int]], found: list[str], least: float) -> int:
+    """The most windows of an item that match in one stretch of text, if ``least`` do.
+
+    ``places`` has the matching windows by their shift against the text. Shifts up
+    to the item's length apart belong together as long as each value in the
+    placeholders of their windows stands for one value of the text.
+    """
+    shifts = np.array(sorted(places))
+    low, high = np.searchsorted(shifts, shifts - len(item)), np.searchsorted(shifts, shifts + len(item), "right")
+    sums = np.cumsum([0, *(len(places[s]) for s in shifts.tolist())])
+    slots, best = codes < PLACEHOLDERS, 0
+    for i in np.argsort(-np.diff(sums), kind="stable").tolist():
+        if sums[high[i]] - sums[low[i]] < max(least, best + 1):
+            continue
+        values: dict[str, str] = {}
+        matched: set[int] = set()
+        for shift in sorted(shifts[low[i]:high[i]].tolist(), key=lambda s: abs(s - shifts[i])):
+            new, more = places[shift] - matched, dict(values)
+            inside = {k for start in new for k in range(start, start + size) if slots[k]}
+            if all(more.setdefault(item[k], value) == value for k in inside for value in [bare(found[k + shift])]):
+                values, matched = more, matched | new
+        best = max(best, len(matched))
+        if best == len(item) - size + 1:
+            break
+    return best if best >= least else 0
+
+
+def verbatim(item: list[str], size: int, places: dict[int, set[int]], found: list[str]) -> dict[int, set[int]]:
+    """Those of the matching windows whose values are the item's own."""
+    same = {shift: {s for s in starts if all(item[k] == bare(found[k + shift]) for k in range(s, s + size))}
+            for shift, starts in places.items()}
+    return {shift: starts for shift, starts in same.items() if starts}
 
 
 def matching_items(text: str, block: BenchmarkBlock, coverage: float = COVERAGE) -> list[tuple[int, float]]:
@@ -101,20 +134,32 @@ def matching_items(text: str, block: BenchmarkBlock, coverage: float = COVERAGE)
     codes, best = template(words), {}
     for size, (known, items, offsets) in block.windows.items():
         hashes = window_hashes(codes, size)
-        at = np.searchsorted(known, hashes)
-        at[at == len(known)] = 0
-        places: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for position in np.flatnonzero(known[at] == hashes).tolist():
-            k = int(at[position])
-            while k < len(known) and known[k] == hashes[position]:
-                places[int(items[k]), position - int(offsets[k])].add(int(offsets[k]))
-                k += 1
-        for (item, start), matched in places.items():
-            share = len(matched) / (len(block.templates[item]) - size + 1)
-            first, last = min(matched), max(matched) + size
-            if share >= coverage and consistent(block.words[item][first:last], block.templates[item][first:last],
-                                                words[start + first:start + last]):
-                best[item] = max(share, best.get(item, 0))
+        at = np.flatnonzero(found_in(hashes, known))
+        if not len(at):
+            continue
+        hashes = hashes[at]
+        different = np.unique(hashes)
+        first, last = np.searchsorted(known, different), np.searchsorted(known, different, "right")
+        entries = np.concatenate([np.arange(a, b) for a, b in zip(first.tolist(), last.tolist())])
+        # Most items have too few windows anywhere in the text.
+        for item, count in zip(*(x.tolist() for x in np.unique(items[entries], return_counts=True))):
+            own, length = block.words[item], len(block.words[item])
+            windows = length - size + 1
+            least = max(coverage * windows, min(length, LEAST_WORDS) - size + 1)
+            if count < least:
+                continue
+            starts = defaultdict(list)
+            for entry in entries[items[entries] == item].tolist():
+                starts[int(known[entry])].append(int(offsets[entry]))
+            places: dict[int, set[int]] = defaultdict(set)
+            for position, value in zip(at.tolist(), hashes.tolist()):
+                for start in starts.get(value, ()):
+                    places[position - start].add(start)
+            most = most_matched(own, block.templates[item], size, places, words, least)
+            if most < windows and (same := verbatim(own, size, places, words)):
+                most = max(most, most_matched(own, block.templates[item], size, same, words, least))
+            if most:
+                best[item] = most / windows
     return sorted(best.items())
 
 

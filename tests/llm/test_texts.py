@@ -80,6 +80,16 @@ def test_contamination(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7)}
 
 
+def test_contamination_with_small_edits(spark):
+    item = "A train leaves Dover at 9 and covers 120 km in 2 hours before a guard asks how fast it went on the way to the coast"
+    edits = [("covers", "then covers"), ("km in", "km"), ("Dover", "New York"), ("a guard", "the guard"), ("before a", "before"), ("2 hours", "5 6 hours")]
+    docs = [(i, "some text first. " + item.replace(*edit) + " and text after it") for i, edit in enumerate(edits)]
+    docs += [(10, item.replace("120", "450").replace("a guard", "one guard") + " " + item.replace("120", "70").replace("before a", "before"))]
+    docs += [(20, "A train leaves Dover at 9 and then it rains"), (21, "how fast it went on the way " * 3)]
+    found = find_contamination(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2, 3, 4, 5, 10]
+
+
 def test_held_out_languages(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
