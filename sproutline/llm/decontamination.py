@@ -7,7 +7,9 @@ match, each value of the benchmark must stand for one value of the document
 throughout, as it does in a question with new parameters.
 
 A word added, dropped or replaced breaks the windows around it and shifts those
-behind it, so an item's windows are added up over neighbouring shifts.
+behind it, so an item's windows are added up over neighbouring shifts. Names are
+told by their capitals, which a copy in other letter case has elsewhere; so windows
+are also looked up with the names' own words.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ NUMBER_CODE, UNIT_CODE = 8, 12
 
 
 def bare(word: str) -> str:
-    return word.strip(".,;:!?\"'()[]").lower()
+    return word.strip(".,;:!?\"'()[]").casefold()
 
 
 def word_code(word: str) -> int:
@@ -59,13 +61,21 @@ def word_code(word: str) -> int:
 CODES = Remembered(word_code)
 
 
-def template(words: list[str]) -> np.ndarray:
-    """Codes of a text's words; a capitalised word within a sentence is a name."""
+def template(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of a text's words, with and without placeholders for names; a
+    capitalised word within a sentence is a name."""
     codes = np.fromiter(map(CODES.__getitem__, words), np.uint64, len(words))
     within = np.zeros(len(codes), bool)
     within[1:] = (codes[:-1] & ENDS) == 0
     plain = codes & ~np.uint64(3)
-    return np.where(within & (codes & CAPITAL > 0) & (plain >= PLACEHOLDERS), NAME, plain)
+    return np.where(within & (codes & CAPITAL > 0) & (plain >= PLACEHOLDERS), NAME, plain), plain
+
+
+def template_windows(forms: tuple[np.ndarray, np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows of both forms, each different one once, and where they begin."""
+    named, plain = (window_hashes(codes, size) for codes in forms)
+    other = np.flatnonzero(named != plain)
+    return np.concatenate([named, plain[other]]), np.concatenate([np.arange(len(named)), other])
 
 
 @dataclass
@@ -73,7 +83,7 @@ class BenchmarkBlock:
     """Items of the benchmark, their bare words, and the sorted hashes of their template windows."""
     ids: list
     words: list[list[str]]
-    templates: list[np.ndarray]
+    templates: list[np.ndarray]  # with placeholders for names
     windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length: hashes, items, offsets
 
 
@@ -81,17 +91,17 @@ def indexed(ids: list, texts: list[str | None]) -> BenchmarkBlock:
     words = [(t or "").split() for t in texts]
     templates = [template(w) for w in words]
     by_length = defaultdict(list)
-    for item, codes in enumerate(templates):
-        if len(codes):
-            size = min(WINDOW, len(codes))
-            hashes = window_hashes(codes, size)
-            by_length[size].append((hashes, np.full(len(hashes), item), np.arange(len(hashes))))
+    for item, forms in enumerate(templates):
+        if len(forms[0]):
+            size = min(WINDOW, len(forms[0]))
+            hashes, starts = template_windows(forms, size)
+            by_length[size].append((hashes, np.full(len(hashes), item), starts))
     windows = {}
     for size, parts in by_length.items():
         hashes, items, offsets = map(np.concatenate, zip(*parts))
         order = np.argsort(hashes, kind="stable")
         windows[size] = hashes[order], items[order], offsets[order]
-    return BenchmarkBlock(ids, [list(map(bare, w)) for w in words], templates, windows)
+    return BenchmarkBlock(ids, [list(map(bare, w)) for w in words], [named for named, _ in templates], windows)
 
 
 def most_matched(item: list[str], codes: np.ndarray, size: int, places: dict[int, set[int]], found: list[str], least: float) -> int:
@@ -131,13 +141,13 @@ def verbatim(item: list[str], size: int, places: dict[int, set[int]], found: lis
 def matching_items(text: str, block: BenchmarkBlock, coverage: float = COVERAGE) -> list[tuple[int, float]]:
     """``(item, share of its windows)`` of the items that the text holds."""
     words = text.split()
-    codes, best = template(words), {}
+    forms, best = template(words), {}
     for size, (known, items, offsets) in block.windows.items():
-        hashes = window_hashes(codes, size)
+        hashes, positions = template_windows(forms, size)
         at = np.flatnonzero(found_in(hashes, known))
         if not len(at):
             continue
-        hashes = hashes[at]
+        hashes, positions = hashes[at], positions[at]
         different = np.unique(hashes)
         first, last = np.searchsorted(known, different), np.searchsorted(known, different, "right")
         entries = np.concatenate([np.arange(a, b) for a, b in zip(first.tolist(), last.tolist())])
@@ -152,7 +162,7 @@ def matching_items(text: str, block: BenchmarkBlock, coverage: float = COVERAGE)
             for entry in entries[items[entries] == item].tolist():
                 starts[int(known[entry])].append(int(offsets[entry]))
             places: dict[int, set[int]] = defaultdict(set)
-            for position, value in zip(at.tolist(), hashes.tolist()):
+            for position, value in zip(positions.tolist(), hashes.tolist()):
                 for start in starts.get(value, ()):
                     places[position - start].add(start)
             most = most_matched(own, block.templates[item], size, places, words, least)

@@ -90,6 +90,14 @@ def test_contamination_with_small_edits(spark):
     assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2, 3, 4, 5, 10]
 
 
+def test_contamination_in_other_letter_case(spark):
+    items = [(7, "Now tell Ann and Bob which of Dover, Leeds or York lies 120 km from Hull, where Carl and Dora met Emil"),
+             (8, "Der Zug nach Bremen hat drei Wagen und jeder Wagen hat zwanzig Fenster aus Glas von der Firma im Tal")]
+    docs = [(10 * i + k, case(item)) for i, item in items for k, case in enumerate([str.lower, str.upper, str.title, str.swapcase])]
+    found = find_contamination(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(10 * i + k, i) for i in (7, 8) for k in range(4)]
+
+
 def test_held_out_languages(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
