@@ -27,10 +27,10 @@ STRONG = {
 }
 # Parts that only count next to others: who logs in, with what, and where.
 WEAK = {
-    "account": re.compile(r"""\b(?:user(?:name)?|login|client_id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,64}""",
+    "account": re.compile(r"""\b(?:user(?:name)?|login|client_id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}+""",
                           re.IGNORECASE | re.ASCII),
-    "opaque": re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,128}(?![A-Za-z0-9+/_-])"),
-    "endpoint": re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]{3,128}(?::[0-9]{1,5})?", re.ASCII),
+    "opaque": re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"),
+    "endpoint": re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]{3,}+(?::[0-9]{1,5})?", re.ASCII),
 }
 KINDS = [*STRONG, *WEAK]
 SCOPE = 300  # code points between parts of one credential at most

@@ -73,6 +73,14 @@ def test_secrets(spark):
     assert (found[3].spans, found[4].spans) == ("", "")
 
 
+def test_long_credential_parts(spark):
+    token, account, host = "Zk3vQ9xT7bLm2Rp8Wd5Y" * 14, "carla." * 20 + "x", "db." * 60 + "example.org"
+    text = f"user={account} {token} at https://{host}:5432"
+    found = scan_secrets(spark.createDataFrame([(1, text)], SCHEMA)).first().spans
+    at = [text.index(part) for part in ("user=", token, "https:")]
+    assert found == f"account:{at[0]}:{at[1] - 1},opaque:{at[1]}:{at[1] + len(token)},endpoint:{at[2]}:{len(text)}"
+
+
 def test_contamination(spark):
     item = "A train leaves Dover at 9 and covers 120 km in 2 hours so how fast did the train go"
     docs = [(1, f"intro text. {item} and more"), (2, item.replace("120", "450").replace("Dover", "Leeds")), (3, "A train leaves at noon"), (4, None)]
