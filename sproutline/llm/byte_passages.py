@@ -5,6 +5,8 @@ short strings in it, so equal windows have equal landmarks. Only windows whose
 landmark occurs again can repeat. The text around such landmarks is gathered by
 landmark, equal pieces as one with a weight, and the Burrows-Wheeler transforms
 of the pieces are merged (see :mod:`merged_bwt`) to find the repeated windows.
+A landmark with more pieces than one merge should hold, such as a line that many
+documents share, has its windows counted one by one instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.llm.hashing import local_minima, window_hashes
@@ -26,7 +28,7 @@ from sproutline.llm.word_windows import merged
 WINDOW = 200
 SYMBOL = 50  # bytes; divides WINDOW
 LANDMARK = 64  # bytes hashed at each position
-BLOCK_PIECES = 8_000  # pieces whose transforms are merged together, unless one landmark has more
+BLOCK_PIECES = 8_000  # pieces whose transforms are merged together
 
 
 def as_bytes(text: pa.Scalar) -> bytes:
@@ -110,16 +112,41 @@ def repeated_in_pieces(texts: DataFrame, window: int) -> DataFrame:
             .mapInArrow(search, "landmark bigint, piece bigint, first int, count int"))
 
 
+def repeated_by_window(texts: DataFrame, window: int) -> DataFrame:
+    """The same as :func:`repeated_in_pieces`, from a count of each window's hash."""
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(batch.column("text")):
+                hashes = window_hashes(np.frombuffer(text.as_py(), np.uint8).astype(np.uint64), window)
+                keys = batch.select(["landmark", "piece", "weight"]).take(pa.array(np.full(len(hashes), row)))
+                yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(np.arange(len(hashes), dtype=np.int32)), pa.array(hashes.view(np.int64))],
+                                                 ["landmark", "piece", "weight", "start", "hash"])
+
+    windows = materialise(texts.mapInArrow(merged(list_windows), "landmark bigint, piece bigint, weight bigint, start int, hash bigint"),
+                          "crowded-windows")
+    often = materialise(windows.groupBy("hash").agg(F.sum("weight").alias("rows")).where(F.col("rows") > 1).select("hash"), "repeated-windows")
+    run = F.col("start") - F.row_number().over(Window.partitionBy("landmark", "piece").orderBy("start"))
+    return (windows.join(often, "hash", "left_semi").withColumn("run", run).groupBy("landmark", "piece", "run")
+            .agg(F.min("start").alias("first"), F.count(F.lit(1)).cast("int").alias("count")).drop("run"))
+
+
 def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     """``document, runs``: where runs of repeated windows begin and how many windows they have."""
     marks = materialise(landmarks(docs, window), "landmarks")
     found = materialise(pieces(docs, keep_repeated(marks, "landmark"), window), "pieces")
     weights = materialise(found.groupBy("landmark", "piece").agg(F.count(F.lit(1)).alias("weight")), "piece-weights")
     # A landmark with a single piece needs no merge: its windows repeat if the piece does.
-    mixed = weights.groupBy("landmark").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1").select("landmark")
-    several = materialise(weights.join(mixed, "landmark", "left_semi"), "mixed-pieces")
-    texts = (found.select("landmark", "piece", "text").join(several, ["landmark", "piece"]).dropDuplicates(["landmark", "piece"]))
-    partly = materialise(repeated_in_pieces(texts, window), "repeated-in-pieces")
+    mixed = weights.groupBy("landmark").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1")
+    several = materialise(weights.join(mixed, "landmark"), "mixed-pieces")
+
+    def texts(some: DataFrame) -> DataFrame:
+        return (found.select("landmark", "piece", "text").join(some.drop("pieces"), ["landmark", "piece"])
+                .dropDuplicates(["landmark", "piece"]))
+
+    crowded = F.col("pieces") > BLOCK_PIECES
+    partly = materialise(repeated_in_pieces(texts(several.where(~crowded)), window), "repeated-in-pieces")
+    if not several.where(crowded).isEmpty():
+        partly = partly.unionByName(materialise(repeated_by_window(texts(several.where(crowded)), window), "repeated-by-window"))
     alone = weights.where("weight > 1").join(several.select("landmark").distinct(), "landmark", "left_anti").select("landmark", "piece")
     places = found.select("document", "start", "windows", "landmark", "piece")
     runs = (places.join(partly, ["landmark", "piece"]).select("document", (F.col("start") + F.col("first")).alias("start"), "count")

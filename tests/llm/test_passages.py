@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from sproutline.llm import byte_passages
 from sproutline.llm.byte_passages import remove_repeated_bytes
 from sproutline.llm.merged_bwt import repeated_starts
 from sproutline.llm.word_windows import remove_repeated_words
@@ -54,6 +55,20 @@ def test_bytes(spark):
         assert found[doc].n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+def test_bytes_around_a_common_line(spark, monkeypatch):
+    """Pieces around a line that many texts share are not all merged together."""
+    merge, most = byte_passages.repeated_in_pieces, []
+
+    def watched(texts, window):
+        most.append(max([r["count"] for r in texts.groupBy("landmark").count().collect()], default=0))
+        return merge(texts, window)
+
+    monkeypatch.setattr(byte_passages, "BLOCK_PIECES", 5)
+    monkeypatch.setattr(byte_passages, "repeated_in_pieces", watched)
+    test_bytes(spark)
+    assert most[0] <= 5
+
+
 def test_merged_transforms():
     r = random.Random(7)
     for window, width in [(4, 2), (6, 3), (5, 5), (8, 2)] * 20:
