@@ -26,7 +26,6 @@ IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 WORD_BREAK = r"[^\p{L}]+"
 
 CONTEXT = 80  # code points on either side of an entity in which terms are related to it
-LEAST_LETTERS = 4  # of a term
 LEAST_CONTEXTS = 3  # different surroundings in which term and entity must meet
 DISCLOSURE = 0.8  # share of the entity's information that a term may give away
 BROADCAST_ROWS = 50_000
@@ -95,8 +94,8 @@ def text_key() -> Column:
 
 
 def words(text: Column) -> Column:
-    """The distinct words of a text, in lower case, that can be terms."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), WORD_BREAK)), lambda w: F.length(w) >= LEAST_LETTERS)
+    """The distinct words of a text, in lower case; names can be as short as any."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), WORD_BREAK)), "")
 
 
 def discloses(total: Column, n_term: Column, disclosure: float) -> Column:

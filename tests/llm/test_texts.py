@@ -64,6 +64,14 @@ def test_personal_data(spark):
     assert row.select(sanitise(F.col("text"), F.col("spans"))).first()[0] == "to [email] now"
 
 
+def test_short_names_disclose(spark):
+    docs = [(i, f"{w} of the day: Kim Lee, kim.lee@example.org, {w}") for i, w in enumerate("oak elm fir ash yew".split())]
+    docs += [(i, f"{i}, one of the many notes of the day") for i in range(10, 60)]
+    found = {r.doc_id: r.spans for r in span_report(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert found[0] == "email:25:44,term:16:19,term:20:23,term:25:28,term:29:32"
+    assert found[10] == ""
+
+
 def test_secrets(spark):
     token = "Zk3vQ9xT7bLm2Rp8Wd5Y"
     docs = [(1, "Password = 'hunter22' "), (2, f"user=carla {token} at https://db.example.org"), (3, f"{token} alone"), (4, None)]
