@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.llm import (byte_passages, decontamination, encoding, exact_dedup, languages, personal_data, secrets, similarity,
-                            token_files, word_windows)
+from sproutline.llm import (byte_passages, clustering, decontamination, encoding, exact_dedup, languages, main_text, personal_data,
+                            resampling, secrets, similarity, token_files, word_windows)
 from sproutline.llm.scratch import read_documents, scratch_folder
 from sproutline.sources.tables import table_path
 
@@ -78,3 +78,20 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = languages.learn_languages(docs.where(~held_out))
     return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like the benchmark's."""
+    return resampling.resample(read_documents(spark, root), spark.read.parquet(table_path(root, "benchmark")), longest=1)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of its centroid."""
+    found = clustering.cluster_vectors(spark.read.parquet(table_path(root, "embeddings")))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(spark.read.parquet(table_path(root, "pages")))
