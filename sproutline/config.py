@@ -11,6 +11,14 @@ SENSOR_PARAMETERS = (
     "pressure",
     "solar_radiation",
 )
+SENSOR_UNITS = {
+    "soil_moisture": "%",
+    "soil_temp": "C",
+    "ambient_temp": "C",
+    "humidity": "%",
+    "pressure": "hPa",
+    "solar_radiation": "W/m2",
+}
 SENSOR_TOPICS = tuple(f"sensor.{p}" for p in SENSOR_PARAMETERS)
 
 DEAD_LETTER_TOPIC = "sensor.dlq"

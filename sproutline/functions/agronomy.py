@@ -47,6 +47,27 @@ def hargreaves_et0(tmin: Column, tmax: Column, ra: Column) -> Column:
             * F.sqrt(tmax - tmin) * F.lit(MJ_TO_MM) * ra)
 
 
+def vapour_pressure(temperature: Column) -> Column:
+    """Saturation vapour pressure in kPa at a temperature in °C (FAO 56, equation 11)."""
+    return F.lit(0.6108) * F.exp(F.lit(17.27) * temperature / (temperature + F.lit(237.3)))
+
+
+def penman_monteith_et0(tmin: Column, tmax: Column, dew_point: Column, wind_speed: Column, net_radiation: Column,
+                        pressure: Column) -> Column:
+    """Reference evapotranspiration in mm/day by the FAO Penman-Monteith equation (FAO 56, equation 6).
+
+    Temperatures in °C, wind at 2 m in m/s, net radiation in MJ m-2 day-1, air
+    pressure in kPa; soil heat flux is negligible over a day. Null if any input is.
+    """
+    mean = (tmin + tmax) / F.lit(2.0)
+    deficit = (vapour_pressure(tmin) + vapour_pressure(tmax)) / F.lit(2.0) - vapour_pressure(dew_point)
+    slope = F.lit(4098.0) * vapour_pressure(mean) / F.pow(mean + F.lit(237.3), F.lit(2.0))
+    psychrometric = F.lit(0.000665) * pressure
+    energy = F.lit(MJ_TO_MM) * slope * net_radiation
+    wind = psychrometric * F.lit(900.0) / (mean + F.lit(273.0)) * wind_speed * deficit
+    return (energy + wind) / (slope + psychrometric * (F.lit(1.0) + F.lit(0.34) * wind_speed))
+
+
 def pixel_ndvi(red: Column, nir: Column) -> Column:
     """(nir - red) / (nir + red) for a valid pixel, else null."""
     return F.when(valid_pixel(red, nir), (nir - red) / (nir + red))

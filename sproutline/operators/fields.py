@@ -16,6 +16,7 @@ from sproutline.functions.agronomy import (
     hargreaves_et0,
     ndvi_class,
     normalise_crop,
+    penman_monteith_et0,
     pixel_ndvi,
     valid_pixel,
 )
@@ -51,6 +52,20 @@ def growth_stages(fields: DataFrame, calendar: DataFrame, as_of: dt.date) -> Dat
     )
 
 
+def crop_coefficients(field_days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``kc``, the crop coefficient of the growth stage that a field is in on its ``day``.
+
+    ``field_days`` has ``crop_type`` and ``planted_on``. The calendar becomes one
+    row per crop, so that days are looked up without being multiplied by stages.
+    """
+    stages = calendar.groupBy(normalise_crop(F.col("crop_type")).alias("_crop")).agg(
+        F.collect_list(F.struct("start_day", "end_day", "kc")).alias("_stages"))
+    age = F.datediff("day", "planted_on")
+    current = F.array_max(F.filter("_stages", lambda s: (age >= s["start_day"]) & (age < s["end_day"])))
+    return (field_days.join(stages, normalise_crop(F.col("crop_type")) == F.col("_crop"), "left")
+            .withColumn("kc", current["kc"]).drop("_crop", "_stages"))
+
+
 # ---------------------------------------------------------------- evapotranspiration
 
 def daily_temperature_extremes(readings: DataFrame, fields: DataFrame, first_day: dt.date,
@@ -88,6 +103,15 @@ def evapotranspiration(readings: DataFrame, fields: DataFrame, stages: DataFrame
                     (F.col("kc") * F.col("et0_mm_per_day")).alias("etc_mm_per_day")))
 
 
+def weather_evapotranspiration(weather: DataFrame, fields: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Reference and crop evapotranspiration of registered fields for every day of ``weather``,
+    by the energy balance (Penman-Monteith) and each day's own growth stage."""
+    days = weather.join(fields.select("field_id", "crop_type", "planted_on"), "field_id")
+    et0 = penman_monteith_et0(*map(F.col, ("tmin_c", "tmax_c", "dew_point_c", "wind_speed_ms", "net_radiation_mj_m2", "pressure_kpa")))
+    return crop_coefficients(days.withColumn("et0_mm_per_day", et0), calendar).select(
+        "field_id", "day", "et0_mm_per_day", "kc", (F.col("kc") * F.col("et0_mm_per_day")).alias("etc_mm_per_day"))
+
+
 # ---------------------------------------------------------------- soil moisture outlook
 
 def moisture_readings(readings: DataFrame, fields: DataFrame) -> DataFrame:

@@ -73,6 +73,11 @@ def daily_et0_history(spark: SparkSession, root: str, first_day: dt.date = RECOR
     return ops.daily_et0_history(readings, fields, first_day, _last_full_day(as_of))
 
 
+def penman_monteith_evapotranspiration(spark: SparkSession, root: str) -> DataFrame:
+    """Reference and crop evapotranspiration per field and day from the weather service's measurements."""
+    return ops.weather_evapotranspiration(*_tables(spark, root, "weather_daily", "farm_fields", "crop_calendar"))
+
+
 def crop_water_demand(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Daily crop water volume per field: ETc over the field's area (1 mm on 1 ha is 10 m³)."""
     (fields,) = _tables(spark, root, "farm_fields")

@@ -12,6 +12,7 @@ from sproutline.operators import ingest
 from sproutline.session import new_folder, use_utc
 from sproutline.sources.sinks import read_topic_records, write_topic_records
 from sproutline.sources.tables import read_table, topic_filter
+from sproutline.streaming.pipelines import read_replayed, start_dead_letter_replay
 
 
 def _feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -19,7 +20,7 @@ def _feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "device_messages"), read_table(spark, root, "envelopes")
 
 
-def _routed(spark: SparkSession, root: str) -> DataFrame:
+def routed_feeds(spark: SparkSession, root: str) -> DataFrame:
     messages, envelopes = _feeds(spark, root)
     return ingest.ingest_feeds(messages, envelopes)
 
@@ -37,7 +38,7 @@ def validate_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return ingest.validate_required(merged).select("source", "seq", *ENVELOPE_FIELDS, "missing", "is_valid")
 
 
-def _publish(records: DataFrame, target: str | None) -> str:
+def publish(records: DataFrame, target: str | None) -> str:
     """Append ``records`` to the topic folders below ``target`` (default: new ones in the shared folder)."""
     path = target or new_folder(records.sparkSession, "sinks/topics")
     write_topic_records(records, path)
@@ -49,35 +50,46 @@ def ingest_device_feed(spark: SparkSession, root: str, target: str | None = None
 
     Each is appended as JSON to its topic's folder below ``target``.
     """
-    routed = _routed(spark, root)
-    _publish(ingest.broker_records(routed), target)
+    routed = routed_feeds(spark, root)
+    publish(ingest.broker_records(routed), target)
     return routed.select(*ingest.ROUTED_COLUMNS)
 
 
 def encode_routed_readings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Broker records (topic, JSON value) of every complete envelope, appended below ``target``."""
-    records = ingest.encode_readings(_routed(spark, root).where(F.col("error").isNull()))
-    _publish(records, target)
+    records = ingest.encode_readings(routed_feeds(spark, root).where(F.col("error").isNull()))
+    publish(records, target)
     return records
 
 
 def encode_routed_readings_sink(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append every complete envelope to its topic and return what the topics' files hold."""
-    path = _publish(ingest.encode_readings(_routed(spark, root).where(F.col("error").isNull())), target)
+    path = publish(ingest.encode_readings(routed_feeds(spark, root).where(F.col("error").isNull())), target)
     body = F.from_json("value", "device_id string, field_id string, timestamp string, parameter string, value double, unit string")
     return read_topic_records(spark, path).select("topic", F.inline(F.array(body)))
 
 
 def dead_letter_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """JSON messages of the dead-letter topic, appended to its folder below ``target``."""
-    messages = ingest.dead_letter_messages(_routed(spark, root))
-    _publish(messages.withColumn("topic", F.lit(DEAD_LETTER_TOPIC)), target)
+    messages = ingest.dead_letter_messages(routed_feeds(spark, root))
+    publish(messages.withColumn("topic", F.lit(DEAD_LETTER_TOPIC)), target)
     return messages
 
 
+def replay_dead_letters(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the dead letters below ``target``, then replay those of its dead-letter topic that no
+    earlier call has replayed; returns every replayed letter after repair, with its new topic."""
+    path = target or new_folder(spark, "sinks/topics")
+    dead_letter_messages(spark, root, path)
+    letters = spark.readStream.schema("value string").text(f"{path}/topic={DEAD_LETTER_TOPIC}")
+    output = f"{path}/_replay"  # readers of the topics pass over names with an underscore
+    start_dead_letter_replay(letters, output, f"{output}/checkpoint", available_now=True).awaitTermination()
+    return read_replayed(spark, output)
+
+
 def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters per UTC day, source and error, with their share of that day's envelopes."""
-    routed = _routed(spark, root).withColumn("day", utc_date(F.col("received_at")))
+    routed = routed_feeds(spark, root).withColumn("day", utc_date(F.col("received_at")))
     counts = routed.groupBy("day", "source", "error").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("topic") == DEAD_LETTER_TOPIC, 1)).alias("dead_letters"))

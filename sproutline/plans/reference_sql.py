@@ -535,3 +535,73 @@ LEFT JOIN ({SENSOR_ANOMALY_REPORT_SQL}) r USING (field_id)
 LEFT JOIN ({FIELD_NDVI_SQL}) n USING (field_id)
 LEFT JOIN ({YIELD_PREDICTION_SQL}) y USING (field_id)
 """
+
+# Every record of the sensor topics with the first check it fails, null for clean readings.
+CLEAN_READINGS_SQL = f"""
+WITH r AS (SELECT topic, "partition", "offset", value AS raw, decode(value) AS j FROM sensor_records),
+d AS (SELECT d.*, r.j, r.raw = p.raw AS retry,
+             CASE WHEN regexp_full_match("timestamp",
+                       '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+                       THEN TRY_CAST("timestamp" AS TIMESTAMPTZ)
+                  WHEN regexp_full_match("timestamp", '[0-9]+') AND TRY_CAST("timestamp" AS BIGINT) <= 9223372036854
+                       THEN to_timestamp(CAST("timestamp" AS BIGINT)) END AS event_time,
+             list_filter([CASE WHEN coalesce(device_id, '') = '' THEN 'device_id' END, CASE WHEN coalesce(field_id, '') = '' THEN 'field_id' END,
+                          CASE WHEN coalesce("timestamp", '') = '' THEN 'timestamp' END, CASE WHEN coalesce(parameter, '') = '' THEN 'parameter' END,
+                          CASE WHEN d.value IS NULL THEN 'value' END, CASE WHEN coalesce(unit, '') = '' THEN 'unit' END],
+                         lambda x: x IS NOT NULL) AS missing
+      FROM ({DECODED_READINGS_SQL}) d JOIN r USING (topic, "partition", "offset")
+      LEFT JOIN r p ON p.topic = d.topic AND p."partition" = d."partition" AND p."offset" = d."offset" - 1)
+SELECT topic, "partition", "offset", event_time, device_id, field_id, parameter, value, unit,
+       CASE WHEN retry THEN 'retry'
+            WHEN NOT json_valid(j) OR json_type(CASE WHEN json_valid(j) THEN j END) <> 'OBJECT' THEN 'malformed'
+            WHEN len(missing) > 0 THEN 'Missing fields: ' || array_to_string(missing, ', ')
+            WHEN parameter NOT IN {_SIX} THEN 'Unknown parameter'
+            WHEN event_time IS NULL THEN 'Bad timestamp' END AS reject_reason
+FROM d
+"""
+
+# Dead letters after repair: known defaults filled, complete ones bound for their topic.
+REPLAYED_LETTERS_SQL = f"""
+WITH l AS (SELECT * REPLACE (CASE WHEN NOT isnan(value) AND NOT isinf(value) THEN value END AS value) FROM ({_ROUTED})
+           WHERE topic = 'sensor.dlq'),
+f AS (SELECT CASE WHEN error IS NULL THEN device_id ELSE coalesce(nullif(device_id, ''), 'unknown') END AS device_id,
+             CASE WHEN error IS NULL THEN field_id ELSE coalesce(nullif(field_id, ''), 'field1') END AS field_id,
+             CASE WHEN error IS NULL THEN "timestamp" ELSE coalesce(nullif("timestamp", ''), dlq_at) END AS "timestamp",
+             parameter, value,
+             CASE WHEN error IS NULL THEN unit ELSE coalesce(nullif(unit, ''), map {{
+                 'soil_moisture': '%', 'soil_temp': 'C', 'ambient_temp': 'C', 'humidity': '%', 'pressure': 'hPa',
+                 'solar_radiation': 'W/m2'}}[parameter], unit) END AS unit, error
+      FROM l)
+SELECT CASE WHEN parameter IN {_SIX} AND value IS NOT NULL AND unit <> '' THEN 'sensor.' || parameter ELSE 'sensor.dlq' END AS topic, *
+FROM f
+"""
+
+# Daily evapotranspiration by the energy balance, with each day's crop coefficient.
+WEATHER_EVAPOTRANSPIRATION_SQL = """
+WITH w AS (SELECT *, (tmin_c + tmax_c) / 2 AS t, 0.000665 * pressure_kpa AS g,
+                  (0.6108 * exp(17.27 * tmin_c / (tmin_c + 237.3)) + 0.6108 * exp(17.27 * tmax_c / (tmax_c + 237.3))) / 2
+                  - 0.6108 * exp(17.27 * dew_point_c / (dew_point_c + 237.3)) AS deficit
+           FROM weather_daily),
+e AS (SELECT *, 4098 * 0.6108 * exp(17.27 * t / (t + 237.3)) / (t + 237.3) ** 2 AS s FROM w),
+k AS (SELECT e.field_id, day, (0.408 * s * net_radiation_mj_m2 + g * 900 / (t + 273) * wind_speed_ms * deficit)
+                              / (s + g * (1 + 0.34 * wind_speed_ms)) AS et0_mm_per_day,
+             (SELECT arg_max(kc, start_day) FROM crop_calendar c
+              WHERE lower(trim(c.crop_type)) = lower(trim(f.crop_type))
+                AND day - planted_on >= start_day AND day - planted_on < end_day) AS kc
+      FROM e JOIN farm_fields f USING (field_id))
+SELECT *, kc * et0_mm_per_day AS etc_mm_per_day FROM k
+"""
+
+# Both feeds' routed readings scored against the latest 100 of their parameter.
+DEVICE_FEED_SCORES_SQL = f"""
+WITH b AS (SELECT *, CASE WHEN isnan(x) OR isinf(x) THEN 0.0 ELSE x END AS v
+           FROM (SELECT *, CAST(CASE WHEN abs(value) > 3.4028235677973366e38 THEN 'inf'::DOUBLE ELSE value END AS FLOAT)::DOUBLE AS x
+                 FROM ({_ROUTED}) WHERE topic <> 'sensor.dlq')),
+s AS (SELECT *, count(*) OVER w AS n, avg(v) OVER w AS m, stddev_pop(v) OVER w AS d, lag(v) OVER o AS prev FROM b
+      WINDOW o AS (PARTITION BY parameter ORDER BY received_at, source, seq),
+             w AS (PARTITION BY parameter ORDER BY received_at, source, seq ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)),
+z AS (SELECT *, CASE WHEN d > 0 THEN abs((v - m) / d) ELSE 0.0 END AS z FROM s)
+SELECT source, seq, received_at AS time, device_id, field_id, parameter, v AS value, round(z, 4) AS zscore,
+       round(m, 4) AS rolling_mean, round(coalesce(v - prev, 0.0), 4) AS delta_value, z > 3 AND n >= 11 AS is_anomaly
+FROM z
+"""

@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.config import RECORD_ORDER, ZSCORE_THRESHOLD
+from sproutline.config import ANOMALY_TYPE, DEAD_LETTER_TOPIC, RECORD_ORDER, ZSCORE_THRESHOLD
+from sproutline.functions.numbers import is_finite, null_if_not_finite, round_half_even
 from sproutline.operators.decode import decode_readings, fill_defaults
+from sproutline.operators.ingest import broker_records
 from sproutline.operators.rolling import anomaly_candidates as candidate_rows
 from sproutline.operators.rolling import classify_readings, flag_anomalies, rolling_scores, timeseries_points
+from sproutline.plans.ingestion import publish, routed_feeds
 from sproutline.session import new_folder, use_utc, write_once
-from sproutline.sources.sinks import anomaly_alerts, write_alerts
+from sproutline.sources.sinks import anomaly_alerts, write_alerts, write_timeseries
 from sproutline.sources.tables import read_table, scan_sensor_topics
 
 SCORE_COLUMNS = ("topic", "partition", "offset", "kafka_time", "device_id", "field_id", "parameter",
@@ -90,6 +93,34 @@ def score_measured_readings(spark: SparkSession, root: str, as_of: dt.datetime =
     return _score_output(scored, "processed_at")
 
 
+def score_device_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The whole path from device messages and ready-made envelopes to scored points, in one run.
+
+    Below ``target`` (default: a new folder in the shared one) it appends every
+    envelope to its topic or the dead letters (``topics``), replaces the points
+    table (``points``) and appends anomaly alerts (``alerts``). Readings are
+    scored against the latest 100 of their parameter in order of arrival, at the
+    precision of broker values; NaN and infinite values score as 0.0. Returns
+    the points with the source and number of their message.
+    """
+    path = target or new_folder(spark, "device_feed")
+    routed = write_once(routed_feeds(spark, root), "routed")
+    publish(broker_records(routed), f"{path}/topics")
+    value = F.col("value").cast("float").cast("double")
+    readings = routed.where(F.col("topic") != DEAD_LETTER_TOPIC).withColumn("v", F.when(is_finite(value), value).otherwise(0.0))
+    scored = flag_anomalies(rolling_scores(readings, order=("received_at", "source", "seq")))
+    scored = write_once(scored.withColumnRenamed("received_at", "kafka_time"), "scored")
+    candidates = scored.where("is_anomaly").select(
+        "source", "seq", "topic", "kafka_time", "device_id", "field_id", "timestamp", "parameter",
+        null_if_not_finite(F.col("value")).alias("value"), "unit", round_half_even(F.col("zscore"), 4).alias("zscore"),
+        F.lit(ANOMALY_TYPE).alias("anomaly_type"), "is_anomaly")
+    write_alerts(anomaly_alerts(candidates, record=("source", "seq")), f"{path}/alerts")
+    points = scored.select(
+        "source", "seq", F.col("kafka_time").alias("time"), "device_id", "field_id", "parameter", F.col("v").alias("value"),
+        *(round_half_even(F.col(c), 4).alias(c) for c in ("zscore", "rolling_mean", "delta_value")), "is_anomaly")
+    return write_timeseries(points, f"{path}/points")
+
+
 def flagged_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings flagged as statistical outliers, with their decoded fields."""
     return candidate_rows(scored_readings(spark, root, columns=DECODED_COLUMNS))

@@ -14,6 +14,18 @@ ENVELOPE_JSON = T.StructType([
     T.StructField("unit", T.StringType()),
 ])
 
+# JSON message of the dead-letter topic; error and dlq_at are absent when only the parameter was unknown.
+DEAD_LETTER_JSON = T.StructType([
+    T.StructField("device_id", T.StringType()),
+    T.StructField("field_id", T.StringType()),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("parameter", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("unit", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("dlq_at", T.StringType()),
+])
+
 SENSOR_RECORDS = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),

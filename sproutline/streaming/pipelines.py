@@ -143,6 +143,10 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
+REPLAYED_SCHEMA = ("topic string, device_id string, field_id string, timestamp string, parameter string, value double, "
+                   "unit string, error string, batch_id long")
+
+
 def read_points(spark: SparkSession, output: str) -> DataFrame:
     """The time-series points written by ``start_scoring``."""
     return spark.read.schema(POINT_SCHEMA).parquet(f"{output}/points").select(
@@ -199,6 +203,29 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/envelopes").select(*ingest.ROUTED_COLUMNS)
 
 
+def start_dead_letter_replay(letters: DataFrame, output: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
+                             available_now: bool = False) -> StreamingQuery:
+    """Repair JSON dead letters (``value``) and send them on, each once: the checkpoint
+    remembers which were read. Each micro-batch appends
+
+    * ``replayed``: every letter after repair, with the topic it belongs to now;
+    * ``topics``: JSON records of the repaired envelopes, one folder per topic.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = _batch_path(output, "replayed", batch_id)
+        batch.write.mode("overwrite").parquet(path)
+        repaired = batch.sparkSession.read.schema(batch.schema).parquet(path).where(F.col("topic") != DEAD_LETTER_TOPIC)
+        repaired.select("topic", ingest.encode_envelope().alias("value")).write.mode("overwrite") \
+                .partitionBy("topic").text(_batch_path(output, "topics", batch_id))
+
+    return _start(ingest.repair_dead_letters(letters), write, checkpoint, trigger, available_now)
+
+
+def read_replayed(spark: SparkSession, output: str) -> DataFrame:
+    """Every dead letter that was replayed: ``topic``, its fields after repair, and its first error."""
+    return spark.read.schema(REPLAYED_SCHEMA).parquet(f"{output}/replayed").drop("batch_id")
+
+
 # ---------------------------------------------------------------- maintained tables
 
 def _changelog_writer(output: str, table: str):

@@ -8,7 +8,7 @@ import pytest
 from sproutline.session import build_session
 
 PROJECT_TABLES = ("sensor_records", "device_messages", "envelopes", "farm_fields", "crop_calendar",
-                  "irrigation_requests", "ndvi_pixels", "harvests")
+                  "irrigation_requests", "ndvi_pixels", "harvests", "weather_daily", "inspected_hours")
 
 
 def data_dir(sf: str) -> str:

@@ -58,6 +58,11 @@ CASES = [
     ("dashboard", fields.field_dashboard, R.FIELD_DASHBOARD_SQL, ["field_id"],
      {"et0_mm_per_day": 1e-7, "etc_mm_per_day": 1e-7, "moisture_in_24h": 1e-6, "predicted_yield_kg_per_ha": 1e-7,
       "confidence": 1e-7}),
+    ("clean_readings", monitoring.clean_readings_table, R.CLEAN_READINGS_SQL, ["topic", "partition", "offset"], {}),
+    ("replayed_letters", ingestion.replay_dead_letters, R.REPLAYED_LETTERS_SQL, None, {}),
+    ("weather_evapotranspiration", fields.penman_monteith_evapotranspiration, R.WEATHER_EVAPOTRANSPIRATION_SQL, ["field_id", "day"], {}),
+    ("device_feed_scores", scoring.score_device_feed, R.DEVICE_FEED_SCORES_SQL, None,
+     {"zscore": 1.01e-4, "rolling_mean": 1.01e-4, "delta_value": 1.01e-4}),
     ("yield_fit", fields.yield_model_fit, R.YIELD_FIT_SQL, ["crop_type"], {"r2": 1e-7, "slope": 1e-7,
                                                                          "intercept": 1e-7}),
 ]
