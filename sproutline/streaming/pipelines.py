@@ -3,9 +3,10 @@
 Every sink is keyed by micro-batch id: a batch writes its own folder
 ``.../batch_id=<n>`` in overwrite mode, so when a query restarts from its
 checkpoint and replays its last batch, the replay replaces that batch's output
-instead of adding to it. Tables maintained by streaming aggregations are
-written in update mode as per-batch changelogs (the rows a batch changed) and
-read back as the latest version of each key.
+instead of adding to it. Tables with one row per device, field or error are
+merged into snapshots (:mod:`~sproutline.streaming.snapshots`). The hourly
+series, which grows with time, is written in update mode as a changelog (the
+rows a batch changed) and read back as the latest version of each hour.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from sproutline.operators.decode import decode_readings, default_device, default
 from sproutline.operators.rolling import anomaly_candidates, flag_anomalies, timeseries_points
 from sproutline.sources.sinks import anomaly_alerts
 from sproutline.sources.tables import scan_sensor_topics
-from sproutline.streaming.rolling_batches import remove_tail, score_micro_batch
+from sproutline.streaming.rolling_batches import score_micro_batch
 from sproutline.streaming.rolling_state import stream_rolling_scores
+from sproutline.streaming.snapshots import merge_batch, read_keyed_table
 
 DEFAULT_TRIGGER = "30 seconds"
 SCORE_COLUMNS = ("topic", "partition", "offset", "kafka_time", "device_id", "field_id", "parameter", "value",
@@ -70,7 +72,7 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
     * ``points``: time-series points, partitioned by UTC date and parameter;
     * ``alerts``: JSON anomaly alerts for the anomaly-candidates topic;
     * ``scores``: the full rolling statistics of every reading;
-    * ``anomaly_counts``: per (field, parameter) reading and anomaly counts of the batch.
+    * ``anomaly_counts``: running reading and anomaly counts per field and parameter.
 
     ``method`` picks how a key's latest readings travel between batches:
     ``"blocks"`` (few, hot keys such as the parameter alone) keeps them in a
@@ -85,7 +87,6 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
         raise ValueError("method must be 'blocks' or 'state'")
     source = decoded_readings(records) if method == "blocks" else scored_stream(records, keys)
     state_root = f"{checkpoint.rstrip('/')}/rolling_tail"
-    tails_written: list[int] = []  # by this run; older runs' tails are left alone
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = None
@@ -94,13 +95,13 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
             # numbered rows); keep the decoded rows so the JSON is parsed once.
             decoded = batch.persist()
             batch = flag_anomalies(score_micro_batch(decoded, batch_id, state_root, keys=keys))
-            tails_written.append(batch_id)
-            kept = int(batch.sparkSession.conf.get("spark.sql.streaming.minBatchesToRetain"))
-            for old in [b for b in tails_written if b < batch_id - kept]:
-                remove_tail(batch.sparkSession, state_root, old)
-                tails_written.remove(old)
         batch.persist()
         try:
+            counts = batch.select(
+                F.col("field_key").alias("field_id"), "parameter", F.lit(1).cast("long").alias("readings"),
+                F.col("is_anomaly").cast("long").alias("anomalies"), F.when(F.col("is_anomaly"), F.col("kafka_time")).alias("last_anomaly_at"))
+            merge_batch(counts, batch_id, f"{output}/anomaly_counts", ["field_id", "parameter"],
+                        {"readings": F.sum, "anomalies": F.sum, "last_anomaly_at": F.max})
             if batch.count() == 0:
                 return
             points = timeseries_points(batch).withColumn("date", utc_date(F.col("time")))
@@ -114,11 +115,6 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
                          "parameter", F.col("v").alias("value"), "window_count", "rolling_mean",
                          "rolling_std", "zscore", "delta_value", "is_anomaly") \
                  .write.mode("overwrite").parquet(_batch_path(output, "scores", batch_id))
-            (batch.groupBy(F.col("field_key").alias("field_id"), "parameter")
-             .agg(F.count(F.lit(1)).alias("readings"),
-                  F.count(F.when(F.col("is_anomaly"), 1)).alias("anomalies"),
-                  F.max(F.when(F.col("is_anomaly"), F.col("kafka_time"))).alias("last_anomaly_at"))
-             .write.mode("overwrite").parquet(_batch_path(output, "anomaly_counts", batch_id)))
         finally:
             batch.unpersist()
             if decoded is not None:
@@ -163,11 +159,8 @@ def read_scores(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_anomaly_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Running reading and anomaly counts per field and parameter (all batches so far)."""
-    return (spark.read.parquet(f"{output}/anomaly_counts")
-            .groupBy("field_id", "parameter")
-            .agg(F.sum("readings").alias("readings"), F.sum("anomalies").alias("anomalies"),
-                 F.max("last_anomaly_at").alias("last_anomaly_at")))
+    """Running reading and anomaly counts per field and parameter, as of the latest batch."""
+    return read_keyed_table(spark, f"{output}/anomaly_counts")
 
 
 # ---------------------------------------------------------------- ingestion
@@ -243,14 +236,21 @@ def read_latest(spark: SparkSession, output: str, table: str, keys: Sequence[str
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def _merging(output: str, keys: Sequence[str], merge: dict):
+    return lambda batch, batch_id: merge_batch(batch, batch_id, output, keys, merge)
+
+
 def start_dead_letter_counts(messages: DataFrame, envelopes: DataFrame, output: str, checkpoint: str,
                              trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Running dead-letter counts per source and error, updated every micro-batch."""
-    dead = ingest.ingest_feeds(messages, envelopes).where(F.col("topic") == DEAD_LETTER_TOPIC)
-    counts = dead.groupBy("source", "error").agg(F.count(F.lit(1)).alias("dead_letters"),
-                                                  F.max("received_at").alias("last_received"))
-    return _start(counts, _changelog_writer(output, "dead_letter_counts"), checkpoint, trigger,
-                  available_now, output_mode="update")
+    dead = ingest.ingest_feeds(messages, envelopes).where(F.col("topic") == DEAD_LETTER_TOPIC).select(
+        "source", "error", F.lit(1).cast("long").alias("dead_letters"), F.col("received_at").alias("last_received"))
+    write = _merging(f"{output}/dead_letter_counts", ["source", "error"], {"dead_letters": F.sum, "last_received": F.max})
+    return _start(dead, write, checkpoint, trigger, available_now)
+
+
+def read_dead_letter_counts(spark: SparkSession, output: str) -> DataFrame:
+    return read_keyed_table(spark, f"{output}/dead_letter_counts")
 
 
 def _decoded_stream(records: DataFrame) -> DataFrame:
@@ -261,30 +261,31 @@ def start_latest_readings(records: DataFrame, output: str, checkpoint: str,
                           trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Keyed current-value table: latest reading per (field, parameter) by record order,
     so a late record with an earlier time never replaces a newer one."""
-    readings = _decoded_stream(records).where(F.col("parameter").isNotNull() & F.col("value").isNotNull())
-    order = F.struct(*RECORD_ORDER)
-    latest = (readings.groupBy(default_field(F.col("field_id")).alias("field_id"), "parameter")
-              .agg(F.max_by(F.struct("device_id", "value", "unit", *RECORD_ORDER), order).alias("_r")))
-    return _start(latest, _changelog_writer(output, "latest_readings"), checkpoint, trigger,
-                  available_now, output_mode="update")
+    readings = _decoded_stream(records).where(F.col("parameter").isNotNull() & F.col("value").isNotNull()).select(
+        default_field(F.col("field_id")).alias("field_id"), "parameter",
+        F.struct(*RECORD_ORDER, "device_id", "value", "unit").alias("latest"))
+    write = _merging(f"{output}/latest_readings", ["field_id", "parameter"], {"latest": F.max})
+    return _start(readings, write, checkpoint, trigger, available_now)
 
 
 def read_latest_readings(spark: SparkSession, output: str) -> DataFrame:
-    t = read_latest(spark, output, "latest_readings", ["field_id", "parameter"])
-    return t.select("field_id", "parameter", "_r.device_id", "_r.value", "_r.unit", "_r.kafka_time",
-                    "_r.topic", "_r.partition", "_r.offset")
+    return read_keyed_table(spark, f"{output}/latest_readings").select(
+        "field_id", "parameter", *(f"latest.{c}" for c in ("device_id", "value", "unit", *RECORD_ORDER)))
 
 
 def start_device_registry(records: DataFrame, output: str, checkpoint: str,
                           trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Keyed device registry: first and last seen, record count and last reported field."""
-    decoded = _decoded_stream(records)
-    registry = (decoded.groupBy(default_device(F.col("device_id")).alias("device_id"))
-                .agg(F.min("kafka_time").alias("first_seen"), F.max("kafka_time").alias("last_seen"),
-                     F.count(F.lit(1)).alias("records"),
-                     F.max_by(F.col("field_id"), F.struct(*RECORD_ORDER)).alias("last_field_id")))
-    return _start(registry, _changelog_writer(output, "device_registry"), checkpoint, trigger,
-                  available_now, output_mode="update")
+    seen = _decoded_stream(records).select(
+        default_device(F.col("device_id")).alias("device_id"), F.col("kafka_time").alias("first_seen"), F.col("kafka_time").alias("last_seen"),
+        F.lit(1).cast("long").alias("records"), F.struct(*RECORD_ORDER, "field_id").alias("latest"))
+    write = _merging(f"{output}/device_registry", ["device_id"], {"first_seen": F.min, "last_seen": F.max, "records": F.sum, "latest": F.max})
+    return _start(seen, write, checkpoint, trigger, available_now)
+
+
+def read_device_registry(spark: SparkSession, output: str) -> DataFrame:
+    return read_keyed_table(spark, f"{output}/device_registry").select(
+        "device_id", "first_seen", "last_seen", "records", F.col("latest.field_id").alias("last_field_id"))
 
 
 def start_hourly_downsample(records: DataFrame, output: str, checkpoint: str,

@@ -6,7 +6,7 @@ each micro-batch is scored with the batch scorer instead, which cuts a key's
 rows into bounded blocks:
 
 * the *tail* table holds each key's latest ``size - 1`` readings after batch
-  ``n`` (one Parquet folder per batch id);
+  ``n`` (a snapshot per batch, see :mod:`~sproutline.streaming.snapshots`);
 * batch ``n`` reads tail ``n - 1``, puts those rows in front of its own rows
   (rows sort by the batch they came in, then in record order, which is how the
   stateful scorer orders them, so late records keep their place), scores the union exactly with
@@ -18,9 +18,9 @@ rows into bounded blocks:
 
 A replayed batch reads the same tail ``n - 1`` and overwrites tail ``n``, so
 its scores and the next state do not change. Batch ``n`` needs only tail
-``n - 1``; the stream keeps as many tails as Spark keeps batches of checkpoint
-history (``spark.sql.streaming.minBatchesToRetain``), so that it can be rolled
-back as far, and removes older ones it wrote. The tail grows with the number
+``n - 1``; the tails of the last ``TAILS`` batches are there, as many as Spark
+keeps of a checkpoint's history by default, so that the stream can be set
+back as far. The tail grows with the number
 of keys (``keys x (size - 1)`` rows), not with the data; streams keyed by
 something with many values (field and parameter) should use the stateful
 scorer, whose state store checkpoints only the keys a batch changed.
@@ -30,26 +30,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.config import RECORD_ORDER, WINDOW_SIZE
 from sproutline.operators.rolling import DEFAULT_BLOCK_ROWS, rolling_scores
+from sproutline.streaming.snapshots import read_version, write_version
 
+TAILS = 100
 _SEQ = "_seq"
 
 
-def tail_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
-
-
-def remove_tail(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Delete the tail folder of ``batch_id`` (on whatever file system ``root`` is on)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(tail_path(root, batch_id))
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def score_micro_batch(batch: DataFrame, batch_id: int, state_root: str,
                       keys: Sequence[str] = ("parameter",), order: Sequence[str] = RECORD_ORDER,
                       value: str = "v", size: int = WINDOW_SIZE,
@@ -69,15 +60,14 @@ def score_micro_batch(batch: DataFrame, batch_id: int, state_root: str,
     cols = batch.columns
     current = batch.withColumn(_SEQ, F.lit(batch_id))
     if batch_id > 0:
-        prior = spark.read.parquet(tail_path(state_root, batch_id - 1)).select(_SEQ, *carried)
+        prior = read_version(spark, state_root, batch_id - 1, TAILS).select(_SEQ, *carried)
         union = prior.unionByName(current, allowMissingColumns=True)
     else:
         union = current
 
     latest = Window.partitionBy(*keys).orderBy(F.col(_SEQ).desc(), *[F.col(c).desc() for c in order])
-    (union.select(_SEQ, *carried, F.row_number().over(latest).alias("_rank"))
-          .where(F.col("_rank") < size).drop("_rank")
-          .write.mode("overwrite").parquet(tail_path(state_root, batch_id)))
+    tail = union.select(_SEQ, *carried, F.row_number().over(latest).alias("_rank")).where(F.col("_rank") < size).drop("_rank")
+    write_version(tail, state_root, batch_id, TAILS)
 
     scored = rolling_scores(union, keys=keys, order=[_SEQ, *order], value=value, size=size,
                             block_rows=block_rows, positions_path=f"{state_root.rstrip('/')}/_positions")

@@ -16,6 +16,7 @@ from sproutline.operators.rolling import flag_anomalies, rolling_scores
 from sproutline.schemas import SENSOR_RECORDS
 from sproutline.sources.tables import read_table_stream
 from sproutline.streaming import pipelines as P
+from sproutline.streaming import rolling_batches
 from sproutline.streaming.rolling_state import window_statistics
 
 T0 = dt.datetime(2026, 3, 1)
@@ -103,23 +104,15 @@ def test_late_batch_scores_alike_with_both_methods(spark):
         assert (count, change) == (found["state"][key][0], pytest.approx(found["state"][key][1])), key
 
 
-def test_old_tails_removed_without_changing_scores(spark):
-    spark.conf.set("spark.sql.streaming.minBatchesToRetain", "1")
+def test_folders_are_reused_without_changing_scores(spark, monkeypatch):
+    monkeypatch.setattr(rolling_batches, "TAILS", 2)
     rows = made_up_records(600)
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src, out, chk = f"{run}/src", f"{run}/out", f"{run}/chk"
-    write_slices(spark, rows[:300], src, [50, 150, 200])
+    write_slices(spark, rows, src, [50, 150, 200, 300, 400, 500])
     P.start_scoring(read_table_stream(spark, src, "sensor_records", 1), out, chk,
                     available_now=True).awaitTermination()
-    write_slices(spark, rows[300:], f"{run}/src2", [100, 200])
-    for name in sorted(os.listdir(f"{run}/src2")):
-        os.replace(f"{run}/src2/{name}", f"{src}/later-{name}")
-    P.start_scoring(read_table_stream(spark, src, "sensor_records", 1), out, chk,
-                    available_now=True).awaitTermination()
-    tails = sorted(int(n.split("=")[1]) for n in os.listdir(f"{chk}/rolling_tail") if n.startswith("batch_id="))
-    # each run removes only the tails it wrote, keeping the latest two
-    assert tails == [2, 3, 5, 6]
-    spark.conf.unset("spark.sql.streaming.minBatchesToRetain")
+    assert sorted(n for n in os.listdir(f"{chk}/rolling_tail") if n.startswith("turn=")) == ["turn=0", "turn=1"]
     expected = batch_scores(spark, rows, ("parameter",))
     streamed = P.read_scores(spark, out).collect()
     assert len(streamed) == len(expected)
