@@ -12,8 +12,10 @@ into all its pairs:
    still occurs in different components, the documents are points in an R-tree:
    shingles are hashed into groups, and the group counts are the coordinates.
    The sum of the coordinates' minima bounds the overlap of two sets, and of a
-   set with all those below a node.
-4. Pairs that pass the bound are compared in full.
+   set with all those below a node. What passes must also be possible by the
+   two sets' parities (each element of only one of them flips one bit) and by
+   what follows the shared shingle in either set.
+4. Pairs that pass the bounds are compared in full.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from sproutline.llm.scratch import materialise
 from sproutline.llm.word_windows import merged
 
 GROUPS = 64  # coordinates of a point
+PARITY_BITS = 1024
 SEEDS = 4  # least hashes in step 2
 SMALL = 32  # points; the pairs of such a group are bounded without a tree
 LEAF = 512  # points in a leaf of the R-tree
@@ -63,7 +66,24 @@ def prefix_length(size: int, least: Fraction) -> int:
 
 
 def count_vector(hashes: np.ndarray) -> np.ndarray:
-    return np.bincount((hashes >> np.uint64(40)) % np.uint64(GROUPS), minlength=GROUPS).astype(np.int32)
+    """How many elements fall into each group, in the smallest type that holds the counts."""
+    counts = np.bincount((hashes >> np.uint64(40)) % np.uint64(GROUPS), minlength=GROUPS)
+    return counts.astype(np.min_scalar_type(int(counts.max())))
+
+
+def read_counts(column: pa.ChunkedArray) -> np.ndarray:
+    """Rows of counts, written in different types."""
+    values = column.to_pylist()
+    sizes, counts = np.array([len(v) // GROUPS for v in values]), np.empty((len(values), GROUPS), np.int32)
+    for size in np.unique(sizes):
+        own = np.flatnonzero(sizes == size)
+        counts[own] = np.frombuffer(b"".join([values[i] for i in own]), f"u{size}").reshape(-1, GROUPS)
+    return counts
+
+
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` groups, whether it has an odd number of elements."""
+    return np.packbits(np.bincount((hashes >> np.uint64(20)) % np.uint64(PARITY_BITS), minlength=PARITY_BITS).astype(np.uint8) & 1)
 
 
 class CountTree:
@@ -91,7 +111,7 @@ class CountTree:
 
 
 def described(docs: DataFrame, size: int, least: Fraction) -> DataFrame:
-    """``doc_id, n_shingles, set_key, counts, seeds, first``: each document's set in brief."""
+    """``doc_id, n_shingles, set_key, counts, parity, seeds, first``: each document's set in brief."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns = np.arange(1, 2 * SEEDS, 2, dtype=np.uint64) * FIRST
         for batch in batches:
@@ -102,13 +122,13 @@ def described(docs: DataFrame, size: int, least: Fraction) -> DataFrame:
                     seeds = [int((hashes * turn).min().view(np.int64)) for turn in turns] if len(hashes) else []
                     first = hashes[:prefix_length(len(hashes), least)] if len(hashes) else hashes
                     rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), count_vector(hashes).tobytes(),
-                                 seeds, first.view(np.int64)))
-                types = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+                                 parities(hashes).tobytes(), seeds, first.view(np.int64)))
+                types = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
-                                                 ["doc_id", "n_shingles", "set_key", "counts", "seeds", "first"])
+                                                 ["doc_id", "n_shingles", "set_key", "counts", "parity", "seeds", "first"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, set_key binary, counts binary, seeds array<bigint>, first array<bigint>")
+        describe, "doc_id bigint, n_shingles bigint, set_key binary, counts binary, parity binary, seeds array<bigint>, first array<bigint>")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction) -> DataFrame:
@@ -136,7 +156,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction)
 
 
 def prefix_rows(docs: DataFrame, frequent: np.ndarray, size: int, least: Fraction) -> DataFrame:
-    """``doc_id, component, shingle``: a row for each of a set's first shingles, the frequent ones last."""
+    """``doc_id, component, shingle, place``: a row for each of a set's first shingles, the frequent ones last."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,58 +168,82 @@ def prefix_rows(docs: DataFrame, frequent: np.ndarray, size: int, least: Fractio
                     often = found_in(hashes, common)
                     first = np.concatenate([hashes[~often], hashes[often]])[:prefix_length(len(hashes), least)]
                     names = [pa.array(np.full(len(first), batch.column(c)[row].as_py(), np.int64)) for c in ("doc_id", "component")]
-                    yield pa.RecordBatch.from_arrays([*names, pa.array(first.view(np.int64))], ["doc_id", "component", "shingle"])
-
-    return docs.select("doc_id", "component", "text").mapInArrow(merged(choose), "doc_id bigint, component bigint, shingle bigint")
-
-
-def close_neighbours(keys: np.ndarray, ids: np.ndarray, components: np.ndarray, points: np.ndarray, least: Fraction):
-    """Pairs of rows with equal ``keys`` (sorted) that pass the bound: the leaf step for many small groups at once."""
-    sizes = points.sum(axis=1)
-    for distance in range(1, SMALL):
-        left = np.flatnonzero(keys[distance:] == keys[:-distance])
-        if not len(left):
-            return
-        left = left[components[left] != components[left + distance]]
-        right = left + distance
-        near = np.minimum(points[left], points[right]).sum(axis=1) >= least_overlap(sizes[left] + sizes[right], 0, least)
-        yield ids[left[near]], ids[right[near]]
-
-
-def tree_neighbours(ids: np.ndarray, components: np.ndarray, points: np.ndarray, least: Fraction):
-    """The same for one large group, by searching its R-tree.
-
-    Rows of the group's largest component need no search of their own: the
-    others find them. So a large class of copies costs as much as it has strangers.
-    """
-    _, which, sizes = np.unique(components, return_inverse=True, return_counts=True)
-    largest = which == sizes.argmax()
-    tree = CountTree(points, np.arange(len(ids)))
-    for row in np.flatnonzero(~largest).tolist():
-        near = np.concatenate([np.empty(0, np.int64), *tree.search(points, row, least)])
-        near = near[(components[near] != components[row]) & (largest[near] | (ids[near] > ids[row]))]
-        yield np.full(len(near), ids[row]), ids[near]
+                    yield pa.RecordBatch.from_arrays([*names, pa.array(first.view(np.int64)), pa.array(np.arange(len(first)))],
+                                                     ["doc_id", "component", "shingle", "place"])
+
+    return docs.select("doc_id", "component", "text").mapInArrow(
+        merged(choose), "doc_id bigint, component bigint, shingle bigint, place bigint")
+
+
+class Candidates:
+    """Documents that share a shingle with others, as arrays with one row for each shingle and document."""
+
+    def __init__(self, table: pa.Table, least: Fraction):
+        self.least = least
+        self.keys, self.ids, self.components = (table[c].to_numpy() for c in ("shingle", "doc_id", "component"))
+        self.points = read_counts(table["counts"])
+        self.parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(len(self.ids), -1)
+        self.sizes = self.points.sum(axis=1)
+        self.rest = self.sizes - table["place"].to_numpy()
+
+    def possible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of rows can be similar, if no earlier shingle is common to both.
+
+        Where one is, the pair is found with that one.
+        """
+        needed = least_overlap(self.sizes[left], self.sizes[right], self.least)
+        apart = np.bitwise_count(self.parity[left] ^ self.parity[right]).sum(axis=1, dtype=np.int64)
+        return ((self.components[left] != self.components[right]) & (np.minimum(self.rest[left], self.rest[right]) >= needed)
+                & (self.sizes[left] + self.sizes[right] - apart >= 2 * needed))
+
+    def close_neighbours(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of ``rows`` with one shingle that pass the bounds: the leaf step for many small groups at once."""
+        keys = self.keys[rows]
+        for distance in range(1, SMALL):
+            same = np.flatnonzero(keys[distance:] == keys[:-distance])
+            if not len(same):
+                return
+            left, right = rows[same], rows[same + distance]
+            near = self.possible(left, right)
+            left, right = left[near], right[near]
+            near = np.minimum(self.points[left], self.points[right]).sum(axis=1) >= least_overlap(
+                self.sizes[left], self.sizes[right], self.least)
+            yield left[near], right[near]
+
+    def tree_neighbours(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for one large group, by searching its R-tree.
+
+        Rows of the group's largest component need no search of their own: the
+        others find them. So a large class of copies costs as much as it has strangers.
+        """
+        _, which, sizes = np.unique(self.components[rows], return_inverse=True, return_counts=True)
+        searched = np.ones(len(self.ids), bool)
+        searched[rows[which == sizes.argmax()]] = False
+        tree = CountTree(self.points, rows)
+        for row in rows[searched[rows]].tolist():
+            near = np.concatenate([np.empty(0, np.int64), *tree.search(self.points, row, self.least)])
+            near = near[~searched[near] | (self.ids[near] > self.ids[row])]
+            left = np.full(len(near), row)
+            kept = self.possible(left, near)
+            yield left[kept], near[kept]
 
 
 def bounded_pairs(rows: DataFrame, least: Fraction) -> DataFrame:
-    """``a, b``: documents of different components that share a shingle and pass the bound."""
+    """``a, b``: documents of different components that share a shingle and pass the bounds."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "shingle", GROUP_ROWS):
-            keys, ids, components = (table[c].to_numpy() for c in ("shingle", "doc_id", "component"))
-            points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
-            _, group, size = np.unique(keys, return_inverse=True, return_counts=True)
-            small = np.flatnonzero(size[group] <= SMALL)
-            found = [*close_neighbours(keys[small], ids[small], components[small], points[small], least)]
+            found = Candidates(table, least)
+            _, group, size = np.unique(found.keys, return_inverse=True, return_counts=True)
+            near = [*found.close_neighbours(np.flatnonzero(size[group] <= SMALL))]
             for large in np.flatnonzero(size > SMALL):
-                own = np.flatnonzero(group == large)
-                found += tree_neighbours(ids[own], components[own], points[own], least)
-            if found:
-                pairs = np.sort(np.stack([np.concatenate(side) for side in zip(*found)], axis=1), axis=1)
+                near += found.tree_neighbours(np.flatnonzero(group == large))
+            if near:
+                pairs = np.sort(np.stack([found.ids[np.concatenate(side)] for side in zip(*near)], axis=1), axis=1)
                 pairs = np.unique(pairs, axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return (rows.select("shingle", "doc_id", "component", "counts").repartition("shingle").sortWithinPartitions("shingle")
-            .mapInArrow(search, "a bigint, b bigint"))
+    return (rows.select("shingle", "doc_id", "component", "place", "counts", "parity").repartition("shingle")
+            .sortWithinPartitions("shingle").mapInArrow(search, "a bigint, b bigint"))
 
 
 def link_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -212,7 +256,7 @@ def link_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5
     """
     brief = materialise(described(docs, size, least), "described")
     sets = (brief.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-            .agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("counts", "seeds", "first"))))
+            .agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("counts", "parity", "seeds", "first"))))
     sets = materialise(sets, "distinct-sets")
 
     seeds = sets.select("doc_id", F.posexplode("seeds").alias("turn", "seed"))
@@ -229,7 +273,7 @@ def link_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5
     first = materialise(prefix_rows(chosen, frequent, size, least), "first-shingles")
     mixed = (first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("shingle"))
-    near = first.join(mixed, "shingle", "left_semi").distinct().join(sets.select("doc_id", "counts"), "doc_id")
+    near = first.join(mixed, "shingle", "left_semi").distinct().join(sets.select("doc_id", "counts", "parity"), "doc_id")
     others = similar_pairs(bounded_pairs(near, least), docs, size, least)
 
     links = seeded.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(others)

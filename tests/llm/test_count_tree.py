@@ -1,18 +1,30 @@
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
-from sproutline.llm.similarity import GROUPS, least_overlap, tree_neighbours
+from sproutline.llm.similarity import Candidates, count_vector, parities
 
 
-def test_tree_finds_every_pair_of_different_components_that_passes_the_bound():
+def test_every_similar_pair_of_different_components_is_found_at_its_first_common_shingle():
     r, least = np.random.default_rng(5), Fraction(4, 5)
-    centres = r.integers(0, 6, (12, GROUPS))
-    points = (centres[r.integers(0, 12, 1500)] + r.integers(0, 3, (1500, GROUPS))).astype(np.int32)
-    ids, components = r.permutation(1500), np.where(r.random(1500) < 0.7, 0, r.integers(0, 90, 1500))
-    found = {frozenset(pair) for a, b in tree_neighbours(ids, components, points, least) for pair in zip(a.tolist(), b.tolist())}
-    sizes, wanted = points.sum(axis=1), set()
-    for row in range(1500):
-        near = np.minimum(points[row], points).sum(axis=1) >= least_overlap(sizes[row] + sizes, 0, least)
-        wanted |= {frozenset((int(ids[row]), int(i))) for i in ids[near & (components != components[row])]}
-    assert found == wanted and wanted
+    centres = [r.integers(1 << 63, size=60, dtype=np.uint64) for _ in range(6)]
+    sets = []
+    for size in r.integers(48, 61, 700):
+        own = r.integers(1 << 63, size=r.integers(0, 9), dtype=np.uint64)
+        sets.append(np.unique(np.concatenate([r.choice(centres[r.integers(6)], size, replace=False), own, [np.uint64(7)]])))
+    ids, components = r.permutation(len(sets)), np.where(r.random(len(sets)) < 0.7, 0, r.integers(0, 90, len(sets)))
+
+    def table(rows, shingle):
+        return pa.table({"shingle": np.full(len(rows), shingle), "doc_id": ids[rows], "component": components[rows],
+                         "place": [int(np.searchsorted(sets[i], shingle)) for i in rows],
+                         "counts": [count_vector(sets[i]).tobytes() for i in rows], "parity": [parities(sets[i]).tobytes() for i in rows]})
+
+    rows = np.arange(len(sets))
+    large, small = Candidates(table(rows, np.uint64(7)), least), Candidates(table(rows[:30], np.uint64(7)), least)
+    pairs = {frozenset((int(large.ids[a]), int(large.ids[b]))) for side in large.tree_neighbours(rows) for a, b in zip(*side)}
+    few = {frozenset((int(small.ids[a]), int(small.ids[b]))) for side in small.close_neighbours(rows[:30]) for a, b in zip(*side)}
+    wanted = {frozenset((int(ids[a]), int(ids[b]))): a < 30 and b < 30 for a in rows for b in rows[:a] if components[a] != components[b]
+              and 5 * len(np.intersect1d(sets[a], sets[b])) >= 4 * len(np.union1d(sets[a], sets[b]))}
+    assert wanted and pairs >= set(wanted) and few >= {pair for pair, early in wanted.items() if early}
+    assert len(pairs) < 2 * len(wanted) + 50
