@@ -30,6 +30,7 @@ from sproutline.llm.tokenizing import Remembered
 
 WINDOW = 5  # template words; one changed word breaks as many windows
 LEAST_WORDS = 8  # in matching windows, unless the whole item is shorter
+LEAST_ORDINARY = 4  # words of an item that are not placeholders; an item with fewer could be any text
 COVERAGE = 0.5  # share of an item's windows that must match in one stretch of text
 BLOCK_ITEMS = 20_000  # benchmark items compared in one pass over the documents
 
@@ -92,7 +93,7 @@ def indexed(ids: list, texts: list[str | None]) -> BenchmarkBlock:
     templates = [template(w) for w in words]
     by_length = defaultdict(list)
     for item, forms in enumerate(templates):
-        if len(forms[0]):
+        if np.count_nonzero(forms[0] >= PLACEHOLDERS) >= LEAST_ORDINARY:
             size = min(WINDOW, len(forms[0]))
             hashes, starts = template_windows(forms, size)
             by_length[size].append((hashes, np.full(len(hashes), item), starts))
@@ -178,7 +179,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
 
     The benchmark is compared in blocks of ``BLOCK_ITEMS`` items, each in one
     pass over the documents, so that what executors hold stays bounded. Null or
-    empty texts on either side match nothing; repeated rows are reported each.
+    empty texts on either side match nothing, nor do items that are hardly more
+    than numbers, names and units; repeated rows are reported each.
     """
     blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
     found = None

@@ -21,7 +21,7 @@ def read_tokenizer(path: str) -> str:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, ids array<int>, decoded``: the tokens of each whole text and what they decode to.
+    """``doc_id, ids array<int>``: the tokens of each whole text.
 
     A null or empty text has no tokens. Repeated rows are encoded each.
     """
@@ -32,18 +32,15 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                found = [codec.round_trip(text.as_py() or "") for text in part.column("text")]
-                ids = [np.fromiter(map(int, x[1].split()), np.int32, x[0]) for x in found]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array([x[2] for x in found], pa.string())],
-                    ["doc_id", "ids", "decoded"])
+                ids = [np.frombuffer(codec.encode(text.as_py() or ""), np.int32) for text in part.column("text")]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
 
 
 def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of :func:`encode_documents`,
-    computed where the tokens are, so that only the digests leave the task."""
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of each
+    whole text, encoded and decoded again; only the digests leave the task."""
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -98,6 +99,7 @@ class WordCodec:
         self.special = re.compile("|".join(re.escape(t["content"]) for t in self.spec["added_tokens"]) or r"(?!)")
         self.word_end = self.spec["model"]["end_of_word_suffix"] or ""
         self.words = Remembered(self._word)
+        self.coded = Remembered(self._coded)
 
     @property
     @lru_cache(maxsize=1)
@@ -129,6 +131,18 @@ class WordCodec:
         ids = self.ids(word)
         return len(ids), " ".join(map(str, ids)), self.tokenizer.decode(ids, skip_special_tokens=False)
 
+    def _coded(self, word: str) -> bytes:
+        if LETTERS.fullmatch(word) and len(word) <= UNCUT:
+            return array("i", [t.id for t in word_tokens(self.tokenizer, word.lower())]).tobytes()
+        parts = PIECES.findall(word)
+        if len(parts) > 1 and not self.special.search(word):
+            return b"".join(map(self.coded.__getitem__, parts))
+        return array("i", self.ids(word)).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of the whole text as 32-bit integers."""
+        return b"".join(map(self.coded.__getitem__, text.replace("\n", " ").split(" ")))
+
     def round_trip(self, text: str) -> tuple[int, str, str]:
         """Number of tokens, their ids joined by spaces, and the decoded text."""
         found = [x for x in map(self.words.__getitem__, text.replace("\n", " ").split(" ")) if x[0]]

@@ -32,6 +32,7 @@ def test_codecs_equal_the_library():
     for _ in range(3000):
         text = "".join(r.choice(PARTS) for _ in range(r.randint(0, 14)))
         ids = of_word.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(by_word.encode(text), np.int32).tolist() == ids
         assert by_word.round_trip(text) == (len(ids), " ".join(map(str, ids)), of_word.decode(ids, skip_special_tokens=False))
         assert np.frombuffer(by_byte.encode(text), by_byte.dtype).tolist() == of_byte.encode(text, add_special_tokens=False).ids
     for _ in range(30):  # words long enough for tree concatenation
@@ -96,6 +97,12 @@ def test_contamination(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7)}
 
 
+def test_items_of_placeholders_match_nothing(spark):
+    items = spark.createDataFrame([(1, "42"), (2, "5 km in Dover"), (3, "")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "He has 9 dogs."), (2, "42"), (3, "5 km in Dover")], SCHEMA)
+    assert find_contamination(docs, items).count() == 0
+
+
 def test_contamination_with_small_edits(spark):
     item = "A train leaves Dover at 9 and covers 120 km in 2 hours before a guard asks how fast it went on the way to the coast"
     edits = [("covers", "then covers"), ("km in", "km"), ("Dover", "New York"), ("a guard", "the guard"), ("before a", "before"), ("2 hours", "5 6 hours")]
