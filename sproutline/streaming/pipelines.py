@@ -27,6 +27,7 @@ from sproutline.sources.sinks import anomaly_alerts
 from sproutline.sources.tables import scan_sensor_topics
 from sproutline.streaming.rolling_batches import score_micro_batch
 from sproutline.streaming.rolling_state import stream_rolling_scores
+from sproutline.streaming.silence import silence_events
 from sproutline.streaming.snapshots import merge_batch, read_keyed_table
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -288,6 +289,23 @@ def read_device_registry(spark: SparkSession, output: str) -> DataFrame:
         "device_id", "first_seen", "last_seen", "records", F.col("latest.field_id").alias("last_field_id"))
 
 
+def start_silence_alerts(records: DataFrame, output: str, checkpoint: str, silence_hours: float = 6.0,
+                         trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
+    """Raise an alert when a device has sent nothing for ``silence_hours``, and close it when it
+    reports again. Each micro-batch appends its events to ``silences``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = silence_events(batch, batch_id, f"{output}/last_seen", silence_hours)
+        events.write.mode("overwrite").parquet(_batch_path(output, "silences", batch_id))
+
+    return _start(_decoded_stream(records).select("device_id", "kafka_time"), write, checkpoint, trigger, available_now)
+
+
+def read_silences(spark: SparkSession, output: str) -> DataFrame:
+    """Every silence so far; ``resumed_at`` is null while it lasts."""
+    return (spark.read.schema("device_id string, last_seen timestamp, resumed_at timestamp, batch_id long").parquet(f"{output}/silences")
+            .groupBy("device_id", "last_seen").agg(F.max("resumed_at").alias("resumed_at")))
+
+
 def start_hourly_downsample(records: DataFrame, output: str, checkpoint: str,
                             trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Hourly count, mean, min and max per field and parameter.
