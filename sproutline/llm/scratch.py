@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.session import scratch_root
+from sproutline.session import delete_at_exit, scratch_root
 from sproutline.sources.tables import table_path
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -19,17 +18,13 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``, deleted when the application ends."""
-    path = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
-    atexit.register(_delete, spark, path)
-    return path
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    if spark.sparkContext._jsc is None:
-        return  # the session was stopped first: nothing can reach the folder any more
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    """A path in a new folder under ``spark.checkpoint.dir``, which is deleted when the
+    application ends, whether or not its session was stopped first."""
+    folder = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
+    delete_at_exit(spark, folder)
+    return f"{folder}/data"
 
 
 def materialise(df: DataFrame, label: str) -> DataFrame:
