@@ -52,24 +52,45 @@ CHECKS = {
 }
 
 
+SPANS = "array<struct<start:int,end:int,value:string>>"
+
+
+def placed(pairs: Column) -> Column:
+    """``at, found``: length of all ``pairs`` of gap and value, and the values with their places in it."""
+    def step(done: Column, pair: Column) -> Column:
+        start = done["at"] + pair["gap"]
+        end = start + F.length(pair["value"])
+        return F.struct(end.alias("at"), F.concat(done["found"], F.array(
+            F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("found"))
+
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.expr("array()").cast(SPANS).alias("found")), step)
+
+
 def matches(text: Column, pattern: Column) -> Column:
     """``array<struct<start, end, value>>`` of a pattern's matches, in code points.
 
-    The text between matches gives their positions.
+    The text between matches gives their positions. Each step of a running sum
+    copies what it has so far, so matches are placed in blocks first, and then
+    the blocks: a text may have a hundred thousand matches.
     """
     found = F.regexp_extract_all(text, pattern, F.lit(0))
-    empty = F.expr("array()").cast("array<struct<start:int,end:int,value:string>>")
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     pairs = F.zip_with(gaps, found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        end = start + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("found"))
+    def in_blocks(pairs: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(pairs))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(pairs), size)
+        return F.aggregate(
+            F.transform(starts, lambda start: placed(F.slice(pairs, start, size))),
+            F.struct(F.lit(0).alias("at"), F.expr("array()").cast(f"array<{SPANS}>").alias("found")),
+            lambda done, block: F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["found"], F.array(
+                F.transform(block["found"], lambda m: F.struct((m["start"] + done["at"]).alias("start"), (m["end"] + done["at"]).alias("end"),
+                                                               m["value"].alias("value"))))).alias("found")),
+            lambda done: F.flatten(done["found"]))
 
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda done: done["found"])
-    return F.when(F.size(found) > 0, spans).otherwise(empty)
+    # The array around the pairs has them computed once, not for every block.
+    spans = F.element_at(F.transform(F.array(pairs), in_blocks), 1)
+    return F.when(F.size(found) > 0, spans).otherwise(F.expr("array()").cast(SPANS))
 
 
 def checked_spans(text: Column, kind: str) -> Column:
@@ -117,7 +138,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISC
     pairs = (near.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("n_both"), F.count_distinct("context").alias("contexts"))
              .where(F.col("contexts") >= LEAST_CONTEXTS)
              .join(entities.where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts"), "entity"))
-    total = F.lit(float(max(2, found.count())))
+    total = F.lit(float(max(2, found.select("text_key").distinct().count())))
     texts = docs.groupBy(text_key().alias("text_key")).agg(F.any_value("text").alias("text"))
     counts = texts.select(F.explode(words(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     telling = pairs.join(counts, "term").where(discloses(total, F.col("n_term"), disclosure)).select("term").distinct()

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from sproutline.llm import tokenizing
 from sproutline.llm.decontamination import find_contamination
 from sproutline.llm.languages import identify_languages, learn_languages
-from sproutline.llm.personal_data import sanitise, span_report
+from sproutline.llm.personal_data import PATTERNS, matches, sanitise, span_report
 from sproutline.llm.secrets import scan_secrets
 from sproutline.llm.token_files import read_token_digests, write_token_files
 from tests.conftest import data_dir
@@ -73,6 +74,22 @@ def test_short_names_disclose(spark):
     assert found[10] == ""
 
 
+def test_copies_make_no_terms_disclosing(spark):
+    docs = [(i, f"note {w} by Quintrell Ashby, q.ashby@example.org, {w}x") for i, w in enumerate("oak elm fir ash yew".split())]
+    docs += [(10 + i, f"a note of day {w}") for i, w in enumerate("one two six ten".split())]
+    once = {r.doc_id: r.spans for r in span_report(spark.createDataFrame(docs, SCHEMA)).collect()}
+    copies = docs + [(100 + i, docs[-1][1]) for i in range(400)]
+    found = {r.doc_id: r.spans for r in span_report(spark.createDataFrame(copies, SCHEMA)).collect()}
+    assert {i: found[i] for i in once} == once
+
+
+def test_places_of_very_many_matches(spark):
+    text = "é 10.0.0.1 x, " * 5000
+    row = spark.createDataFrame([(text,), ("no match",), (None,)], "text string").select(matches(F.col("text"), F.lit(PATTERNS["ip"])).alias("m")).collect()
+    assert [(m.start, m.end, m.value) for m in row[0].m] == [(m.start(), m.end(), m[0]) for m in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", text)]
+    assert row[1].m == []
+
+
 def test_secrets(spark):
     token = "Zk3vQ9xT7bLm2Rp8Wd5Y"
     docs = [(1, "Password = 'hunter22' "), (2, f"user=carla {token} at https://db.example.org"), (3, f"{token} alone"), (4, None)]
