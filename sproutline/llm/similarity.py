@@ -15,7 +15,9 @@ into all its pairs:
    set with all those below a node. What passes must also be possible by the
    two sets' parities (each element of only one of them flips one bit) and by
    what follows the shared shingle in either set.
-4. Pairs that pass the bounds are compared in full.
+4. Pairs that pass the bounds are compared in full. First only those with one
+   document of each shingle's group, which join most of what is left of large
+   groups of near copies; then all pairs that are still in different components.
 """
 
 from __future__ import annotations
@@ -196,6 +198,18 @@ class Candidates:
         return ((self.components[left] != self.components[right]) & (np.minimum(self.rest[left], self.rest[right]) >= needed)
                 & (self.sizes[left] + self.sizes[right] - apart >= 2 * needed))
 
+    def centre_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each row with the first one of its shingle, where both pass the bounds."""
+        _, first, group = np.unique(self.keys, return_index=True, return_inverse=True)
+        left, right = first[group], np.arange(len(self.ids))
+        near = self.possible(left, right)
+        return self.overlapping(left[near], right[near])
+
+    def overlapping(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose points allow enough overlap."""
+        near = np.minimum(self.points[left], self.points[right]).sum(axis=1) >= least_overlap(self.sizes[left], self.sizes[right], self.least)
+        return left[near], right[near]
+
     def close_neighbours(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of ``rows`` with one shingle that pass the bounds: the leaf step for many small groups at once."""
         keys = self.keys[rows]
@@ -205,10 +219,7 @@ class Candidates:
                 return
             left, right = rows[same], rows[same + distance]
             near = self.possible(left, right)
-            left, right = left[near], right[near]
-            near = np.minimum(self.points[left], self.points[right]).sum(axis=1) >= least_overlap(
-                self.sizes[left], self.sizes[right], self.least)
-            yield left[near], right[near]
+            yield self.overlapping(left[near], right[near])
 
     def tree_neighbours(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The same for one large group, by searching its R-tree.
@@ -228,14 +239,15 @@ class Candidates:
             yield left[kept], near[kept]
 
 
-def bounded_pairs(rows: DataFrame, least: Fraction) -> DataFrame:
-    """``a, b``: documents of different components that share a shingle and pass the bounds."""
+def bounded_pairs(rows: DataFrame, least: Fraction, centres: bool = False) -> DataFrame:
+    """``a, b``: documents of different components that share a shingle and pass the bounds;
+    with ``centres`` only the pairs with one document of each shingle."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "shingle", GROUP_ROWS):
             found = Candidates(table, least)
             _, group, size = np.unique(found.keys, return_inverse=True, return_counts=True)
-            near = [*found.close_neighbours(np.flatnonzero(size[group] <= SMALL))]
-            for large in np.flatnonzero(size > SMALL):
+            near = [found.centre_pairs()] if centres else [*found.close_neighbours(np.flatnonzero(size[group] <= SMALL))]
+            for large in np.flatnonzero(size > SMALL) if not centres else ():
                 near += found.tree_neighbours(np.flatnonzero(group == large))
             if near:
                 pairs = np.sort(np.stack([found.ids[np.concatenate(side)] for side in zip(*near)], axis=1), axis=1)
@@ -243,7 +255,7 @@ def bounded_pairs(rows: DataFrame, least: Fraction) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return (rows.select("shingle", "doc_id", "component", "place", "counts", "parity").repartition("shingle")
-            .sortWithinPartitions("shingle").mapInArrow(search, "a bigint, b bigint"))
+            .sortWithinPartitions("shingle", "doc_id").mapInArrow(search, "a bigint, b bigint"))
 
 
 def link_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -271,13 +283,20 @@ def link_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5
               .withColumn("component", F.coalesce("component", "doc_id")))
     chosen = docs.select("doc_id", "text").join(labels.hint("shuffle_hash"), "doc_id")
     first = materialise(prefix_rows(chosen, frequent, size, least), "first-shingles")
-    mixed = (first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle"))
-    near = first.join(mixed, "shingle", "left_semi").distinct().join(sets.select("doc_id", "counts", "parity"), "doc_id")
-    others = similar_pairs(bounded_pairs(near, least), docs, size, least)
 
-    links = seeded.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(others)
-    final = connected_components(links)
+    def apart(rows: DataFrame) -> DataFrame:
+        mixed = (rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("shingle"))
+        return rows.join(mixed, "shingle", "left_semi").distinct().join(sets.select("doc_id", "counts", "parity"), "doc_id")
+
+    def joined(components: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        return connected_components(links.unionByName(similar_pairs(pairs, docs, size, least)))
+
+    centred = materialise(joined(seeded, bounded_pairs(apart(first), least, centres=True)), "centre-components")
+    relabelled = (first.drop("component").join(centred.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .withColumn("component", F.coalesce("component", "doc_id")))
+    final = joined(centred, bounded_pairs(apart(relabelled), least))
     classes = sets.select("set_key", "doc_id").join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return (brief.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
