@@ -15,22 +15,23 @@ def least_neighbour(links: DataFrame) -> DataFrame:
     return links.join(least, "source")
 
 
+def only_stars(links: DataFrame) -> bool:
+    """Whether each source has one target, and no target is a source."""
+    ends = links.select(F.col("source").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        links.select(F.col("target").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out + into > 1 and out > 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links (a, b)``: the smallest node that links lead to.
 
     Alternates large-star and small-star steps, which shorten all paths at once,
-    so that few rounds are needed. Each round is written out; only a row count
-    and a checksum reach the driver.
+    so that few rounds are needed. Each round is written out, and they end as soon
+    as every node has one link, to a node without any.
     """
     stars = materialise(links.where("a <> b").select(F.greatest("a", "b").alias("source"), F.least("a", "b").alias("target"))
                         .distinct(), "links")
-    before = None
-    while True:
-        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("source", "target").cast("decimal(38,0)"))).first()
-        if state == before:
-            return stars.select(F.col("source").alias("node"), F.col("target").alias("component")).unionByName(
-                stars.select(F.col("target").alias("node"), F.col("target").alias("component")).distinct())
-        before = state
+    while not only_stars(stars):
         both = stars.unionByName(stars.select(F.col("target").alias("source"), F.col("source").alias("target")))
         large = (least_neighbour(both).where(F.col("target") > F.col("source"))
                  .select(F.col("target").alias("source"), F.col("least").alias("target")).distinct())
@@ -38,3 +39,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = (small.select(F.col("target").alias("source"), F.col("least").alias("target"))
                  .unionByName(small.select("source", F.col("least").alias("target"))).where("source <> target").distinct())
         stars = materialise(stars, "small-stars")
+    return stars.select(F.col("source").alias("node"), F.col("target").alias("component")).unionByName(
+        stars.select(F.col("target").alias("node"), F.col("target").alias("component")).distinct())
