@@ -5,8 +5,11 @@ short strings in it, so equal windows have equal landmarks. Only windows whose
 landmark occurs again can repeat. The text around such landmarks is gathered by
 landmark, equal pieces as one with a weight, and the Burrows-Wheeler transforms
 of the pieces are merged (see :mod:`merged_bwt`) to find the repeated windows.
-A landmark with more pieces than one merge should hold, such as a line that many
-documents share, has its windows counted one by one instead, spread over all tasks.
+
+A line that many documents share is a landmark with more pieces than one merge
+should hold. Its windows are parted by how far into them the landmark stands, and
+each half is gathered by all the text that its windows have in common, until every
+merge is small enough.
 """
 
 from __future__ import annotations
@@ -16,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.llm.hashing import local_minima, window_hashes
+from sproutline.llm.hashing import found_in, leftmost_smallest, local_minima, window_hashes
 from sproutline.llm.merged_bwt import repeated_starts
 from sproutline.llm.repeated import document_key, keep_repeated, whole_groups
 from sproutline.llm.scratch import materialise
@@ -29,6 +32,12 @@ WINDOW = 200
 SYMBOL = 50  # bytes; divides WINDOW
 LANDMARK = 64  # bytes hashed at each position
 BLOCK_PIECES = 8_000  # pieces whose transforms are merged together
+CHUNK = 5_000  # pieces cut from a text at once
+# ``times`` pieces with ``windows`` windows each begin at ``start``; the landmark stands ``lead`` bytes
+# into a piece, and from ``nearest`` to ``farthest`` bytes into the windows gathered with it.
+PIECES = ("document bigint, start int, windows int, times bigint, landmark bigint, piece bigint, "
+          "lead int, nearest int, farthest int, text binary")
+PIECE_COLUMNS = [column.split()[0] for column in PIECES.split(", ")]
 
 
 def as_bytes(text: pa.Scalar) -> bytes:
@@ -40,56 +49,85 @@ def landmark_hashes(text: bytes) -> np.ndarray:
 
 
 def landmarks(docs: DataFrame, window: int) -> DataFrame:
-    """``document, position, landmark`` of every text with a window."""
+    """``document, landmark, times``: the different landmarks of every text with a window."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(batch.column("text")):
                 text = as_bytes(text)
                 if len(text) >= window:
                     hashes = landmark_hashes(text)
-                    at = local_minima(hashes, window - LANDMARK + 1)
+                    values, times = np.unique(hashes[local_minima(hashes, window - LANDMARK + 1)], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), batch.column("document")[row].as_py(), np.int64)), pa.array(at.astype(np.int32)),
-                         pa.array(hashes[at].view(np.int64))], ["document", "position", "landmark"])
+                        [pa.array(np.full(len(values), batch.column("document")[row].as_py(), np.int64)), pa.array(values.view(np.int64)),
+                         pa.array(times)], ["document", "landmark", "times"])
+
+    return docs.mapInArrow(merged(choose), "document bigint, landmark bigint, times bigint")
+
 
-    return docs.mapInArrow(merged(choose), "document bigint, position int, landmark bigint")
+def owned_windows(hashes: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions that hold the leftmost smallest hash of a window of ``reach`` hashes,
+    and the first and last such window of each."""
+    owner = leftmost_smallest(hashes, reach)
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    return owner[first], first, np.append(first[1:], len(owner)) - 1
 
 
-def owned_windows(hashes: np.ndarray, at: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last window (of ``reach`` hashes) whose leftmost smallest hash stands at each of ``at``."""
-    low, high = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-    for i, position in enumerate(at.tolist()):
-        value = hashes[position]
-        left = hashes[max(0, position - reach + 1):position]
-        right = hashes[position + 1:position + reach]
-        smaller = np.flatnonzero(left <= value)
-        low[i] = max(0, position - reach + 1) + (smaller[-1] + 1 if len(smaller) else 0)
-        smaller = np.flatnonzero(right < value)
-        high[i] = min(position, position + (smaller[0] if len(smaller) else len(right)) - reach + 1)
-    return low, high
+def digests(parts: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(parts)).view(np.int64)
 
 
 def pieces(docs: DataFrame, repeated: DataFrame, window: int) -> DataFrame:
-    """``document, start, windows, landmark, piece, text``: the text that holds the
-    windows of each repeated landmark; ``piece`` is its hash."""
+    """The text that holds the windows of each repeated landmark, as ``PIECES``.
+
+    In periodic text, equal pieces whose windows follow each other are one row.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(batch.column("text")):
-                text, at = as_bytes(text), np.sort(np.array(batch.column("positions")[row].values, np.int64))
+                text, known = as_bytes(text), np.sort(np.array(batch.column("landmarks")[row].values, np.int64).view(np.uint64))
                 hashes = landmark_hashes(text)
-                low, high = owned_windows(hashes, at, window - LANDMARK + 1)
-                some = high >= low
-                at, low, high = at[some], low[some], high[some]
-                parts = [text[a:b + window] for a, b in zip(low.tolist(), high.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), batch.column("document")[row].as_py(), np.int64)), pa.array(low.astype(np.int32)),
-                     pa.array((high - low + 1).astype(np.int32)), pa.array(hashes[at].view(np.int64)),
-                     pa.array(np.array([xxhash.xxh3_64_intdigest(p) for p in parts], np.uint64).view(np.int64)),
-                     pa.array(parts, pa.binary())], ["document", "start", "windows", "landmark", "piece", "text"])
+                at, low, high = owned_windows(hashes, window - LANDMARK + 1)
+                some = np.flatnonzero(found_in(hashes[at], known))
+                for begin in range(0, len(some), CHUNK):
+                    own = some[begin:begin + CHUNK]
+                    parts = [text[a:b + window] for a, b in zip(low[own].tolist(), high[own].tolist())]
+                    names, new = digests(parts), np.ones(len(own), bool)
+                    new[1:] = (names[1:] != names[:-1]) | (low[own[1:]] != high[own[:-1]] + 1)
+                    kept = np.flatnonzero(new)
+                    times, own = np.diff(kept, append=len(own)), own[kept]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(own), batch.column("document")[row].as_py(), np.int64)), pa.array(low[own].astype(np.int32)),
+                         pa.array((high - low + 1)[own].astype(np.int32)), pa.array(times), pa.array(hashes[at[own]].view(np.int64)),
+                         pa.array(names[kept]), pa.array((at - low)[own].astype(np.int32)), pa.array(np.zeros(len(own), np.int32)),
+                         pa.array(np.full(len(own), window - LANDMARK, np.int32)), pa.array([parts[k] for k in kept.tolist()], pa.binary())],
+                        PIECE_COLUMNS)
+
+    known = repeated.groupBy("document").agg(F.collect_set("landmark").alias("landmarks"))
+    return (docs.join(known.hint("shuffle_hash"), "document").select("document", "text", "landmarks")
+            .mapInArrow(merged(cut, 20_000), PIECES))
+
+
+def halves(found: DataFrame, window: int) -> DataFrame:
+    """Each piece in two, by how far into its windows the landmark stands.
 
-    positions = repeated.groupBy("document").agg(F.collect_set("position").alias("positions"))
-    return (docs.join(positions.hint("shuffle_hash"), "document").select("document", "text", "positions")
-            .mapInArrow(merged(cut, 20_000), "document bigint, start int, windows int, landmark bigint, piece bigint, text binary"))
+    All windows of a half hold the landmark and the same stretch of text around
+    it, whose hash is the new landmark. Equal windows stay together. A half with
+    one distance left has whole windows for landmarks.
+    """
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for r in batch.to_pylist():
+                middle = (r["nearest"] + r["farthest"]) // 2
+                for near, far in ((r["nearest"], middle), (middle + 1, r["farthest"])):
+                    first, last = max(0, r["lead"] - far), min(r["windows"] - 1, r["lead"] - near)
+                    if first <= last:
+                        text, common = r["text"][first:last + window], r["text"][r["lead"] - near:r["lead"] - far + window]
+                        rows.append((r["document"], r["start"] + first, last - first + 1, r["times"], *digests([common, text]).tolist(),
+                                     r["lead"] - first, near, far, text))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), batch.schema)], PIECE_COLUMNS)
+
+    return found.select(PIECE_COLUMNS).mapInArrow(part, PIECES)
 
 
 def repeated_in_pieces(texts: DataFrame, window: int) -> DataFrame:
@@ -112,46 +150,28 @@ def repeated_in_pieces(texts: DataFrame, window: int) -> DataFrame:
             .mapInArrow(search, "landmark bigint, piece bigint, first int, count int"))
 
 
-def repeated_by_window(texts: DataFrame, window: int) -> DataFrame:
-    """The same as :func:`repeated_in_pieces`, from a count of each window's hash."""
-    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text in enumerate(batch.column("text")):
-                hashes = window_hashes(np.frombuffer(text.as_py(), np.uint8).astype(np.uint64), window)
-                keys = batch.select(["landmark", "piece", "weight"]).take(pa.array(np.full(len(hashes), row)))
-                yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(np.arange(len(hashes), dtype=np.int32)), pa.array(hashes.view(np.int64))],
-                                                 ["landmark", "piece", "weight", "start", "hash"])
-
-    windows = materialise(texts.mapInArrow(merged(list_windows), "landmark bigint, piece bigint, weight bigint, start int, hash bigint"),
-                          "crowded-windows")
-    often = materialise(windows.groupBy("hash").agg(F.sum("weight").alias("rows")).where(F.col("rows") > 1).select("hash"), "repeated-windows")
-    run = F.col("start") - F.row_number().over(Window.partitionBy("landmark", "piece").orderBy("start"))
-    return (windows.join(often, "hash", "left_semi").withColumn("run", run).groupBy("landmark", "piece", "run")
-            .agg(F.min("start").alias("first"), F.count(F.lit(1)).cast("int").alias("count")).drop("run"))
-
-
 def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     """``document, runs``: where runs of repeated windows begin and how many windows they have."""
     marks = materialise(landmarks(docs, window), "landmarks")
-    found = materialise(pieces(docs, keep_repeated(marks, "landmark"), window), "pieces")
-    weights = materialise(found.groupBy("landmark", "piece").agg(F.count(F.lit(1)).alias("weight")), "piece-weights")
-    # A landmark with a single piece needs no merge: its windows repeat if the piece does.
-    mixed = weights.groupBy("landmark").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1")
-    several = materialise(weights.join(mixed, "landmark"), "mixed-pieces")
-
-    def texts(some: DataFrame) -> DataFrame:
-        return (found.select("landmark", "piece", "text").join(some.drop("pieces"), ["landmark", "piece"])
-                .dropDuplicates(["landmark", "piece"]))
-
-    crowded = F.col("pieces") > BLOCK_PIECES
-    partly = materialise(repeated_in_pieces(texts(several.where(~crowded)), window), "repeated-in-pieces")
-    if not several.where(crowded).isEmpty():
-        partly = partly.unionByName(materialise(repeated_by_window(texts(several.where(crowded)), window), "repeated-by-window"))
-    alone = weights.where("weight > 1").join(several.select("landmark").distinct(), "landmark", "left_anti").select("landmark", "piece")
-    places = found.select("document", "start", "windows", "landmark", "piece")
-    runs = (places.join(partly, ["landmark", "piece"]).select("document", (F.col("start") + F.col("first")).alias("start"), "count")
-            .unionByName(places.join(alone, ["landmark", "piece"], "left_semi").select("document", "start", F.col("windows").alias("count"))))
-    return runs.groupBy("document").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
+    found = materialise(pieces(docs, keep_repeated(marks, "landmark", F.col("times")), window), "pieces")
+    runs = found.where("times > 1").select("document", "start", (F.col("windows") * F.col("times")).cast("int").alias("count"))
+    while True:
+        # One place stands for all equal pieces; as part of the join key it spreads a very common piece.
+        placed = found.withColumn("place", F.xxhash64("document", "start"))
+        weights = materialise(placed.groupBy("landmark", "piece").agg(F.sum("times").alias("weight"), F.min("place").alias("place")), "piece-weights")
+        # A landmark with a single piece needs no merge: its windows repeat if the piece does.
+        mixed = materialise(weights.groupBy("landmark").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1"), "mixed-landmarks")
+        crowded = F.col("pieces") > BLOCK_PIECES
+        texts = (placed.select("landmark", "piece", "place", "text")
+                 .join(weights.join(mixed.where(~crowded), "landmark"), ["landmark", "piece", "place"]))
+        partly = materialise(repeated_in_pieces(texts, window), "repeated-in-pieces")
+        alone = weights.where("weight > 1").join(mixed, "landmark", "left_anti").select("landmark", "piece")
+        places = found.where("times = 1").select("document", "start", "windows", "landmark", "piece")
+        runs = (runs.unionByName(places.join(partly, ["landmark", "piece"]).select("document", (F.col("start") + F.col("first")).alias("start"), "count"))
+                .unionByName(places.join(alone, ["landmark", "piece"], "left_semi").select("document", "start", F.col("windows").alias("count"))))
+        if mixed.where(crowded).isEmpty():
+            return runs.groupBy("document").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
+        found = materialise(halves(found.join(mixed.where(crowded).select("landmark"), "landmark", "left_semi"), window), "halved-pieces")
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:

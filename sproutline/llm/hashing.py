@@ -103,6 +103,17 @@ def local_minima(hashes: np.ndarray, reach: int) -> np.ndarray:
     return np.flatnonzero(sliding(np.concatenate([edge, least, edge]), reach, np.maximum) == hashes)
 
 
+def leftmost_smallest(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """Position of the smallest hash of each window of ``reach`` hashes, the leftmost if it recurs."""
+    if len(hashes) < reach:
+        return np.empty(0, np.int32)
+
+    def smaller(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.where(hashes[right] < hashes[left], right, left)
+
+    return sliding(np.arange(len(hashes), dtype=np.int32), reach, smaller)
+
+
 def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     """Which of ``length`` items lie in a window of ``size`` that begins at one of ``starts``."""
     change = np.zeros(length + 1, np.int64)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.llm.scratch import materialise
@@ -17,13 +17,13 @@ def document_key():
     return F.xxhash64("doc_id", "text")
 
 
-def keep_repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` another row has too.
+def keep_repeated(rows: DataFrame, key: str, times: Column | None = None) -> DataFrame:
+    """The rows whose ``key`` another row has too; a row may count ``times`` times.
 
     Counting combines rows before the shuffle. The counted keys are written, so
     that Spark can split the rows of a very common key among tasks when joining.
     """
-    often = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select(key)
+    often = rows.groupBy(key).agg(F.sum(F.lit(1) if times is None else times).alias("rows")).where(F.col("rows") > 1).select(key)
     return rows.join(materialise(often, "repeated-keys"), key, "left_semi")
 
 

@@ -66,7 +66,14 @@ def test_bytes_around_a_common_line(spark, monkeypatch):
     monkeypatch.setattr(byte_passages, "BLOCK_PIECES", 5)
     monkeypatch.setattr(byte_passages, "repeated_in_pieces", watched)
     test_bytes(spark)
-    assert most[0] <= 5
+    assert len(most) > 1 and max(most) <= 5
+
+
+def test_long_periodic_bytes(spark):
+    line = "".join(random.Random(8).choices("abcdefgh ", k=90))
+    docs = [(1, "-" * 1_000_000), (2, "start " + "=-" * 50_000 + "end"), (3, line * 3), (4, "-" * 199), (5, None)]
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in remove_repeated_bytes(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert found == {1: (1_000_000, 1), 2: (100_000, 1), 3: (0, 0), 4: (0, 0), 5: (0, 0)}
 
 
 def test_merged_transforms():
