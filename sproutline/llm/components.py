@@ -22,6 +22,22 @@ def only_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out + into > 1 and out > 0").isEmpty()
 
 
+def near_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links (a, b)``: a small node that links lead to.
+
+    Takes a fixed few steps instead of searching to the end, so nodes of one
+    component may get different ones, while nodes that get the same one are
+    always joined. That is enough to tell which pairs need no comparison.
+    """
+    both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("a").alias("other")))
+    first = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("component"))
+    second = (both.join(first.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("component").alias("component")))
+    second = materialise(second, "near-components")
+    onward = second.where("node <> component").select(F.col("node").alias("component"), F.col("component").alias("further"))
+    return second.join(onward, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links (a, b)``: the smallest node that links lead to.
 

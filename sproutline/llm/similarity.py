@@ -17,7 +17,8 @@ into all its pairs:
    what follows the shared shingle in either set.
 4. Pairs that pass the bounds are compared in full. First only those with one
    document of each shingle's group, which join most of what is left of large
-   groups of near copies; then all pairs that are still in different components.
+   groups of near copies; then all pairs not yet known to be joined. Only the
+   links of all steps together are followed to the end.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.llm.components import connected_components
+from sproutline.llm.components import connected_components, near_components
 from sproutline.llm.hashing import FIRST, distinct, found_in, text_word_hashes, window_hashes
 from sproutline.llm.repeated import whole_groups
 from sproutline.llm.scratch import materialise
@@ -274,7 +275,8 @@ def link_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5
     seeds = sets.select("doc_id", F.posexplode("seeds").alias("turn", "seed"))
     nearest = seeds.groupBy("turn", "seed").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = seeds.join(nearest, ["turn", "seed"]).where("doc_id > a").select("a", F.col("doc_id").alias("b"))
-    seeded = materialise(connected_components(similar_pairs(stars, docs, size, least)), "seed-components")
+    links = materialise(similar_pairs(stars, docs, size, least), "seed-links")
+    seeded = materialise(near_components(links), "seed-components")
 
     often = (sets.select(F.explode("first").alias("shingle")).groupBy("shingle").count().where(F.col("count") > FREQUENT)
              .orderBy(F.desc("count"), "shingle").limit(FREQUENT_KEPT).select("shingle").toPandas()["shingle"])
@@ -289,14 +291,12 @@ def link_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5
                  .where("low < high").select("shingle"))
         return rows.join(mixed, "shingle", "left_semi").distinct().join(sets.select("doc_id", "counts", "parity"), "doc_id")
 
-    def joined(components: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        return connected_components(links.unionByName(similar_pairs(pairs, docs, size, least)))
-
-    centred = materialise(joined(seeded, bounded_pairs(apart(first), least, centres=True)), "centre-components")
+    links = links.unionByName(materialise(similar_pairs(bounded_pairs(apart(first), least, centres=True), docs, size, least), "centre-links"))
+    centred = materialise(near_components(links), "centre-components")
     relabelled = (first.drop("component").join(centred.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
-    final = joined(centred, bounded_pairs(apart(relabelled), least))
+    links = links.unionByName(similar_pairs(bounded_pairs(apart(relabelled), least), docs, size, least))
+    final = connected_components(links.unionByName(centred.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     classes = sets.select("set_key", "doc_id").join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return (brief.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from sproutline.llm.components import connected_components
+from sproutline.llm.components import connected_components, near_components
 
 
 @pytest.mark.parametrize("links", [
@@ -19,3 +19,6 @@ def test_components(spark, links):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert len(found) == len(component)
     assert {r.node: r.component for r in found} == component
+    near = {r.node: r.component for r in near_components(spark.createDataFrame(links, "a long, b long").where("a <> b")).collect()}
+    assert near.keys() == component.keys()
+    assert all(near[node] <= node and component[near[node]] == component[node] for node in near)
