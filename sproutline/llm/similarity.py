@@ -15,8 +15,8 @@ into all its pairs:
    set with all those below a node. What passes must also be possible by the
    two sets' parities (each element of only one of them flips one bit) and by
    what follows the shared shingle in either set.
-4. Pairs that pass the bounds are compared in full. First only those with one
-   document of each shingle's group, which join most of what is left of large
+4. Pairs that pass the bounds are compared in full. First only those with a
+   typical document of each shingle's group, which join most of what is left of large
    groups of near copies; then all pairs not yet known to be joined. Only the
    links of all steps together are followed to the end.
 """
@@ -187,24 +187,37 @@ class Candidates:
         self.points = read_counts(table["counts"])
         self.parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(len(self.ids), -1)
         self.sizes = self.points.sum(axis=1)
-        self.rest = self.sizes - table["place"].to_numpy()
+        self.place = table["place"].to_numpy()
+        self.rest = self.sizes - self.place
 
-    def possible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which pairs of rows can be similar, if no earlier shingle is common to both.
+    def possible(self, left: np.ndarray, right: np.ndarray, first_shared: bool = True) -> np.ndarray:
+        """Which pairs of rows can be similar; with ``first_shared``, if no earlier shingle is common to both.
 
         Where one is, the pair is found with that one.
         """
         needed = least_overlap(self.sizes[left], self.sizes[right], self.least)
         apart = np.bitwise_count(self.parity[left] ^ self.parity[right]).sum(axis=1, dtype=np.int64)
-        return ((self.components[left] != self.components[right]) & (np.minimum(self.rest[left], self.rest[right]) >= needed)
+        rest = np.minimum(self.rest[left], self.rest[right]) if first_shared else needed
+        return ((self.components[left] != self.components[right]) & (rest >= needed)
                 & (self.sizes[left] + self.sizes[right] - apart >= 2 * needed))
 
     def centre_pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each row with the first one of its shingle, where both pass the bounds."""
-        _, first, group = np.unique(self.keys, return_index=True, return_inverse=True)
-        left, right = first[group], np.arange(len(self.ids))
-        near = self.possible(left, right)
-        return self.overlapping(left[near], right[near])
+        """Each row with the most typical one of its shingle and size, where both pass the bounds.
+
+        Frequent shingles come last, so the row with the fewest others before the
+        shared one has the least text of its own. Sizes are banded twice, half a
+        band apart, so that sets of nearly one size share a band at least once.
+        """
+        pairs = []
+        for shift in (0, 0.5):
+            band = np.floor(4 * np.log2(self.sizes) + shift)
+            order = np.lexsort((self.ids, self.place, band, self.keys))
+            starts = np.ones(len(order), bool)
+            starts[1:] = (np.diff(self.keys[order]) != 0) | (np.diff(band[order]) != 0)
+            left = order[np.flatnonzero(starts)[np.cumsum(starts) - 1]]
+            near = self.possible(left, order, first_shared=False)
+            pairs.append(self.overlapping(left[near], order[near]))
+        return tuple(np.concatenate(side) for side in zip(*pairs))
 
     def overlapping(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs whose points allow enough overlap."""
@@ -242,7 +255,7 @@ class Candidates:
 
 def bounded_pairs(rows: DataFrame, least: Fraction, centres: bool = False) -> DataFrame:
     """``a, b``: documents of different components that share a shingle and pass the bounds;
-    with ``centres`` only the pairs with one document of each shingle."""
+    with ``centres`` only the pairs with a typical document of each shingle."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "shingle", GROUP_ROWS):
             found = Candidates(table, least)
