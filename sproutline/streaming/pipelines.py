@@ -26,6 +26,7 @@ from sproutline.operators.rolling import anomaly_candidates, flag_anomalies, tim
 from sproutline.sources.sinks import anomaly_alerts
 from sproutline.sources.tables import scan_sensor_topics
 from sproutline.streaming.rolling_batches import score_micro_batch
+from sproutline.streaming.rolling_chunks import keep_states, scores_and_states
 from sproutline.streaming.rolling_state import stream_rolling_scores
 from sproutline.streaming.silence import silence_events
 from sproutline.streaming.snapshots import merge_batch, read_keyed_table
@@ -79,23 +80,29 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
     ``"blocks"`` (few, hot keys such as the parameter alone) keeps them in a
     tail table under the checkpoint folder and scores each batch with the
     block-cut batch scorer, so a hot key's rows spread over many tasks;
-    ``"state"`` (many keys, such as field and parameter) keeps them in Spark's
-    state store and scores each key's rows of a batch in one group. Both give
-    the same scores. Empty batches write no output. The scored batch is
-    persisted so that scoring runs once per batch although four sinks read it.
+    ``"chunks"`` (many keys, such as field and parameter) keeps one row per key
+    and scores the sorted batch piece by piece, so that a key's backlog may be
+    of any length; ``"state"`` keeps them in Spark's state store, which writes
+    only the keys a batch changed, but needs memory for each key's rows of a
+    batch. All give the same scores. Empty batches write no output. The scored
+    batch is persisted so that scoring runs once per batch although four sinks
+    read it.
     """
-    if method not in ("blocks", "state"):
-        raise ValueError("method must be 'blocks' or 'state'")
-    source = decoded_readings(records) if method == "blocks" else scored_stream(records, keys)
+    if method not in ("blocks", "chunks", "state"):
+        raise ValueError("method must be 'blocks', 'chunks' or 'state'")
+    source = scored_stream(records, keys) if method == "state" else decoded_readings(records)
     state_root = f"{checkpoint.rstrip('/')}/rolling_tail"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = None
+        held = None
         if method == "blocks":
             # The block scorer reads the batch three times (tail, range bounds,
             # numbered rows); keep the decoded rows so the JSON is parsed once.
-            decoded = batch.persist()
-            batch = flag_anomalies(score_micro_batch(decoded, batch_id, state_root, keys=keys))
+            held = batch.persist()
+            batch = flag_anomalies(score_micro_batch(held, batch_id, state_root, keys=keys))
+        elif method == "chunks":
+            held = scores_and_states(batch, batch_id, state_root, keys).persist()
+            batch = flag_anomalies(keep_states(held, batch_id, state_root, keys))
         batch.persist()
         try:
             counts = batch.select(
@@ -118,8 +125,8 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
                  .write.mode("overwrite").parquet(_batch_path(output, "scores", batch_id))
         finally:
             batch.unpersist()
-            if decoded is not None:
-                decoded.unpersist()
+            if held is not None:
+                held.unpersist()
 
     return _start(source, write, checkpoint, trigger, available_now)
 

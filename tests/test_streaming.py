@@ -9,6 +9,7 @@ import tempfile
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sproutline.operators.decode import decode_readings, fill_defaults
@@ -17,6 +18,7 @@ from sproutline.schemas import SENSOR_RECORDS
 from sproutline.sources.tables import read_table_stream
 from sproutline.streaming import pipelines as P
 from sproutline.streaming import rolling_batches
+from sproutline.streaming.rolling_chunks import RECENT, sorted_scorer
 from sproutline.streaming.rolling_state import window_statistics
 
 T0 = dt.datetime(2026, 3, 1)
@@ -59,7 +61,7 @@ def batch_scores(spark, rows, keys):
     return {(r.topic, r.offset): r for r in scored.collect()}
 
 
-@pytest.mark.parametrize("method", ["blocks", "state"])
+@pytest.mark.parametrize("method", ["blocks", "chunks", "state"])
 @pytest.mark.parametrize("keys,cuts", [(("parameter",), [1, 400, 401, 1200]),
                                        (("field_key", "parameter"), [700])])
 def test_stream_equals_batch_across_restart(spark, keys, cuts, method):
@@ -90,18 +92,19 @@ def test_stream_equals_batch_across_restart(spark, keys, cuts, method):
     assert P.read_alerts(spark, out).count() == sum(1 for e in expected.values() if e.is_anomaly)
 
 
-def test_late_batch_scores_alike_with_both_methods(spark):
+def test_late_batch_scores_alike_with_all_methods(spark):
     rows = made_up_records(300)
     found = {}
-    for method in ("blocks", "state"):
+    for method in ("blocks", "chunks", "state"):
         run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         write_slices(spark, rows[:100] + rows[200:] + rows[100:200], f"{run}/src", [100, 200])
         P.start_scoring(read_table_stream(spark, f"{run}/src", "sensor_records", 1), f"{run}/out", f"{run}/chk",
                         available_now=True, method=method).awaitTermination()
         found[method] = {(r.topic, r.offset): (r.window_count, r.delta_value) for r in P.read_scores(spark, f"{run}/out").collect()}
-    assert found["blocks"].keys() == found["state"].keys()
-    for key, (count, change) in found["blocks"].items():
-        assert (count, change) == (found["state"][key][0], pytest.approx(found["state"][key][1])), key
+    for method in ("blocks", "chunks"):
+        assert found[method].keys() == found["state"].keys()
+        for key, (count, change) in found[method].items():
+            assert (count, change) == (found["state"][key][0], pytest.approx(found["state"][key][1])), key
 
 
 def test_folders_are_reused_without_changing_scores(spark, monkeypatch):
@@ -133,6 +136,33 @@ def test_window_statistics_independent_of_cut():
             np.testing.assert_allclose(np.concatenate([a[k], b[k]]), whole[k], rtol=1e-12, atol=1e-12)
 
 
+def test_sorted_scorer_holds_one_piece_of_a_key_at_a_time():
+    """A key's backlog spans many batches, and each is answered before the next is read."""
+    rng = np.random.default_rng(1)
+    keys = [None] * 7 + ["a"] * 2500 + ["b"] * 3 + ["c"]
+    values, state = rng.normal(40, 2, len(keys)), [1.0, 2.0, 3.0]
+    asked = []
+
+    def pieces():
+        # "c" has a state from before and no new rows.
+        table = pa.table({"field": keys, "v": [*values[:-1], None], RECENT: pa.array([None] * (len(keys) - 1) + [state], pa.list_(pa.float64()))})
+        for batch in table.to_batches(max_chunksize=100):
+            asked.append(batch.num_rows)
+            yield batch
+
+    scored, states = [], {}
+    for batch in sorted_scorer(["field"], "v", 100)(pieces()):
+        for row in batch.to_pylist():
+            if row[RECENT] is None:
+                scored.append(row)
+            else:
+                states[row["field"]] = row[RECENT]
+        assert len(scored) >= sum(asked) - 1
+    assert states["c"] == state and states["a"] == values[2407:2507].tolist() and states[None] == values[:7].tolist()
+    whole = np.concatenate([window_statistics(np.zeros(0), part, 100)["zscore"] for part in (values[:7], values[7:2507], values[2507:2510])])
+    np.testing.assert_allclose([row["zscore"] for row in scored], whole, rtol=1e-12, atol=1e-12)
+
+
 def test_stream_scorer_runs_where_workers_cannot_import_the_package(tmp_path):
     """Python workers start outside the repository: the state function must travel by value."""
     import subprocess
