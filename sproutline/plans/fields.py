@@ -270,7 +270,7 @@ def soil_moisture_forecaster_model(spark: SparkSession, root: str, as_of: dt.dat
     scores = fc.evaluate_against_trend(model, rows, readings, farm, first_eval, _last_full_day(as_of))
     ahead = fc.forecast_next_day(model, rows, as_of)
     return (farm.select("field_id").join(ahead, "field_id", "left").join(scores, "field_id", "left")
-            .select("field_id", "current", "forecast_24h", "learned_mae", "trend_mae", "compared_hours"))
+            .select("field_id", "current", "forecast_from", "forecast_24h", "learned_mae", "trend_mae", "compared_hours"))
 
 
 def field_yield_from_model(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,

@@ -6,6 +6,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sproutline.config import SENSOR_PARAMETERS
+from sproutline.operators.detector import flag_hours
+from sproutline.operators.forecaster import forecast_next_day
 from sproutline.operators.quantiles import hourly_summaries, period_quantiles
 from sproutline.plans import monitoring, scoring
 from sproutline.streaming.silence import silence_events
@@ -62,3 +65,43 @@ def test_learned_detector_beats_the_zscore_on_held_out_inspections(spark, sf001)
         return 2 * hits / (sum(r[flag] for r in rows) + sum(r.faulty for r in rows))
 
     assert f1("is_fault") > 0.85 and f1("is_fault") > f1("zscore_fault") + 0.3
+
+
+def test_joint_detector_finds_more_inspected_faults_than_a_zscore(spark, sf001):
+    """The detector sees no labels; the z-score flags a reading three deviations from its parameter's mean."""
+    hours = spark.read.parquet(f"{sf001}/inspected_hours.parquet").where("field_id is not null and hour is not null")
+    hours = hours.dropDuplicates(["field_id", "hour"]).persist()
+    labels = {(r.field_id, r.hour): bool(r.faulty) for r in hours.collect()}
+    joint = {(r.field_id, r.hour) for r in flag_hours(hours.drop("faulty", "inspection_id")).where("is_fault").collect()}
+    means = hours.agg(*(f(p).alias(f"{f.__name__}_{p}") for p in SENSOR_PARAMETERS for f in (F.avg, F.stddev))).first()
+    far = [F.coalesce(F.abs(F.col(p) - means[f"avg_{p}"]) > 3 * means[f"stddev_{p}"], F.lit(False)) for p in SENSOR_PARAMETERS]
+    single = {(r.field_id, r.hour) for r in hours.where(F.array_contains(F.array(*far), True)).collect()}
+
+    def f1(flagged):
+        return 2 * sum(labels[key] for key in flagged) / (len(flagged) + sum(labels.values()))
+
+    assert f1(joint) > 0.5 and f1(joint) > f1(single) + 0.1
+
+
+def test_one_sensor_alone_is_never_a_joint_fault(spark):
+    """Hourly means made up for the test: one field reports only a fault code in its last hour."""
+    rows = [("f", at(h), *(20.0 + (h * 7 + i) % 5 for i in range(6))) for h in range(24 * 6)]
+    rows += [("f", at(24 * 6), -999.0, *[None] * 5), ("f", at(24 * 6 + 1), -999.0, 21.0, *[None] * 4)]
+    vectors = spark.createDataFrame(rows, "field_id string, hour timestamp, " + ", ".join(f"{p} double" for p in SENSOR_PARAMETERS))
+    found = {r.hour: r.is_fault for r in flag_hours(vectors).collect()}
+    assert len(found) == len(rows) and not found[at(24 * 6)] and found[at(24 * 6 + 1)]
+    assert flag_hours(vectors.limit(0)).count() == 0
+
+
+def test_a_forecast_names_its_first_hour_and_silent_fields_have_none(spark):
+    class SameAgain:
+        """Stands in for a trained model."""
+        def transform(self, rows):
+            return rows.withColumn("prediction", F.col("moisture") + F.col("h"))
+
+    seen = [("near", at(70), 30.0), ("near", at(60), 10.0), ("silent", at(40), 50.0)]
+    rows = [(field, origin, origin + dt.timedelta(hours=h), float(h), level) for field, origin, level in seen for h in range(1, 25)]
+    rows = spark.createDataFrame(rows, "field_id string, origin timestamp, target timestamp, h double, moisture double")
+    (found,) = forecast_next_day(SameAgain(), rows, at(72)).collect()
+    assert (found.field_id, found.current, found.forecast_from) == ("near", 30.0, at(71))
+    assert found.forecast_24h == [30.0 + h for h in range(1, 25)]
