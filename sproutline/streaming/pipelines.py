@@ -5,8 +5,8 @@ Every sink is keyed by micro-batch id: a batch writes its own folder
 checkpoint and replays its last batch, the replay replaces that batch's output
 instead of adding to it. Tables with one row per device, field or error are
 merged into snapshots (:mod:`~sproutline.streaming.snapshots`). The hourly
-series, which grows with time, is written in update mode as a changelog (the
-rows a batch changed) and read back as the latest version of each hour.
+series, which grows with time, is kept as what each batch adds to its hours
+and merged when it is read.
 """
 
 from __future__ import annotations
@@ -34,11 +34,12 @@ from sproutline.streaming.snapshots import merge_batch, read_keyed_table
 DEFAULT_TRIGGER = "30 seconds"
 SCORE_COLUMNS = ("topic", "partition", "offset", "kafka_time", "device_id", "field_id", "parameter", "value",
                  "window_count", "rolling_mean", "rolling_std", "zscore", "delta_value", "is_anomaly")
+HOURLY_KEYS = ("field_id", "parameter", "hour")
 
 
 def _start(df: DataFrame, write_batch, checkpoint: str, trigger: str | None, available_now: bool,
-           output_mode: str = "append", name: str | None = None) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(write_batch).outputMode(output_mode) \
+           name: str | None = None) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(write_batch).outputMode("append") \
                .option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -229,21 +230,6 @@ def read_replayed(spark: SparkSession, output: str) -> DataFrame:
 
 # ---------------------------------------------------------------- maintained tables
 
-def _changelog_writer(output: str, table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(output, table, batch_id))
-    return write
-
-
-def read_latest(spark: SparkSession, output: str, table: str, keys: Sequence[str]) -> DataFrame:
-    """Current contents of a changelog table: each key's row from its latest batch
-    (a ``max_by`` aggregate, so a key updated in every batch is combined map-side)."""
-    log = spark.read.parquet(f"{output}/{table}")
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
 def _merging(output: str, keys: Sequence[str], merge: dict):
     return lambda batch, batch_id: merge_batch(batch, batch_id, output, keys, merge)
 
@@ -317,13 +303,24 @@ def start_hourly_downsample(records: DataFrame, output: str, checkpoint: str,
                             trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Hourly count, mean, min and max per field and parameter.
 
-    There is no watermark: a late record updates its hour however late it
-    arrives, and the state keeps every hour.
+    Each micro-batch writes what it adds to its hours, and :func:`read_hourly` merges
+    the parts. A late record updates its hour however late it arrives, and no hour
+    has to stay in memory for that.
     """
-    readings = _decoded_stream(records).where(F.col("parameter").isNotNull() & F.col("value").isNotNull())
-    hourly = (readings.groupBy(default_field(F.col("field_id")).alias("field_id"), "parameter",
-                               utc_hour(F.col("kafka_time")).alias("hour"))
-              .agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"),
-                   F.min("value").alias("min_value"), F.max("value").alias("max_value")))
-    return _start(hourly, _changelog_writer(output, "hourly"), checkpoint, trigger,
-                  available_now, output_mode="update")
+    readings = _decoded_stream(records).where(F.col("parameter").isNotNull() & F.col("value").isNotNull()).select(
+        default_field(F.col("field_id")).alias("field_id"), "parameter", utc_hour(F.col("kafka_time")).alias("hour"), "value")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parts = batch.groupBy(*HOURLY_KEYS).agg(F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"),
+                                                F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+        parts.write.mode("overwrite").parquet(_batch_path(output, "hourly", batch_id))
+
+    return _start(readings, write, checkpoint, trigger, available_now)
+
+
+def read_hourly(spark: SparkSession, output: str) -> DataFrame:
+    """The hourly series as of the latest batch."""
+    parts = spark.read.parquet(f"{output}/hourly")
+    return parts.groupBy(*HOURLY_KEYS).agg(
+        F.sum("readings").alias("readings"), (F.sum("total") / F.sum("readings")).alias("mean_value"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))

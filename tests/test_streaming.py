@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from sproutline.operators.decode import decode_readings, fill_defaults
+from sproutline.operators.monitoring import hourly_downsample
 from sproutline.operators.rolling import flag_anomalies, rolling_scores
 from sproutline.schemas import SENSOR_RECORDS
 from sproutline.sources.tables import read_table_stream
@@ -125,6 +126,23 @@ def test_folders_are_reused_without_changing_scores(spark, monkeypatch):
         assert r.zscore == pytest.approx(e.zscore, rel=1e-9, abs=1e-9)
 
 
+def test_late_records_update_their_hours_without_state_in_memory(spark):
+    rows = made_up_records(400)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_slices(spark, rows[:150] + rows[250:] + rows[150:250], f"{run}/src", [150, 300])
+    query = P.start_hourly_downsample(read_table_stream(spark, f"{run}/src", "sensor_records", 1), f"{run}/out", f"{run}/chk", available_now=True)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3 and not any(progress.stateOperators for progress in query.recentProgress)
+    keys = ("field_id", "parameter", "hour")
+    expected = {tuple(r[k] for k in keys): r for r in hourly_downsample(decode_readings(spark.createDataFrame(rows, SENSOR_RECORDS))).collect()}
+    found = P.read_hourly(spark, f"{run}/out").collect()
+    assert len(found) == len(expected)
+    for r in found:
+        e = expected[tuple(r[k] for k in keys)]
+        assert (r.readings, r.min_value, r.max_value) == (e.readings, e.min_value, e.max_value)
+        assert r.mean_value == pytest.approx(e.mean_value, rel=1e-12)
+
+
 def test_window_statistics_independent_of_cut():
     rng = np.random.default_rng(0)
     x = np.where(rng.random(400) < 0.05, 95.0, rng.normal(40, 2, 400))
