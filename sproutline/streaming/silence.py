@@ -26,8 +26,11 @@ def silence_events(records: DataFrame, batch_id: int, state_path: str, silence_h
     """
     if silence_hours < 1:
         raise ValueError("hourly reduction needs silences of at least one hour")
-    hours = (records.where("device_id <> ''").groupBy("device_id", utc_hour(F.col("kafka_time")).alias("_hour"))
-             .agg(F.min("kafka_time").alias("first"), F.max("kafka_time").alias("last")).drop("_hour").withColumn("reported", F.lit(False)))
+    path = f"{state_path.rstrip('/')}/_hours"  # written, so that the records are read once
+    (records.groupBy("device_id", utc_hour(F.col("kafka_time")).alias("_hour"))
+     .agg(F.min("kafka_time").alias("first"), F.max("kafka_time").alias("last")).write.mode("overwrite").parquet(path))
+    seen = records.sparkSession.read.schema("device_id string, first timestamp, last timestamp").parquet(path)
+    hours = seen.where("device_id <> ''").withColumn("reported", F.lit(False))
     if batch_id > 0:
         before = read_version(records.sparkSession, state_path, batch_id - 1)
         hours = hours.unionByName(before.select("device_id", F.col("last").alias("first"), "last", "reported"))
@@ -35,7 +38,7 @@ def silence_events(records: DataFrame, batch_id: int, state_path: str, silence_h
     def too_long(later: Column, earlier: Column) -> Column:
         return hours_between(later, earlier) > F.lit(float(silence_hours))
 
-    now = F.lit(records.agg(F.max("kafka_time")).first()[0]).cast("timestamp")
+    now = F.lit(seen.agg(F.max("last")).first()[0]).cast("timestamp")
     latest = hours.groupBy("device_id").agg(F.max(F.struct("last", "reported")).alias("latest")).select("device_id", "latest.*")
     silent = F.coalesce(too_long(now, F.col("last")), F.lit(False))
     write_version(latest.select("device_id", "last", (F.col("reported") | silent).alias("reported")), state_path, batch_id)

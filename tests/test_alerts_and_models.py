@@ -35,6 +35,19 @@ def test_silences_are_reported_once_and_closed(spark, tmp_path):
             assert {tuple(r) for r in found} == {(d, at(seen), None if back is None else at(back)) for d, seen, back in events}
 
 
+def test_silences_read_a_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def device(k):
+        read.add(1)
+        return f"dev-{k % 5}"
+
+    records = spark.range(40).select(device("id").alias("device_id"), F.timestamp_seconds(F.col("id") * 9000).alias("kafka_time"))
+    assert silence_events(records, 0, f"file://{tmp_path}/state", 6.0).count() == 37
+    assert read.value == 40
+
+
 @pytest.mark.parametrize("days", [1, 7, 30])
 def test_stored_summaries_answer_periods_within_one_percent(spark, sf001, days):
     as_of = monitoring.REPORT_AS_OF
