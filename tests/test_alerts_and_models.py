@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sproutline.config import SENSOR_PARAMETERS
-from sproutline.operators.detector import flag_hours
+from sproutline.operators.detector import detect_faults, flag_hours
 from sproutline.operators.forecaster import forecast_next_day
 from sproutline.operators.quantiles import hourly_summaries, period_quantiles
 from sproutline.plans import monitoring, scoring
@@ -48,6 +48,23 @@ def test_silences_read_a_batch_once(spark, tmp_path):
     assert read.value == 40
 
 
+def test_detector_reads_scored_readings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(k):
+        read.add(1)
+        return float("nan") if k == 6 else float(k % 7)
+
+    scored = spark.range(60).select(
+        F.lit("fld").alias("field_key"), F.when(F.col("id") % 2 == 0, "humidity").otherwise("pressure").alias("parameter"), value("id").alias("value"),
+        F.timestamp_seconds(F.floor(F.col("id") / 6) * 3600).alias("kafka_time"), (F.col("id") == 59).alias("is_anomaly"))
+    found = {r.hour.hour: r for r in detect_faults(scored).collect()}
+    assert read.value == 60
+    assert sorted(found) == list(range(10)) and [h for h, r in found.items() if r.zscore_flagged] == [9]
+    assert found[1].humidity == (1.0 + 3.0) / 2 and found[1].soil_temp is None
+
+
 @pytest.mark.parametrize("days", [1, 7, 30])
 def test_stored_summaries_answer_periods_within_one_percent(spark, sf001, days):
     as_of = monitoring.REPORT_AS_OF
