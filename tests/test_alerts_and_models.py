@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sproutline.config import SENSOR_PARAMETERS
 from sproutline.operators.detector import detect_faults, flag_hours
 from sproutline.operators.forecaster import forecast_next_day
+from sproutline.operators.monitoring import daily_device_estimates
 from sproutline.operators.quantiles import hourly_summaries, period_quantiles
 from sproutline.plans import monitoring, scoring
 from sproutline.streaming.silence import silence_events
@@ -65,6 +66,15 @@ def test_detector_reads_scored_readings_once(spark):
     assert found[1].humidity == (1.0 + 3.0) / 2 and found[1].soil_temp is None
 
 
+def test_few_devices_need_small_sketches(spark):
+    """A field and day with few devices must not hold a sketch sized for many."""
+    rows = [(f"f{k % 400}", f"d{k % 1200}" if k % 400 else "", T0) for k in range(2400)]
+    found = daily_device_estimates(spark.createDataFrame(rows, "field_id string, device_id string, kafka_time timestamp"))
+    assert {(r.records, r.devices) for r in found.collect()} == {(6, 3), (6, 0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "hyperloglogplusplus" not in plan.lower() and "approx_count_distinct" not in plan
+
+
 @pytest.mark.parametrize("days", [1, 7, 30])
 def test_stored_summaries_answer_periods_within_one_percent(spark, sf001, days):
     as_of = monitoring.REPORT_AS_OF
