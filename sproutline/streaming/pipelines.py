@@ -25,7 +25,7 @@ from sproutline.operators.decode import decode_readings, default_device, default
 from sproutline.operators.rolling import anomaly_candidates, flag_anomalies, timeseries_points
 from sproutline.sources.sinks import anomaly_alerts
 from sproutline.sources.tables import scan_sensor_topics
-from sproutline.streaming.rolling_batches import score_micro_batch
+from sproutline.streaming.rolling_batches import BLOCK, in_time_blocks, join_blocks, score_blocks, whole_windows
 from sproutline.streaming.rolling_chunks import keep_states, scores_and_states
 from sproutline.streaming.rolling_state import stream_rolling_scores
 from sproutline.streaming.silence import silence_events
@@ -34,6 +34,8 @@ from sproutline.streaming.snapshots import merge_batch, read_keyed_table
 DEFAULT_TRIGGER = "30 seconds"
 SCORE_COLUMNS = ("topic", "partition", "offset", "kafka_time", "device_id", "field_id", "parameter", "value",
                  "window_count", "rolling_mean", "rolling_std", "zscore", "delta_value", "is_anomaly")
+RAW_ORDER = ("timestamp", "topic", "partition", "offset")  # RECORD_ORDER before decoding
+DEFAULTED_IDS = {"device_key", "field_key"}
 HOURLY_KEYS = ("field_id", "parameter", "hour")
 
 
@@ -78,40 +80,44 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
     * ``anomaly_counts``: running reading and anomaly counts per field and parameter.
 
     ``method`` picks how a key's latest readings travel between batches:
-    ``"blocks"`` (few, hot keys such as the parameter alone) keeps them in a
-    tail table under the checkpoint folder and scores each batch with the
-    block-cut batch scorer, so a hot key's rows spread over many tasks;
-    ``"chunks"`` (many keys, such as field and parameter) keeps one row per key
-    and scores the sorted batch piece by piece, so that a key's backlog may be
-    of any length; ``"state"`` keeps them in Spark's state store, which writes
+    ``"blocks"`` (few, hot keys such as the parameter alone) cuts each batch by
+    time, so that a hot key's rows spread over many tasks; ``"chunks"`` (many
+    keys, such as field and parameter) cuts it by key and scores the sorted rows
+    piece by piece, so that a key's backlog may be of any length. Both keep one
+    row per key under the checkpoint folder; ``"state"`` keeps them in Spark's state store, which writes
     only the keys a batch changed, but needs memory for each key's rows of a
     batch. All give the same scores. Empty batches write no output. The scored
     batch is persisted so that scoring runs once per batch although four sinks
-    read it.
+    read it; ``"blocks"`` reads the raw records twice, first only their times.
     """
     if method not in ("blocks", "chunks", "state"):
         raise ValueError("method must be 'blocks', 'chunks' or 'state'")
-    source = scored_stream(records, keys) if method == "state" else decoded_readings(records)
+    source = {"state": lambda: scored_stream(records, keys), "chunks": lambda: decoded_readings(records),
+              "blocks": lambda: scan_sensor_topics(records)}[method]()
     state_root = f"{checkpoint.rstrip('/')}/rolling_tail"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        held = None
-        if method == "blocks":
-            # The block scorer reads the batch three times (tail, range bounds,
-            # numbered rows); keep the decoded rows so the JSON is parsed once.
-            held = batch.persist()
-            batch = flag_anomalies(score_micro_batch(held, batch_id, state_root, keys=keys))
-        elif method == "chunks":
-            held = scores_and_states(batch, batch_id, state_root, keys).persist()
-            batch = flag_anomalies(keep_states(held, batch_id, state_root, keys))
-        batch.persist()
+        held = []
         try:
+            if method == "blocks":
+                blocks = in_time_blocks(batch, RAW_ORDER)
+                readings = fill_defaults(decode_readings(blocks, keep=(BLOCK,)))
+                # Defaulted ids that are no keys follow again from the decoded ones.
+                held.append(score_blocks(readings.drop(*DEFAULTED_IDS - set(keys)), keys).persist())
+                held.append(join_blocks(held[0], batch_id, state_root, keys).persist())
+                scored = whole_windows(*held, batch_id, state_root, keys)
+                batch = flag_anomalies(fill_defaults(scored.drop("v", *DEFAULTED_IDS)))
+            elif method == "chunks":
+                held.append(scores_and_states(batch, batch_id, state_root, keys).persist())
+                batch = flag_anomalies(keep_states(held[0], batch_id, state_root, keys))
+            else:
+                held.append(batch.persist())
             counts = batch.select(
                 F.col("field_key").alias("field_id"), "parameter", F.lit(1).cast("long").alias("readings"),
                 F.col("is_anomaly").cast("long").alias("anomalies"), F.when(F.col("is_anomaly"), F.col("kafka_time")).alias("last_anomaly_at"))
             merge_batch(counts, batch_id, f"{output}/anomaly_counts", ["field_id", "parameter"],
                         {"readings": F.sum, "anomalies": F.sum, "last_anomaly_at": F.max})
-            if batch.count() == 0:
+            if batch.isEmpty():
                 return
             points = timeseries_points(batch).withColumn("date", utc_date(F.col("time")))
             points = points.withColumn("series", F.col("parameter")).hint("rebalance", "date", "series")
@@ -125,9 +131,8 @@ def start_scoring(records: DataFrame, output: str, checkpoint: str, keys: Sequen
                          "rolling_std", "zscore", "delta_value", "is_anomaly") \
                  .write.mode("overwrite").parquet(_batch_path(output, "scores", batch_id))
         finally:
-            batch.unpersist()
-            if held is not None:
-                held.unpersist()
+            for table in held:
+                table.unpersist()
 
     return _start(source, write, checkpoint, trigger, available_now)
 

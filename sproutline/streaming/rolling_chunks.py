@@ -33,6 +33,7 @@ from sproutline.streaming.snapshots import read_version, write_version
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECENT = "_recent"  # a key's latest values; only rows that hold a state have them
+STATE_TYPE = T.ArrayType(T.DoubleType())
 
 
 def key_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
@@ -47,15 +48,20 @@ def key_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def state_rows(ended: list[tuple[tuple, np.ndarray]], keys: Sequence[str], schema: pa.Schema) -> pa.RecordBatch:
+    """A row with the latest values of each key, and nulls in all other columns."""
+    known = {name: [key[i] for key, _ in ended] for i, name in enumerate(keys)}
+    known[RECENT] = [recent.tolist() for _, recent in ended]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(known[f.name], f.type) if f.name in known else pa.nulls(len(ended), f.type) for f in schema], names=schema.names)
+
+
 def sorted_scorer(keys: Sequence[str], value: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Scores batches sorted by key; returns their rows, and a row with the new state after each key."""
-    names = [field.name for field in STAT_FIELDS]
+    """Scores batches sorted by key; returns their rows, and a row with the new state after each key.
 
-    def states(ended: list[tuple[tuple, np.ndarray]], schema: pa.Schema) -> pa.RecordBatch:
-        known = {name: [key[i] for key, _ in ended] for i, name in enumerate(keys)}
-        known[RECENT] = [recent.tolist() for _, recent in ended]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(known[f.name], f.type) if f.name in known else pa.nulls(len(ended), f.type) for f in schema], names=schema.names)
+    A state among a key's rows replaces what was known of the key before it.
+    """
+    names = [field.name for field in STAT_FIELDS]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, recent, schema = None, np.zeros(0), None
@@ -65,7 +71,8 @@ def sorted_scorer(keys: Sequence[str], value: str, size: int) -> Callable[[Itera
             values = batch.column(value).to_numpy(zero_copy_only=False)
             carried, ended = batch.column(RECENT), []
             found = [window_statistics(recent[:0], values[:0], size)]
-            starts = key_starts(batch, keys).tolist()
+            held = np.flatnonzero(carried.is_valid().to_numpy(zero_copy_only=False))
+            starts = np.union1d(key_starts(batch, keys), held).tolist()
             for first, last in zip(starts, [*starts[1:], batch.num_rows]):
                 key = tuple(batch.column(name)[first].as_py() for name in keys)
                 if key != current:
@@ -84,9 +91,9 @@ def sorted_scorer(keys: Sequence[str], value: str, size: int) -> Callable[[Itera
             schema = scored.schema
             yield scored
             if ended:
-                yield states(ended, schema)
+                yield state_rows(ended, keys, schema)
         if current is not None:
-            yield states([(current, recent)], schema)
+            yield state_rows([(current, recent)], keys, schema)
 
     return score
 
@@ -98,11 +105,10 @@ def scores_and_states(batch: DataFrame, batch_id: int, state_root: str, keys: Se
 
     Persist the result and pass it to :func:`keep_states`.
     """
-    state_type = T.ArrayType(T.DoubleType())
-    rows = batch.withColumn(RECENT, F.lit(None).cast(state_type))
+    rows = batch.withColumn(RECENT, F.lit(None).cast(STATE_TYPE))
     if batch_id > 0:
         rows = rows.unionByName(read_version(batch.sparkSession, state_root, batch_id - 1), allowMissingColumns=True)
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in batch.schema] + [T.StructField(RECENT, state_type)] + STAT_FIELDS)
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in batch.schema] + [T.StructField(RECENT, STATE_TYPE)] + STAT_FIELDS)
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, F.col(RECENT).isNull(), *order)
     return ordered.mapInArrow(sorted_scorer(list(keys), value, size), schema)
 

@@ -34,7 +34,18 @@ STAT_FIELDS = [
     T.StructField("zscore", T.DoubleType()),
     T.StructField("delta_value", T.DoubleType()),
 ]
-_CHUNK = 8192
+_CHUNK = 512  # windows at a time, few enough for a processor's cache
+
+
+def _growing_windows(values: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and deviation of ``values`` up to each one from ``start`` on."""
+    inside = np.tri(len(values), dtype=bool)[start:]
+    n = inside.sum(axis=1)
+    mean = np.where(inside, values, 0.0).sum(axis=1) / n
+    dev = np.where(inside, values - mean[:, None], 0.0)
+    std = np.sqrt((dev * dev).sum(axis=1) / n)
+    same = np.logical_and.accumulate(values == values[0])[start:] & np.isfinite(values[0])
+    return np.where(same, values[0], mean), np.where(same, 0.0, std)
 
 
 def window_statistics(history: np.ndarray, values: np.ndarray, size: int) -> dict[str, np.ndarray]:
@@ -50,26 +61,24 @@ def window_statistics(history: np.ndarray, values: np.ndarray, size: int) -> dic
     n_new = len(values)
     mean = np.empty(n_new)
     std = np.empty(n_new)
-    padded = np.concatenate([np.zeros(size - 1), allv])
-    mask = np.concatenate([np.zeros(size - 1, bool), np.ones(len(allv), bool)])
-    for lo in range(0, n_new, _CHUNK):
-        hi = min(lo + _CHUNK, n_new)
-        # window ending at allv[start + i] is padded[start + i : start + i + size]
-        idx = np.arange(start + lo, start + hi)
-        win = np.lib.stride_tricks.sliding_window_view(padded, size)[idx]
-        msk = np.lib.stride_tricks.sliding_window_view(mask, size)[idx]
-        n = msk.sum(axis=1)
-        w = np.where(msk, win, 0.0)
-        m = w.sum(axis=1) / n
-        dev = np.where(msk, win - m[:, None], 0.0)
-        var = (dev * dev).sum(axis=1) / n
-        wmax = np.where(msk, win, -np.inf).max(axis=1)
-        wmin = np.where(msk, win, np.inf).min(axis=1)
-        same = (wmax == wmin) & np.isfinite(wmax)
-        m = np.where(same, wmax, m)
-        var = np.where(same, 0.0, var)
-        mean[lo:hi] = m
-        std[lo:hi] = np.sqrt(var)
+    short = min(n_new, size - 1 - start)  # values whose window is not full yet
+    if short > 0:
+        mean[:short], std[:short] = _growing_windows(allv[:start + short], start)
+    else:
+        short = 0
+    if short < n_new:
+        full = allv[start + short - (size - 1):]
+        windows = np.lib.stride_tricks.sliding_window_view(full, size)
+        changes = np.concatenate([[0], np.cumsum(full[1:] != full[:-1])])
+        constant = (changes[size - 1:] == changes[:len(windows)]) & np.isfinite(full[size - 1:])
+        for lo in range(0, len(windows), _CHUNK):
+            win = windows[lo:lo + _CHUNK]
+            m = win.sum(axis=1) / size
+            dev = win - m[:, None]
+            mean[short + lo:short + lo + len(win)] = m
+            std[short + lo:short + lo + len(win)] = np.sqrt(np.einsum("ij,ij->i", dev, dev) / size)
+        mean[short:][constant] = full[size - 1:][constant]
+        std[short:][constant] = 0.0
     with np.errstate(invalid="ignore", divide="ignore"):
         z = np.where((std > 0) & ~np.isnan(std), np.abs((values - mean) / std), 0.0)
     first = history[-1:] if len(history) else values[:1]

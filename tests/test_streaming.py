@@ -208,3 +208,24 @@ print("ROWS", spark.table("scores").count())
     out = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), env=env,
                          capture_output=True, text=True, timeout=600)
     assert "ROWS 50" in out.stdout, out.stderr[-3000:]
+
+
+def test_blocks_of_a_batch_score_like_the_whole(spark, tmp_path):
+    """A hot key's rows spread over many blocks, a rare key has a few in some of them."""
+    rows = made_up_records(1200)
+    records = spark.createDataFrame(rows, SENSOR_RECORDS)
+    blocks = rolling_batches.in_time_blocks(records, P.RAW_ORDER, least_rows=300)
+    assert blocks.select("_block").distinct().count() == blocks.rdd.getNumPartitions() > 1
+    largest = blocks.groupBy("_block").count().agg({"count": "max"}).first()[0]
+    assert largest < 0.75 * len(rows)
+    readings = fill_defaults(decode_readings(blocks, keep=("_block",)))
+    scored = rolling_batches.score_blocks(readings).persist()
+    joined = rolling_batches.join_blocks(scored, 0, str(tmp_path)).persist()
+    expected = batch_scores(spark, rows, ("parameter",))
+    found = rolling_batches.whole_windows(scored, joined, 0, str(tmp_path)).collect()
+    assert len(found) == len(expected)
+    for r in found:
+        e = expected[(r.topic, r.offset)]
+        assert r.window_count == e.window_count
+        for c in ("rolling_mean", "rolling_std", "zscore", "delta_value"):
+            assert r[c] == pytest.approx(e[c], rel=1e-9, abs=1e-9), (c, r, e)
