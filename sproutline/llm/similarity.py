@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from sproutline.llm.components import connected_components, near_components
 from sproutline.llm.hashing import FIRST, distinct, found_in, text_word_hashes, window_hashes
 from sproutline.llm.repeated import whole_groups
-from sproutline.llm.scratch import materialise
+from sproutline.llm.scratch import materialise, passing_tables
 from sproutline.llm.word_windows import merged
 
 GROUPS = 64  # coordinates of a point
@@ -135,14 +135,7 @@ def described(docs: DataFrame, size: int, least: Fraction) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose whole sets are similar enough."""
-    pairs = materialise(pairs.distinct(), "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = materialise(docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
-                        .dropDuplicates(["doc_id"]), "candidate-texts")
-    both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
-
+    """Those of ``pairs (a, b)`` whose whole sets are similar enough, as a written table."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, left = None, np.empty(0, np.uint64)
         for batch in batches:
@@ -155,7 +148,14 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction)
                 similar.append(common * least.denominator >= (len(left) + len(right) - common) * least.numerator)
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
+    with passing_tables(docs.sparkSession) as write:
+        pairs = write(pairs.distinct(), "candidate-pairs")
+        wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        texts = write(docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
+                      .dropDuplicates(["doc_id"]), "candidate-texts")
+        both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+                .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
+        return materialise(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint"), "similar-pairs")
 
 
 def prefix_rows(docs: DataFrame, frequent: np.ndarray, size: int, least: Fraction) -> DataFrame:
@@ -280,39 +280,47 @@ def link_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5
     that links lead to. A document without words links with nothing. Rows with a
     null ``doc_id`` get a null component; rows that repeat an id are one document.
     """
-    brief = materialise(described(docs, size, least), "described")
-    sets = (brief.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-            .agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("counts", "parity", "seeds", "first"))))
-    sets = materialise(sets, "distinct-sets")
+    with passing_tables(docs.sparkSession) as write:
+        described_docs = write(described(docs, size, least), "described")
+        brief = materialise(described_docs.select("doc_id", "n_shingles", "set_key"), "set-keys")
+        sets = (described_docs.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
+                .agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("counts", "parity", "seeds"))))
+        sets = materialise(sets, "distinct-sets")
+        often = (described_docs.select("doc_id", "first").join(sets.select("doc_id"), "doc_id", "left_semi")
+                 .select(F.explode("first").alias("shingle")).groupBy("shingle").count().where(F.col("count") > FREQUENT)
+                 .orderBy(F.desc("count"), "shingle").limit(FREQUENT_KEPT).select("shingle").toPandas()["shingle"])
+    frequent = np.sort(often.to_numpy(np.int64).view(np.uint64))
 
     seeds = sets.select("doc_id", F.posexplode("seeds").alias("turn", "seed"))
     nearest = seeds.groupBy("turn", "seed").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = seeds.join(nearest, ["turn", "seed"]).where("doc_id > a").select("a", F.col("doc_id").alias("b"))
-    links = materialise(similar_pairs(stars, docs, size, least), "seed-links")
+    links = similar_pairs(stars, docs, size, least)
     seeded = materialise(near_components(links), "seed-components")
-
-    often = (sets.select(F.explode("first").alias("shingle")).groupBy("shingle").count().where(F.col("count") > FREQUENT)
-             .orderBy(F.desc("count"), "shingle").limit(FREQUENT_KEPT).select("shingle").toPandas()["shingle"])
-    frequent = np.sort(often.to_numpy(np.int64).view(np.uint64))
     labels = (sets.select("doc_id").join(seeded.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     chosen = docs.select("doc_id", "text").join(labels.hint("shuffle_hash"), "doc_id")
-    first = materialise(prefix_rows(chosen, frequent, size, least), "first-shingles")
 
     def apart(rows: DataFrame) -> DataFrame:
         mixed = (rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("shingle"))
-        return rows.join(mixed, "shingle", "left_semi").distinct().join(sets.select("doc_id", "counts", "parity"), "doc_id")
-
-    links = links.unionByName(materialise(similar_pairs(bounded_pairs(apart(first), least, centres=True), docs, size, least), "centre-links"))
-    centred = materialise(near_components(links), "centre-components")
-    relabelled = (first.drop("component").join(centred.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .withColumn("component", F.coalesce("component", "doc_id")))
-    links = links.unionByName(similar_pairs(bounded_pairs(apart(relabelled), least), docs, size, least))
+        return rows.join(mixed, "shingle", "left_semi").distinct()
+
+    def with_bounds(rows: DataFrame) -> DataFrame:
+        return rows.join(sets.select("doc_id", "counts", "parity"), "doc_id")
+
+    with passing_tables(docs.sparkSession) as write:
+        # Shingles of one component only are most of them, and stay so when components grow.
+        with passing_tables(docs.sparkSession) as write_all:
+            first = write(apart(write_all(prefix_rows(chosen, frequent, size, least), "first-shingles")), "shared-shingles")
+        links = links.unionByName(similar_pairs(bounded_pairs(with_bounds(first), least, centres=True), docs, size, least))
+        centred = materialise(near_components(links), "centre-components")
+        relabelled = (first.drop("component").join(centred.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                      .withColumn("component", F.coalesce("component", "doc_id")))
+        links = links.unionByName(similar_pairs(bounded_pairs(with_bounds(apart(relabelled)), least), docs, size, least))
     final = connected_components(links.unionByName(centred.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     classes = sets.select("set_key", "doc_id").join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
-    return (brief.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
+    return (brief.join(classes, "set_key", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 

@@ -1,11 +1,13 @@
 """Exact and near copies, on texts made up for the tests."""
 
+import os
 import random
 import string
 from fractions import Fraction
 
 from sproutline.llm.exact_dedup import mark_exact_copies
 from sproutline.llm.similarity import link_similar
+from sproutline.session import scratch_root
 
 SCHEMA = "doc_id long, text string, digest int"
 
@@ -48,3 +50,15 @@ def test_similar_documents(spark):
                     component[a] = component[b] = min(component[a], component[b])
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(spark.createDataFrame(docs, SCHEMA), 2, Fraction(4, 5)).collect()}
     assert found == {i: (len(sets[i]), component[i]) for i in sets}
+
+
+def test_search_for_near_copies_leaves_no_texts_or_shingles_behind(spark):
+    """On a large corpus these tables together take more storage than the corpus itself."""
+    words = [f"word{i}" for i in range(40)]
+    docs = [(i, " ".join([*words, f"end{i}"]), 1) for i in range(6)]
+    scratch = scratch_root(spark).removeprefix("file:")
+    before = set(os.listdir(scratch))
+    found = link_similar(spark.createDataFrame(docs, SCHEMA), 2, Fraction(4, 5))
+    large = [name for name in set(os.listdir(scratch)) - before if name.startswith(("described", "candidate", "first-shingles", "shared-shingles"))]
+    assert large and not any(os.path.exists(f"{scratch}/{name}/data") for name in large)
+    assert {r.component_id for r in found.collect()} == {0}
