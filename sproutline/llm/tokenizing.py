@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,8 @@ from tokenizers import Tokenizer, models
 
 # Words end before full stops and commas too; those rarely belong to one token with letters before them.
 PIECES = re.compile(r"[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,])|[ \n]*[^ \n]+|[ \n]+")
+# Where byte-level tokenizers always cut: after letters, ASCII signs (but for apostrophes, which may begin an ending) and single line breaks.
+BYTE_PIECES = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\[-`{-~\n]|\Z)|[!-&(-/:-@\[-`{-~]+(?=[A-Za-z\n]|\Z)|\n(?=\S)|[ \n]*[^ \n]+|[ \n]+")
 # Space runs in which cutting before each space would change the tokens.
 ODD_SPACE = re.compile(r"\s (?:\s|\Z)")
 REMEMBERED = 800_000  # pieces per worker and memo; then the memo starts anew
@@ -28,22 +31,27 @@ LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")  # always a single word to t
 UNCUT = 2_000  # characters of one word above which its halves are encoded apart
 
 
-def byte_characters() -> dict[int, int]:
-    """The characters that stand for bytes in byte-level vocabularies: printable
+def byte_characters() -> str:
+    """The characters that stand for the 256 bytes in byte-level vocabularies: printable
     ones for themselves, the others for those from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
-    return {b: 256 + n for n, b in enumerate(others)}
+    return "".join(chr(b if b in printable else 256 + others.index(b)) for b in range(256))
 
 
 BYTE_CHARACTERS = byte_characters()
 
 
+def special_tokens(spec: dict) -> re.Pattern:
+    """Matches the tokens that a tokenizer file adds to its vocabulary, which stand for themselves."""
+    return re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
+
+
 def word_tokens(tokenizer: Tokenizer, word: str) -> list:
     """Tokens of a single word, straight from the merges."""
     if word.isascii():
-        return tokenizer.model.tokenize(word.replace(" ", chr(BYTE_CHARACTERS[32])))
-    return tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        return tokenizer.model.tokenize(word.replace(" ", BYTE_CHARACTERS[32]))
+    return tokenizer.model.tokenize(charmap_decode(word.encode(), "strict", BYTE_CHARACTERS)[0])
 
 
 class Remembered(dict):
@@ -96,7 +104,7 @@ class WordCodec:
         self.spec = json.loads(tokenizer_json)
         if self.spec["decoder"] is not None:
             raise ValueError("only tokenizers without a decoder, whose tokens are joined by spaces")
-        self.special = re.compile("|".join(re.escape(t["content"]) for t in self.spec["added_tokens"]) or r"(?!)")
+        self.special = special_tokens(self.spec)
         self.word_end = self.spec["model"]["end_of_word_suffix"] or ""
         self.words = Remembered(self._word)
         self.coded = Remembered(self._coded)
@@ -156,6 +164,7 @@ class ByteCodec:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = special_tokens(json.loads(tokenizer_json))
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.id_bytes = [i.to_bytes(self.dtype.itemsize, "little") for i in range(size)]
@@ -163,19 +172,19 @@ class ByteCodec:
         self.words = Remembered(self._after_space)
 
     def _after_space(self, word: str) -> bytes:
-        plain = word.rstrip(".,")
-        if not PLAIN.fullmatch(plain):
-            return b"".join(map(self.parts.__getitem__, PIECES.findall(f" {word}")))
-        if len(plain) < len(word):
-            return self.words[plain] + self.parts[word[len(plain):]]
-        return self._encode(f" {word}")
+        if PLAIN.fullmatch(word):
+            return self._letters(f" {word}")
+        first, *rest = (PIECES if self.special.search(word) else BYTE_PIECES).findall(f" {word}")
+        start = self.words[first[1:]] if PLAIN.fullmatch(first, 1) else self.parts[first]
+        return start + b"".join(map(self.parts.__getitem__, rest))
+
+    def _letters(self, text: str) -> bytes:
+        return b"".join([self.id_bytes[t.id] for t in word_tokens(self.tokenizer, text)])
 
     def _encode(self, text: str) -> bytes:
         if LETTERS.fullmatch(text):
-            ids = [t.id for t in word_tokens(self.tokenizer, text)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([self.id_bytes[i] for i in ids])
+            return self._letters(text)
+        return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def encode(self, text: str) -> bytes:
         """Token ids of the whole text as little-endian integers of ``dtype``."""

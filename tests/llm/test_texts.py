@@ -41,6 +41,15 @@ def test_codecs_equal_the_library():
         assert by_word.ids(text) == of_word.encode(text, add_special_tokens=False).ids
 
 
+def test_signs_and_line_breaks_make_no_new_words():
+    """Each word is encoded once, whatever follows it; that is most of the work on long texts."""
+    plain = tokenizer("byte_bpe_50k.json")
+    codec, library = tokenizing.ByteCodec(plain), Tokenizer.from_str(plain)
+    text = "on " + " ".join(f"oak{end} elm{end}" for end in ["", ".", "***", "$$$", "!?", "\nelm", ".\noak", "'s", "(oak)", "<|endoftext|>", "$5", "#é"])
+    assert np.frombuffer(codec.encode(text), codec.dtype).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert not {" oak***", " elm$$$", "\nelm", "\noak", "(oak)"} & codec.parts.keys()
+
+
 def test_token_files(spark, tmp_path):
     docs = [(3, "three words here"), (1, None), (2, "many words " * 900), (9, "")]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
