@@ -17,13 +17,15 @@ into all its pairs:
    what follows the shared shingle in either set.
 4. Pairs that pass the bounds are compared in full. First only those with a
    typical document of each shingle's group, which join most of what is left of large
-   groups of near copies; then all pairs not yet known to be joined. Only the
-   links of all steps together are followed to the end.
+   groups of near copies; then those of each other document with the one that its
+   bounds put closest, so that it is not compared with every copy in a large class;
+   then all pairs not yet known to be joined. Only the links of all steps together
+   are followed to the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -201,14 +203,13 @@ class Candidates:
         return ((self.components[left] != self.components[right]) & (rest >= needed)
                 & (self.sizes[left] + self.sizes[right] - apart >= 2 * needed))
 
-    def centre_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+    def centre_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each row with the most typical one of its shingle and size, where both pass the bounds.
 
         Frequent shingles come last, so the row with the fewest others before the
         shared one has the least text of its own. Sizes are banded twice, half a
         band apart, so that sets of nearly one size share a band at least once.
         """
-        pairs = []
         for shift in (0, 0.5):
             band = np.floor(4 * np.log2(self.sizes) + shift)
             order = np.lexsort((self.ids, self.place, band, self.keys))
@@ -216,8 +217,7 @@ class Candidates:
             starts[1:] = (np.diff(self.keys[order]) != 0) | (np.diff(band[order]) != 0)
             left = order[np.flatnonzero(starts)[np.cumsum(starts) - 1]]
             near = self.possible(left, order, first_shared=False)
-            pairs.append(self.overlapping(left[near], order[near]))
-        return tuple(np.concatenate(side) for side in zip(*pairs))
+            yield self.overlapping(left[near], order[near])
 
     def overlapping(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs whose points allow enough overlap."""
@@ -253,16 +253,38 @@ class Candidates:
             yield left[kept], near[kept]
 
 
-def bounded_pairs(rows: DataFrame, least: Fraction, centres: bool = False) -> DataFrame:
-    """``a, b``: documents of different components that share a shingle and pass the bounds;
-    with ``centres`` only the pairs with a typical document of each shingle."""
+    def large_groups(self) -> Iterator[np.ndarray]:
+        """The rows of each shingle that more than ``SMALL`` documents have."""
+        order = np.argsort(self.keys, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(self.keys[order])) + 1):
+            if len(rows) > SMALL:
+                yield rows
+
+    def closest_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each row of a large group outside its largest component, with the one most similar to it by their parities."""
+        for rows in self.large_groups():
+            for left, near in self.tree_neighbours(rows):
+                if len(near):
+                    apart = np.bitwise_count(self.parity[left] ^ self.parity[near]).sum(axis=1, dtype=np.int64)
+                    best = np.lexsort((self.ids[near], apart / (self.sizes[left] + self.sizes[near])))[:1]
+                    yield left[:1], near[best]
+
+    def all_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of rows with one shingle that pass the bounds."""
+        _, group, size = np.unique(self.keys, return_inverse=True, return_counts=True)
+        yield from self.close_neighbours(np.flatnonzero(size[group] <= SMALL))
+        for rows in self.large_groups():
+            yield from self.tree_neighbours(rows)
+
+
+def bounded_pairs(rows: DataFrame, least: Fraction,
+                  choose: Callable[[Candidates], Iterator[tuple[np.ndarray, np.ndarray]]] = Candidates.all_pairs) -> DataFrame:
+    """``a, b``: documents of different components that share a shingle and pass the bounds,
+    all of them or those that ``choose`` picks."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "shingle", GROUP_ROWS):
             found = Candidates(table, least)
-            _, group, size = np.unique(found.keys, return_inverse=True, return_counts=True)
-            near = [found.centre_pairs()] if centres else [*found.close_neighbours(np.flatnonzero(size[group] <= SMALL))]
-            for large in np.flatnonzero(size > SMALL) if not centres else ():
-                near += found.tree_neighbours(np.flatnonzero(group == large))
+            near = [*choose(found)]
             if near:
                 pairs = np.sort(np.stack([found.ids[np.concatenate(side)] for side in zip(*near)], axis=1), axis=1)
                 pairs = np.unique(pairs, axis=0)
@@ -312,12 +334,14 @@ def link_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5
         # Shingles of one component only are most of them, and stay so when components grow.
         with passing_tables(docs.sparkSession) as write_all:
             first = write(apart(write_all(prefix_rows(chosen, frequent, size, least), "first-shingles")), "shared-shingles")
-        links = links.unionByName(similar_pairs(bounded_pairs(with_bounds(first), least, centres=True), docs, size, least))
-        centred = materialise(near_components(links), "centre-components")
-        relabelled = (first.drop("component").join(centred.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                      .withColumn("component", F.coalesce("component", "doc_id")))
-        links = links.unionByName(similar_pairs(bounded_pairs(with_bounds(apart(relabelled)), least), docs, size, least))
-    final = connected_components(links.unionByName(centred.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        rows = first
+        for choose in (Candidates.centre_pairs, Candidates.closest_pairs):
+            links = links.unionByName(similar_pairs(bounded_pairs(with_bounds(rows), least, choose), docs, size, least))
+            joined = materialise(near_components(links), "joined-components")
+            rows = apart(first.drop("component").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                         .withColumn("component", F.coalesce("component", "doc_id")))
+        links = links.unionByName(similar_pairs(bounded_pairs(with_bounds(rows), least), docs, size, least))
+    final = connected_components(links.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     classes = sets.select("set_key", "doc_id").join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return (brief.join(classes, "set_key", "left")

@@ -3,7 +3,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from sproutline.llm.similarity import Candidates, count_vector, parities
+from sproutline.llm.similarity import Candidates, count_vector, parities, shingles
 
 
 def test_every_similar_pair_of_different_components_is_found_at_its_first_common_shingle():
@@ -28,3 +28,22 @@ def test_every_similar_pair_of_different_components_is_found_at_its_first_common
               and 5 * len(np.intersect1d(sets[a], sets[b])) >= 4 * len(np.union1d(sets[a], sets[b]))}
     assert wanted and pairs >= set(wanted) and few >= {pair for pair, early in wanted.items() if early}
     assert len(pairs) < 2 * len(wanted) + 50
+
+
+def test_strangers_of_a_large_class_are_compared_once_each():
+    """Comparing each of them with every copy would take the square of the group's size."""
+    r = np.random.default_rng(2)
+    base, rows, sets = [f"word{i}" for i in range(200)], [], []
+    for doc in range(300):
+        words = list(base)
+        for i in r.choice(np.arange(20, 200), doc % 5, replace=False):  # up to four places differ from the copied text
+            words[i] = f"own{doc}"
+        found = shingles(" ".join(words), 5)
+        sets.append(found)
+        rows.append({"shingle": 7, "doc_id": doc, "component": 0 if doc < 200 else doc, "place": 0,
+                     "counts": count_vector(found).tobytes(), "parity": parities(found).tobytes()})
+    candidates = Candidates(pa.Table.from_pylist(rows), Fraction(4, 5))
+    closest = [(int(a), int(b)) for left, right in candidates.closest_pairs() for a, b in zip(left, right)]
+    assert sum(len(left) for left, _ in candidates.all_pairs()) > 10_000
+    assert {a for a, _ in closest} == set(range(200, 300)) and len(closest) == 100
+    assert all(5 * len(np.intersect1d(sets[a], sets[b])) >= 4 * len(np.union1d(sets[a], sets[b])) for a, b in closest)
